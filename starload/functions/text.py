@@ -22,7 +22,8 @@ CLEANING_PASSES = ('"', "{}", "()")
 
 _HEX32 = r"\A[0-9A-Fa-f]{32}\z"
 _HEX_8_4_4_4_12 = r"\A[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}\z"
-_ISO_DATE_PREFIX = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# Text that starts like an ISO date: four digits, two digits, two digits, dash-separated.
+ISO_DATE_PREFIX = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def _col(c: Column | str) -> Column:
@@ -91,7 +92,7 @@ def format_timestamp(c: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> C
 
 def has_iso_date_prefix(c: Column | str) -> Column:
     """True when text starts with four digits, '-', two digits, '-', two digits."""
-    return _col(c).rlike(_ISO_DATE_PREFIX)
+    return _col(c).rlike(ISO_DATE_PREFIX)
 
 
 def date_shape(c: Column | str) -> Column:

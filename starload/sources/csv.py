@@ -28,13 +28,14 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
             .csv(path))
 
 
-def clean_cells(df: DataFrame, guid_column: str = GUID_COLUMN, keep: Sequence[str] = ()) -> DataFrame:
+def clean_cells(df: DataFrame, guid_column: str | None = GUID_COLUMN, keep: Sequence[str] = ()) -> DataFrame:
     """Clean every text cell; validate the GUID column (header matched in any case).
 
     Each cell is stripped of white space, quotes, braces and parentheses at
     both ends, and a blank result becomes NULL.  The GUID column is then
     written as a lower-case 8-4-4-4-12 GUID or NULL, keeping the row.
-    Columns in ``keep`` are passed through untouched.
+    Columns in ``keep`` are passed through untouched; ``guid_column=None``
+    skips the GUID validation.
     """
     out = []
     for name in df.columns:
@@ -42,7 +43,7 @@ def clean_cells(df: DataFrame, guid_column: str = GUID_COLUMN, keep: Sequence[st
             out.append(F.col(name))
             continue
         cleaned = blank_to_null(clean_text(F.col(name)))
-        if name.lower() == guid_column.lower():
+        if guid_column is not None and name.lower() == guid_column.lower():
             cleaned = normalize_guid(cleaned)
         out.append(cleaned.alias(name))
     return df.select(*out)
