@@ -32,4 +32,5 @@ def to_timestamp_ntz(c: Column) -> Column:
     made = F.try_make_timestamp_ntz(
         years=number(1), months=number(2), days=number(3),
         hours=number(4), mins=number(5), secs=seconds)
-    return F.when(c.rlike(_TIMESTAMP), made)
+    # Second 60 would roll into the next minute; it names no real time here.
+    return F.when(c.rlike(_TIMESTAMP) & (number(6) < 60), made)

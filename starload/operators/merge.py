@@ -53,21 +53,28 @@ def _null_safe_equal(left_cols: Sequence[Column], right_cols: Sequence[Column])
 def upsert(target: DataFrame, source: DataFrame, on: str, key: str) -> DataFrame:
     """Type-1 upsert: the whole target after merging ``source`` into it.
 
-    Matched rows take every source value, NULL included, and keep their key;
-    source rows without a match are added with new keys above the target's
-    largest, in ``on`` order; target rows without a match stay unchanged.
-    Both inputs must hold each ``on`` value at most once.
+    Matched rows take every source column's value, NULL included, keep their
+    key and keep the target columns the source lacks; source rows without a
+    match are added with new keys above the target's largest, in ``on``
+    order, NULL in the columns the source lacks; target rows without a match
+    stay unchanged.  Both inputs must hold each ``on`` value at most once.
     """
     columns = [c for c in target.columns if c != key]
     values = [c for c in columns if c != on]
+    updated = [c for c in values if c in source.columns]
     t = target.select(key, *columns).withColumn("__in_target", F.lit(True))
-    s = source.select(on, *[F.col(c).alias(f"__s_{c}") for c in values]).withColumn("__in_source", F.lit(True))
+    s = source.select(on, *[F.col(c).alias(f"__s_{c}") for c in updated]).withColumn("__in_source", F.lit(True))
     joined = t.join(s, on, "full_outer")
-    kept = joined.where(F.col("__in_target")).select(
-        key, on,
-        *[F.when(F.col("__in_source"), F.col(f"__s_{c}")).otherwise(F.col(c)).alias(c) for c in values])
+
+    def merged(c: str) -> Column:
+        if c not in updated:
+            return F.col(c)
+        return F.when(F.col("__in_source"), F.col(f"__s_{c}")).otherwise(F.col(c))
+
+    kept = joined.where(F.col("__in_target")).select(key, on, *[merged(c).alias(c) for c in values])
     new_rows = joined.where(F.col("__in_target").isNull()).select(
-        on, *[F.col(f"__s_{c}").alias(c) for c in values])
+        on, *[(F.col(f"__s_{c}") if c in updated else F.lit(None).cast(dict(target.dtypes)[c])).alias(c)
+              for c in values])
     keyed = assign_keys(new_rows, key, [on], start_after=max_key(target, key))
     return kept.unionByName(keyed.select(key, on, *values)).select(key, *columns)
 

@@ -141,9 +141,10 @@ def refuse_repeated_line_keys(lines: DataFrame) -> DataFrame:
     The check runs inside the load itself: the lines are already clustered
     by order id, so counting per line key needs no extra shuffle.
     """
-    per_key = F.count(F.lit(1)).over(Window.partitionBy(*LINE_KEY))
-    guard = F.when(per_key > 1, F.raise_error(F.lit("repeated order line key in the fact batch"))).otherwise(F.lit(True))
-    return lines.where(guard)
+    counted = lines.withColumn("__per_key", F.count(F.lit(1)).over(Window.partitionBy(*LINE_KEY)))
+    guard = (F.when(F.col("__per_key") > 1, F.raise_error(F.lit("repeated order line key in the fact batch")))
+             .otherwise(F.lit(True)))
+    return counted.where(guard).drop("__per_key")
 
 
 def brand_keys(src: SalesSource, store: TableStore) -> DataFrame:

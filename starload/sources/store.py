@@ -118,9 +118,21 @@ class TableStore:
         return self._write(name, df, "base", None)
 
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> int:
-        """Publish ``df`` as rows added to the table; returns the rows written."""
+        """Publish ``df`` as rows added to the table; returns the rows written.
+
+        Columns are matched by name to an existing table's columns (which
+        fixes their order); a column the table lacks is an error and a
+        table column missing from ``df`` is written as NULL.
+        """
         if tag is not None and not re.fullmatch(r"[A-Za-z0-9_.=-]+", tag):
             raise ValueError(f"tag {tag!r} may hold only letters, digits and _ . = -")
+        if self.exists(name):
+            target = self.read(name)
+            unknown = [c for c in df.columns if c not in target.columns]
+            if unknown:
+                raise ValueError(f"columns {unknown} are not in table {name!r}")
+            df = df.select(*[F.col(c).cast(t) if c in df.columns else F.lit(None).cast(t).alias(c)
+                             for c, t in target.dtypes])
         return self._write(name, df, "append", tag)
 
     def create(self, name: str, schema: StructType | str) -> None:
