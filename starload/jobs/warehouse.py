@@ -161,14 +161,14 @@ def dim_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The channel dimension loaded from the labels occurring among orders."""
     src, store = _loaded(spark, source_dir, "dim-channel")
     plan.load_dim_channel(src, store)
-    return store.read(plan.DIM_CHANNEL)
+    return store.read(plan.DIM_CHANNEL, plan.DIM_CHANNEL_SCHEMA)
 
 
 def dim_brand(spark: SparkSession, source_dir: str) -> DataFrame:
     """The brand dimension loaded from the category names products reach."""
     src, store = _loaded(spark, source_dir, "dim-brand")
     plan.load_dim_brand(src, store)
-    return store.read(plan.DIM_BRAND)
+    return store.read(plan.DIM_BRAND, plan.DIM_BRAND_SCHEMA)
 
 
 def load_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -184,7 +184,7 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     src, store = _loaded(spark, source_dir, "fact-sales")
     plan.load_dimensions(src, store, src.customer_dim_prior)
     plan.load_fact(src, store)
-    return store.read(plan.FACT_SALES)
+    return store.read(plan.FACT_SALES, plan.FACT_SCHEMA)
 
 
 def load_all(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -201,12 +201,21 @@ def reload_check(spark: SparkSession, source_dir: str) -> DataFrame:
     first = plan.published_versions(store, tables)
     plan.load_all(src, store, src.customer_dim_prior)
     second = plan.published_versions(store, tables)
-    rows = []
-    for table in tables:
-        before = spark.read.parquet(*first[table])
-        after = spark.read.parquet(*second[table])
-        rows.append((table, after.exceptAll(before).count(), before.exceptAll(after).count()))
-    return spark.createDataFrame(rows, "table_name string, rows_added bigint, rows_removed bigint")
+    parts = [multiset_changes(spark.read.parquet(*first[t]), spark.read.parquet(*second[t]))
+             .select(F.lit(t).alias("table_name"), "rows_added", "rows_removed") for t in tables]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def multiset_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: rows of ``after`` not in ``before`` and the reverse, counted with multiplicity."""
+    tagged = before.withColumn("__d", F.lit(-1)).unionByName(after.withColumn("__d", F.lit(1)))
+    per_row = tagged.groupBy(*before.columns).agg(F.sum("__d").alias("__net"))
+    return per_row.agg(
+        F.coalesce(F.sum(F.when(F.col("__net") > 0, F.col("__net"))), F.lit(0)).cast("bigint").alias("rows_added"),
+        F.coalesce(F.sum(F.when(F.col("__net") < 0, -F.col("__net"))), F.lit(0)).cast("bigint").alias("rows_removed"))
 
 
 def fact_unresolved_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -223,4 +232,4 @@ def fact_backfill_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     src, store = _loaded(spark, source_dir, "backfill")
     plan.load_dimensions(src, store, src.customer_dim_prior)
     backfill.backfill_by_month(src, store)
-    return store.read(plan.FACT_SALES)
+    return store.read(plan.FACT_SALES, plan.FACT_SCHEMA)

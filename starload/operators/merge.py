@@ -80,15 +80,16 @@ def upsert(target: DataFrame, source: DataFrame, on: str, key: str) -> DataFrame
 
 
 def insert_missing(target: DataFrame, source: DataFrame, on: str | Sequence[str], key: str,
-                   order_by: Sequence[Column | str] | None = None) -> DataFrame:
+                   order_by: Sequence[Column | str] | None = None, partitions: int | None = None) -> DataFrame:
     """Rows of ``source`` whose ``on`` value is absent from ``target``, with new keys.
 
     Existing rows are never changed; the caller appends the result.  Keys
-    continue above the target's largest key, in ``order_by`` order.
+    continue above the target's largest key, in ``order_by`` order;
+    ``partitions`` fixes how many range partitions number them.
     """
     keys = _keys(on)
     missing = source.join(target.select(*keys), keys, "left_anti")
-    keyed = assign_keys(missing, key, order_by or keys, start_after=max_key(target, key))
+    keyed = assign_keys(missing, key, order_by or keys, start_after=max_key(target, key), partitions=partitions)
     return keyed.select(key, *source.columns)
 
 

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.joins import bounded_broadcast
 from starload.sources.extract import read_table
 
 # Lookup tables that do not grow with the data are broadcast after a bounded
@@ -84,8 +81,7 @@ class SalesSource:
         """
         return self.header.select(*columns).distinct()
 
-    @cached_property
+    @property
     def territory_names(self) -> DataFrame:
-        """territory_id with its name, marked for broadcast when provably small."""
-        names = self.territory.select("territory_id", F.col("name").alias("territory_name"))
-        return bounded_broadcast(names, SMALL_LOOKUP_ROWS)
+        """territory_id with its name (a small file; the planner broadcasts it by size)."""
+        return self.territory.select("territory_id", F.col("name").alias("territory_name"))

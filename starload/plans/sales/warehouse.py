@@ -47,12 +47,16 @@ LINE_KEY = ["sales_order_id", "sales_order_detail_id"]
 
 # -- sources of the dimensions ------------------------------------------------
 def product_hierarchy(src: SalesSource) -> DataFrame:
-    """One row per product: its subcategory id, that subcategory's category id and name."""
+    """One row per product: its subcategory id, that subcategory's category id and name.
+
+    The subcategory and category tables are small files; Spark's planner
+    broadcasts them from their size estimates.
+    """
     sub = src.subcategory.select(F.col("product_subcategory_id").alias("__sub"), "product_category_id")
     cat = src.category.select(F.col("product_category_id").alias("__cat"), F.col("name").alias("category_name"))
     return (src.product.select("product_id", "product_subcategory_id")
-            .join(bounded_broadcast(sub, SMALL_LOOKUP_ROWS), F.col("product_subcategory_id") == F.col("__sub"), "left")
-            .join(bounded_broadcast(cat, SMALL_LOOKUP_ROWS), F.col("product_category_id") == F.col("__cat"), "left")
+            .join(sub, F.col("product_subcategory_id") == F.col("__sub"), "left")
+            .join(cat, F.col("product_category_id") == F.col("__cat"), "left")
             .select("product_id", "product_subcategory_id", "product_category_id", "category_name"))
 
 
@@ -89,12 +93,12 @@ def brand_names(src: SalesSource) -> DataFrame:
 
 # -- dimension loads ------------------------------------------------------------
 def _current(store: TableStore, name: str, schema: str, seed: DataFrame | None = None) -> DataFrame:
-    if not store.exists(name):
-        if seed is not None:
-            store.replace(name, seed.select(*[f.split()[0] for f in schema.split(", ")]))
-        else:
-            store.create(name, schema)
-    return store.read(name)
+    """The published dimension, or ``seed`` (else an empty table) before the first load."""
+    if store.exists(name):
+        return store.read(name, schema)
+    if seed is not None:
+        return seed.select(*[f.split()[0] for f in schema.split(", ")])
+    return store.read(name, schema)
 
 
 def load_dim_customer(src: SalesSource, store: TableStore, prior: DataFrame | None = None) -> int:
@@ -108,13 +112,17 @@ def load_dim_customer(src: SalesSource, store: TableStore, prior: DataFrame | No
 def load_dim_channel(src: SalesSource, store: TableStore) -> int:
     """Insert channel labels not yet in the dimension."""
     target = _current(store, DIM_CHANNEL, DIM_CHANNEL_SCHEMA)
-    return store.append(DIM_CHANNEL, insert_missing(target, channel_names(src), "channel_name", "channel_key"))
+    # At most two labels, so the new keys are numbered in a single partition.
+    new = insert_missing(target, channel_names(src), "channel_name", "channel_key", partitions=1)
+    return store.append(DIM_CHANNEL, new)
 
 
 def load_dim_brand(src: SalesSource, store: TableStore) -> int:
     """Insert brand names not yet in the dimension."""
     target = _current(store, DIM_BRAND, DIM_BRAND_SCHEMA)
-    return store.append(DIM_BRAND, insert_missing(target, brand_names(src), "brand_name", "brand_key"))
+    # Brand names are category names, a short fixed list: one partition numbers them.
+    new = insert_missing(target, brand_names(src), "brand_name", "brand_key", partitions=1)
+    return store.append(DIM_BRAND, new)
 
 
 def load_dimensions(src: SalesSource, store: TableStore, prior: DataFrame | None = None) -> dict[str, int]:
@@ -122,7 +130,8 @@ def load_dimensions(src: SalesSource, store: TableStore, prior: DataFrame | None
     load_dim_customer(src, store, prior)
     load_dim_channel(src, store)
     load_dim_brand(src, store)
-    return {name: store.read(name).count() for name in DIMENSIONS}
+    return {name: store.read(name, schema).count()
+            for name, schema in zip(DIMENSIONS, (DIM_CUSTOMER_SCHEMA, DIM_CHANNEL_SCHEMA, DIM_BRAND_SCHEMA))}
 
 
 # -- the fact -------------------------------------------------------------------
@@ -149,8 +158,8 @@ def refuse_repeated_line_keys(lines: DataFrame) -> DataFrame:
 
 def brand_keys(src: SalesSource, store: TableStore) -> DataFrame:
     """product_id -> brand_key through subcategory, category name and the brand dimension."""
-    brands = store.read(DIM_BRAND).select(F.col("brand_name").alias("category_name"), "brand_key")
-    mapped = product_hierarchy(src).join(bounded_broadcast(brands, SMALL_LOOKUP_ROWS), "category_name", "left")
+    brands = store.read(DIM_BRAND, DIM_BRAND_SCHEMA).select(F.col("brand_name").alias("category_name"), "brand_key")
+    mapped = product_hierarchy(src).join(brands, "category_name", "left")
     return bounded_broadcast(mapped.select("product_id", "brand_key"), SMALL_LOOKUP_ROWS)
 
 
@@ -158,9 +167,9 @@ def keyed_headers(src: SalesSource, store: TableStore, headers: DataFrame | None
     """Distinct order headers with customer and channel keys resolved (NULL on a miss)."""
     if headers is None:
         headers = src.orders("sales_order_id", "customer_id", "online_order_flag", "order_date")
-    customers = store.read(DIM_CUSTOMER).select(F.col("customer_id").alias("__c"), "customer_key")
+    customers = store.read(DIM_CUSTOMER, DIM_CUSTOMER_SCHEMA).select(F.col("customer_id").alias("__c"), "customer_key")
     # Channel labels are only 'Online' and 'Offline', so this side has at most two rows.
-    channels = store.read(DIM_CHANNEL).select(F.col("channel_name").alias("__ch"), "channel_key")
+    channels = store.read(DIM_CHANNEL, DIM_CHANNEL_SCHEMA).select(F.col("channel_name").alias("__ch"), "channel_key")
     return (headers.join(customers, F.col("customer_id") == F.col("__c"), "left")
             .join(F.broadcast(channels), channel_label("online_order_flag") == F.col("__ch"), "left")
             .select("sales_order_id", "customer_key", "channel_key", "order_date"))
@@ -185,9 +194,7 @@ def fact_candidates(src: SalesSource, store: TableStore, lines: DataFrame | None
 
 def insert_new_lines(store: TableStore, candidates: DataFrame, tag: str | None = None) -> int:
     """Append candidate lines not yet in the fact, with new fact keys; returns rows added."""
-    if not store.exists(FACT_SALES):
-        store.create(FACT_SALES, FACT_SCHEMA)
-    fact = store.read(FACT_SALES)
+    fact = store.read(FACT_SALES, FACT_SCHEMA)
     new = candidates.join(fact.select(*LINE_KEY), LINE_KEY, "left_anti")
     keyed = append_ids(new, "fact_key", start_after=max_key(fact, "fact_key"))
     return store.append(FACT_SALES, keyed.select(*FACT_COLUMNS), tag=tag)
@@ -195,9 +202,8 @@ def insert_new_lines(store: TableStore, candidates: DataFrame, tag: str | None =
 
 def load_fact(src: SalesSource, store: TableStore) -> int:
     """Insert every new order line into the fact (dimensions must be loaded first)."""
-    missing = [d for d in DIMENSIONS if not store.exists(d)]
-    if missing:
-        raise RuntimeError(f"load the dimensions before the fact; missing {missing}")
+    if not store.exists(DIM_CUSTOMER):
+        raise RuntimeError("load the dimensions before the fact")
     return insert_new_lines(store, fact_candidates(src, store))
 
 
@@ -205,7 +211,7 @@ def load_all(src: SalesSource, store: TableStore, prior: DataFrame | None = None
     """Dimensions, then the fact; returns the published fact."""
     load_dimensions(src, store, prior)
     load_fact(src, store)
-    return store.read(FACT_SALES)
+    return store.read(FACT_SALES, FACT_SCHEMA)
 
 
 def published_versions(store: TableStore, tables: Iterable[str]) -> dict[str, list[str]]:
