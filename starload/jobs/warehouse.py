@@ -233,3 +233,22 @@ def fact_backfill_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     plan.load_dimensions(src, store, src.customer_dim_prior)
     backfill.backfill_by_month(src, store)
     return store.read(plan.FACT_SALES, plan.FACT_SCHEMA)
+
+
+# The fact load_all publishes, without fact_key (whose values are open): every
+# distinct line with a header, keyed against the dimensions the load publishes.
+FACT_WITHOUT_KEYS_SQL = f"""
+WITH h AS (SELECT DISTINCT * FROM sales_order_header), d AS (SELECT DISTINCT * FROM sales_order_detail),
+     dc AS ({DIM_CUSTOMER_SQL}), dch AS ({DIM_CHANNEL_SQL}), db AS ({DIM_BRAND_SQL}),
+     pb AS (SELECT p.product_id, c.name AS brand_name FROM product p
+            LEFT JOIN product_subcategory s ON s.product_subcategory_id = p.product_subcategory_id
+            LEFT JOIN product_category c ON c.product_category_id = s.product_category_id)
+SELECT d.sales_order_id, d.sales_order_detail_id, dc.customer_key, db.brand_key, dch.channel_key, h.order_date,
+       d.order_qty, CAST(d.unit_price AS DECIMAL(19,4)) AS unit_price,
+       CAST(round(d.line_total, 4) AS DECIMAL(19,4)) AS line_total
+FROM d JOIN h ON h.sales_order_id = d.sales_order_id
+LEFT JOIN dc ON dc.customer_id = h.customer_id
+LEFT JOIN dch ON dch.channel_name = CASE WHEN h.online_order_flag THEN 'Online' ELSE 'Offline' END
+LEFT JOIN pb ON pb.product_id = d.product_id
+LEFT JOIN db ON db.brand_name = pb.brand_name
+"""
