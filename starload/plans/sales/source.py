@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.operators.joins import bounded_broadcast
 from starload.sources.extract import read_table
 
 # Lookup tables that do not grow with the data are broadcast after a bounded
@@ -81,7 +84,13 @@ class SalesSource:
         """
         return self.header.select(*columns).distinct()
 
-    @property
+    @cached_property
     def territory_names(self) -> DataFrame:
-        """territory_id with its name (a small file; the planner broadcasts it by size)."""
-        return self.territory.select("territory_id", F.col("name").alias("territory_name"))
+        """territory_id with its name, broadcast once a bounded count proves it small.
+
+        Territories are a short fixed list; joined by shuffle instead, all
+        customers would crowd into as many partitions as there are
+        territories.
+        """
+        names = self.territory.select("territory_id", F.col("name").alias("territory_name"))
+        return bounded_broadcast(names, SMALL_LOOKUP_ROWS)
