@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 WHITESPACE_CLASS = (r"[\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
                     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
 
-_EDGE_WHITESPACE = rf"\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
-_BLANK = rf"\A{WHITESPACE_CLASS}*\z"
+# The same characters as a plain string, for trimming without a regex.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+                    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 # Characters stripped from both ends of a cell, one pass per group, in this
 # order, after the white space: double quotes, braces, parentheses.
@@ -32,7 +33,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (tab and no-break space too)."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def clean_text(c: Column | str) -> Column:
@@ -51,7 +52,7 @@ def clean_text(c: Column | str) -> Column:
 def blank_to_null(c: Column | str) -> Column:
     """NULL for NULL, empty or all-white-space text; otherwise the value unchanged."""
     c = _col(c)
-    return F.when(~c.rlike(_BLANK), c)
+    return F.when(strip_whitespace(c) != F.lit(""), c)
 
 
 def normalize_guid(c: Column | str) -> Column:
