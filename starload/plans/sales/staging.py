@@ -8,17 +8,18 @@ previous contents; each table's outcome is appended to the run log.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starload.functions.convert import to_bigint, to_timestamp_ntz
-from starload.functions.text import as_text, format_timestamp
+from starload.functions.text import as_text
 from starload.plans.audit import TableLoad, load_tables
-from starload.plans.sales.source import CUSTOMER_COLUMNS, SalesSource
-from starload.sources.csv import clean_cells
+from starload.plans.sales.source import SalesSource
+from starload.sources.conform import conform, typed_with_flags
+from starload.sources.csv import clean_cells, read_csv
 from starload.sources.store import TableStore
 
 STG_CUSTOMER = "stg_Customer"
@@ -77,26 +78,17 @@ def load_staging(src: SalesSource, store: TableStore, specs: list[StagingSpec],
 
 
 # -- CSV staging ---------------------------------------------------------------
-def typed_customer(cleaned: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    """Cleaned customer text typed by column name; absent columns become NULL.
+CUSTOMER_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.LongType()), T.StructField("person_id", T.LongType()),
+    T.StructField("store_id", T.LongType()), T.StructField("territory_id", T.LongType()),
+    T.StructField("rowguid", T.StringType()), T.StructField("account_number", T.StringType()),
+    T.StructField("modified_date", T.TimestampNTZType()),
+])
 
-    Adds ``__bad_<column>`` flags (text present but not convertible) and
-    passes the ``keep`` columns through.
-    """
-    def cell(name: str) -> Column:
-        return F.col(name) if name in cleaned.columns else F.lit(None).cast("string")
-
-    out, flags = [], []
-    for name in ("customer_id", "person_id", "store_id", "territory_id"):
-        value = to_bigint(cell(name))
-        out.append(value.alias(name))
-        flags.append((cell(name).isNotNull() & value.isNull()).alias(f"__bad_{name}"))
-    modified = to_timestamp_ntz(cell("modified_date"))
-    return cleaned.select(
-        *out, cell("rowguid").alias("rowguid"), cell("account_number").alias("account_number"),
-        modified.alias("modified_date"), *flags,
-        (cell("modified_date").isNotNull() & modified.isNull()).alias("__bad_modified_date"),
-        *[F.col(k) for k in keep])
+
+def typed_customer(cleaned: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Cleaned customer text typed by column name, with ``__bad_<column>`` flags."""
+    return typed_with_flags(cleaned, CUSTOMER_SCHEMA, keep=keep)
 
 
 def quarantine_reason() -> Column:
@@ -117,17 +109,52 @@ def quarantine_reason() -> Column:
 
 def conform_customer(feed: DataFrame) -> DataFrame:
     """Clean and type the customer feed; the job fails on any value that does not convert."""
-    typed = typed_customer(clean_cells(feed))
-    bad = F.lit(False)
-    for name in ("customer_id", "person_id", "store_id", "territory_id", "modified_date"):
-        bad = bad | F.col(f"__bad_{name}")
-    guard = F.when(bad, F.raise_error(F.lit("a customer CSV value does not convert to its column type"))
-                   ).otherwise(F.lit(True))
-    return typed.where(guard).select(*CUSTOMER_COLUMNS)
+    return conform(clean_cells(feed), CUSTOMER_SCHEMA)
+
+
+def load_csv_tables(store: TableStore, files: Mapping[str, str], schemas: Mapping[str, T.StructType] | None = None,
+                    renames: Mapping[str, Mapping[str, str]] | None = None,
+                    after_each: Callable[[dict], None] | None = None) -> list[dict]:
+    """Append CSV files to staging tables, one audited load per table, in the given order.
+
+    Each file is read as text bound by its header, every cell is cleaned,
+    columns are renamed, typed to the table's schema when one is given
+    (failing that table's load on a bad value), and appended by name.  A
+    missing or malformed file fails only its own table.
+    """
+    def build(table: str, path: str) -> DataFrame:
+        df = clean_cells(read_csv(store.spark, path)).withColumnsRenamed(dict((renames or {}).get(table, {})))
+        schema = (schemas or {}).get(table)
+        return conform(df, schema) if schema is not None else df
+
+    loads = [TableLoad(table, (lambda t=table, p=path: build(t, p)), mode="append") for table, path in files.items()]
+    return load_tables(store, loads, after_each)
+
+
+def stage_raw(df: DataFrame, schema: T.StructType, text_columns: Mapping[str, str],
+              max_lengths: Mapping[str, int] | None = None) -> DataFrame:
+    """Rows typed to ``schema``, with the ``text_columns`` rendered as text by a pattern.
+
+    Used to stage a copy whose dates stay text, so that their formats can be
+    profiled; text longer than its maximum length fails the load.
+    """
+    columns = []
+    for field in schema.fields:
+        if field.name in text_columns:
+            value = F.date_format(F.col(field.name), text_columns[field.name])
+        else:
+            value = F.col(field.name).cast(field.dataType)
+        limit = (max_lengths or {}).get(field.name)
+        if limit is not None:
+            value = F.when(F.length(value) > limit, F.raise_error(
+                F.lit(f"{field.name} longer than {limit} characters"))).otherwise(value)
+        columns.append(value.alias(field.name))
+    return df.select(*columns)
 
 
 def raw_customer(customers: DataFrame) -> DataFrame:
     """Customers with the modification date kept as text (at most 50 characters) for profiling."""
-    text = format_timestamp("modified_date", "yyyy-MM-dd HH:mm:ss.SSS")
-    checked = F.when(F.length(text) > 50, F.raise_error(F.lit("modified_date text longer than 50"))).otherwise(text)
-    return customers.select("customer_id", "person_id", "territory_id", checked.alias("modified_date"))
+    schema = T.StructType([T.StructField("customer_id", T.LongType()), T.StructField("person_id", T.LongType()),
+                           T.StructField("territory_id", T.LongType()),
+                           T.StructField("modified_date", T.StringType())])
+    return stage_raw(customers, schema, {"modified_date": "yyyy-MM-dd HH:mm:ss.SSS"}, {"modified_date": 50})
