@@ -44,6 +44,6 @@ def backfill_by_month(src: SalesSource, store: TableStore, months: list[str] | N
         if month_tag(month) in done:
             continue
         batch = staged.where(F.col(MONTH) == month).drop(MONTH)
-        plan.insert_new_lines(store, batch, tag=month_tag(month))
+        plan.insert_new_lines(store, batch, tag=month_tag(month), batch_keys=batch)
         loaded.append(month)
     return loaded

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.text import channel_label
 from starload.operators.joins import bounded_broadcast
-from starload.operators.keys import append_ids, max_key
+from starload.operators.keys import append_ids
 from starload.operators.merge import assert_unique, insert_missing, upsert
 from starload.plans.sales.source import SMALL_LOOKUP_ROWS, SalesSource
 from starload.sources.store import TableStore
@@ -43,6 +43,9 @@ FACT_SCHEMA = ("fact_key bigint, sales_order_id bigint, sales_order_detail_id bi
 FACT_COLUMNS = ["fact_key", "sales_order_id", "sales_order_detail_id", "customer_key", "brand_key",
                 "channel_key", "order_date", "order_qty", "unit_price", "line_total"]
 LINE_KEY = ["sales_order_id", "sales_order_detail_id"]
+# A batch with at most this many distinct line keys (16 bytes each) is
+# broadcast to the scan of the fact's keys; a larger batch is shuffle-joined.
+BATCH_KEYS_BROADCAST_ROWS = 5_000_000
 
 
 # -- sources of the dimensions ------------------------------------------------
@@ -192,19 +195,31 @@ def fact_candidates(src: SalesSource, store: TableStore, lines: DataFrame | None
         F.round("line_total", 4).cast("decimal(19,4)").alias("line_total"))
 
 
-def insert_new_lines(store: TableStore, candidates: DataFrame, tag: str | None = None) -> int:
-    """Append candidate lines not yet in the fact, with new fact keys; returns rows added."""
+def insert_new_lines(store: TableStore, candidates: DataFrame, tag: str | None = None,
+                     batch_keys: DataFrame | None = None) -> int:
+    """Append candidate lines not yet in the fact, with new fact keys; returns rows added.
+
+    The fact's line keys are first narrowed to those of this batch by a
+    semi-join (``batch_keys``: the batch's raw line keys, a cheap two-column
+    read).  When a bounded count proves the batch's keys small they are
+    broadcast, so the whole fact is scanned for two columns but never
+    shuffled; only the matches meet the candidates in the anti-join.
+    """
     fact = store.read(FACT_SALES, FACT_SCHEMA)
-    new = candidates.join(fact.select(*LINE_KEY), LINE_KEY, "left_anti")
-    keyed = append_ids(new, "fact_key", start_after=max_key(fact, "fact_key"))
-    return store.append(FACT_SALES, keyed.select(*FACT_COLUMNS), tag=tag)
+    keys = (batch_keys if batch_keys is not None else candidates).select(*LINE_KEY).distinct()
+    if store.exists(FACT_SALES):
+        keys = bounded_broadcast(keys, BATCH_KEYS_BROADCAST_ROWS)
+    present = fact.select(*LINE_KEY).join(keys, LINE_KEY, "left_semi")
+    new = candidates.join(present, LINE_KEY, "left_anti")
+    keyed = append_ids(new, "fact_key", start_after=store.max_value(FACT_SALES, "fact_key"))
+    return store.append(FACT_SALES, keyed.select(*FACT_COLUMNS), tag=tag, track_max="fact_key")
 
 
 def load_fact(src: SalesSource, store: TableStore) -> int:
     """Insert every new order line into the fact (dimensions must be loaded first)."""
     if not store.exists(DIM_CUSTOMER):
         raise RuntimeError("load the dimensions before the fact")
-    return insert_new_lines(store, fact_candidates(src, store))
+    return insert_new_lines(store, fact_candidates(src, store), batch_keys=src.detail)
 
 
 def load_all(src: SalesSource, store: TableStore, prior: DataFrame | None = None) -> DataFrame:

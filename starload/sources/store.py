@@ -107,17 +107,63 @@ class TableStore:
         suffix = f"-{tag}" if tag else ""
         return f"{self.table_path(name)}/v{number:08d}-{kind}{suffix}"
 
-    def _write(self, name: str, df: DataFrame, kind: str, tag: str | None) -> int:
+    def _write(self, name: str, df: DataFrame, kind: str, tag: str | None, track_max: str | None = None) -> int:
         observation = Observation(f"rows_{name}_{kind}")
-        counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("errorifexists").parquet(self._next_path(name, kind, tag))
-        return int(observation.get["rows"])
-
-    def replace(self, name: str, df: DataFrame) -> int:
-        """Publish ``df`` as the table's whole contents; returns the rows written."""
-        return self._write(name, df, "base", None)
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if track_max is not None:
+            metrics.append(F.max(track_max).alias("max"))
+        path = self._next_path(name, kind, tag)
+        df.observe(observation, *metrics).write.mode("errorifexists").parquet(path)
+        result = observation.get
+        if track_max is not None:
+            self._write_marker(path, f"_max_{track_max}", "" if result["max"] is None else str(result["max"]))
+        return int(result["rows"])
+
+    def _write_marker(self, folder: str, name: str, text: str) -> None:
+        """A small ASCII text file beside a version's data (Spark readers skip '_' files)."""
+        stream = self._fs.create(self._Path(f"{folder}/{name}"), True)
+        try:
+            stream.writeBytes(text)
+        finally:
+            stream.close()
+
+    def _read_marker(self, folder: str, name: str) -> str | None:
+        path = self._Path(f"{folder}/{name}")
+        if not self._fs.exists(path):
+            return None
+        io = self.spark.sparkContext._jvm.java.io
+        reader = io.BufferedReader(io.InputStreamReader(self._fs.open(path), "UTF-8"))
+        try:
+            return reader.readLine() or ""
+        finally:
+            reader.close()
+
+    def max_value(self, name: str, column: str) -> int:
+        """The largest integer in ``column`` over the live versions, 0 if none.
+
+        Versions written with ``track_max`` recorded their maximum while being
+        written, so only versions without that record are scanned.
+        """
+        best = 0
+        for version in self.live_versions(name):
+            marker = self._read_marker(version.path, f"_max_{column}")
+            if marker is None:
+                value = self.spark.read.parquet(version.path).agg(F.max(column)).first()[0]
+            else:
+                value = int(marker) if marker else None
+            if value is not None:
+                best = max(best, int(value))
+        return best
+
+    def replace(self, name: str, df: DataFrame, track_max: str | None = None) -> int:
+        """Publish ``df`` as the table's whole contents; returns the rows written.
+
+        ``track_max`` names an integer column whose maximum is recorded with
+        the version, for ``max_value``.
+        """
+        return self._write(name, df, "base", None, track_max)
 
-    def append(self, name: str, df: DataFrame, tag: str | None = None) -> int:
+    def append(self, name: str, df: DataFrame, tag: str | None = None, track_max: str | None = None) -> int:
         """Publish ``df`` as rows added to the table; returns the rows written.
 
         Columns are matched by name to an existing table's columns (which
@@ -133,7 +179,7 @@ class TableStore:
                 raise ValueError(f"columns {unknown} are not in table {name!r}")
             df = df.select(*[F.col(c).cast(t) if c in df.columns else F.lit(None).cast(t).alias(c)
                              for c, t in target.dtypes])
-        return self._write(name, df, "append", tag)
+        return self._write(name, df, "append", tag, track_max)
 
     def create(self, name: str, schema: StructType | str) -> None:
         """Publish an empty table with a declared schema."""

@@ -33,7 +33,8 @@ def fact_stream(src: SalesSource, store: TableStore, files: str, schema: StructT
         tag = batch_tag(batch_id)
         if store.exists(warehouse.FACT_SALES) and tag in store.tags(warehouse.FACT_SALES):
             return
-        warehouse.insert_new_lines(store, warehouse.fact_candidates(src, store, lines=batch), tag=tag)
+        warehouse.insert_new_lines(store, warehouse.fact_candidates(src, store, lines=batch), tag=tag,
+                                   batch_keys=batch)
 
     stream = src.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(files)
     writer = stream.writeStream.foreachBatch(insert_batch).option("checkpointLocation", checkpoint)

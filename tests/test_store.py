@@ -51,3 +51,11 @@ def test_read_missing_table(spark, store):
 def test_write_counts_rows_without_rereading(spark, store):
     assert store.replace("t", spark.range(0, 1234)) == 1234
     assert store.append("t", spark.range(0, 0)) == 0
+
+
+def test_max_value_uses_recorded_maxima(spark, store):
+    store.append("t", spark.range(5, 10), track_max="id")
+    store.append("t", spark.range(20, 25))
+    store.append("t", spark.range(0, 0), track_max="id")
+    assert store.max_value("t", "id") == 24
+    assert store.max_value("missing", "id") == 0
