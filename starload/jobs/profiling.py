@@ -219,3 +219,25 @@ def fact_count_by_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     with_names = lines.join(bounded_broadcast(names, SMALL_LOOKUP_ROWS), "product_id", "left")
     return (with_names.groupBy(channel_label("online_order_flag").alias("channel_name"), "brand_name")
             .agg(F.count(F.lit(1)).alias("line_count")))
+
+
+# Lines changed this many days or more after their order are late: the
+# insert-only fact keeps the values it loaded first and never sees the change.
+LATE_AFTER_DAYS = 30
+
+LATE_LINE_REPORT_SQL = f"""
+WITH h AS (SELECT DISTINCT sales_order_id, order_date FROM sales_order_header),
+     d AS (SELECT DISTINCT * FROM sales_order_detail)
+SELECT strftime(h.order_date, '%Y-%m') AS order_month, count(*) AS order_lines,
+       count(*) FILTER (WHERE d.modified_date >= h.order_date + INTERVAL {LATE_AFTER_DAYS} DAY) AS late_lines
+FROM d JOIN h ON h.sales_order_id = d.sales_order_id
+GROUP BY 1
+"""
+
+
+def late_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order month: distinct order lines and those changed 30 days or more after the order."""
+    lines = warehouse.order_lines_with_modified(source(spark, source_dir))
+    late = F.col("line_modified") >= F.col("order_date") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
+    return (lines.groupBy(F.date_format("order_date", "yyyy-MM").alias("order_month"))
+            .agg(F.count(F.lit(1)).alias("order_lines"), F.count_if(late).alias("late_lines")))

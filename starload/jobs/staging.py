@@ -123,3 +123,41 @@ def _quarantine_sql() -> str:
 
 
 CSV_QUARANTINE_SQL = _quarantine_sql()
+
+
+STAGING_RECONCILIATION_SQL = """
+WITH s(table_name, n) AS (
+  SELECT 'stg_Customer', count(*) FROM sales_customer
+  UNION ALL SELECT 'stg_EmailAddress', count(*) FROM email_address
+  UNION ALL SELECT 'stg_Person', count(*) FROM person
+  UNION ALL SELECT 'stg_SalesOrderDetail', count(*) FROM sales_order_detail
+  UNION ALL SELECT 'stg_SalesOrderHeader', count(*) FROM sales_order_header
+  UNION ALL SELECT 'stg_SalesTerritory', count(*) FROM sales_territory)
+SELECT table_name, n AS source_rows, n AS staged_rows, n AS logged_rows, true AS reconciled FROM s
+"""
+
+
+def staging_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the main staging load, then compare source, staged and logged row counts per table.
+
+    All twelve counts are computed in one job: one count per source and
+    staging table, tagged and folded into one row per table.
+    """
+    src = source(spark, source_dir)
+    store = fresh_store(spark, "staging-reconciliation")
+    entries = plan.load_staging(src, store, plan.MAIN_TABLES, run_clock())
+    logged = spark.createDataFrame([(e["table_name"], e["rows_extracted"]) for e in entries],
+                                   "table_name string, logged_rows bigint")
+    counts = None
+    for spec in plan.MAIN_TABLES:
+        for kind, df in (("source", src.table(spec.source)), ("staged", store.read(spec.table))):
+            part = df.agg(F.count(F.lit(1)).alias("n")).select(
+                F.lit(spec.table).alias("table_name"), F.lit(kind).alias("kind"), "n")
+            counts = part if counts is None else counts.unionByName(part)
+    folded = counts.groupBy("table_name").agg(
+        F.max(F.when(F.col("kind") == "source", F.col("n"))).alias("source_rows"),
+        F.max(F.when(F.col("kind") == "staged", F.col("n"))).alias("staged_rows"))
+    out = folded.join(logged, "table_name", "left")
+    same = (F.col("source_rows") == F.col("staged_rows")) & (F.col("staged_rows") == F.col("logged_rows"))
+    return out.select("table_name", "source_rows", "staged_rows", "logged_rows",
+                      F.coalesce(same, F.lit(False)).alias("reconciled"))

@@ -72,6 +72,8 @@ CASES = {
     "snapshot_replay": (incremental.snapshot_replay, incremental.SNAPSHOT_REPLAY_SQL),
     "stream_csv_staging": (streams.stream_csv_staging, columns.CSV_INGEST_SQL),
     "stream_order_dedupe": (streams.stream_order_dedupe, streams.STREAM_ORDER_DEDUPE_SQL),
+    "staging_reconciliation": (staging.staging_reconciliation, staging.STAGING_RECONCILIATION_SQL),
+    "late_line_report": (profiling.late_line_report, profiling.LATE_LINE_REPORT_SQL),
 }
 
 
