@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.text import record_id
 from starload.jobs.common import fresh_store, source
 from starload.operators.quality import reason_column, reject_report as summarise_rejects, to_reject_log
 from starload.plans.sales import marketing as plan
@@ -158,9 +157,3 @@ def marketing_transform_strict(spark: SparkSession, source_dir: str) -> DataFram
     store.replace(MARKETING_TABLE, plan.strict_valid(classified))
     store.replace(REJECT_LOG, plan.strict_rejects(classified, run_clock()))
     return store.read(REJECT_LOG)
-
-
-def record_ids(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each customer's person id as log text, 'NULL' when missing."""
-    return source(spark, source_dir).customer.select(
-        "customer_id", record_id("person_id").alias("person_record_id"))
