@@ -195,15 +195,21 @@ def keyed_headers(src: SalesSource, store: TableStore, headers: DataFrame | None
 
 
 def fact_candidates(src: SalesSource, store: TableStore, lines: DataFrame | None = None,
-                    headers: DataFrame | None = None) -> DataFrame:
-    """Every source line with its keys, in fact columns (no fact_key yet)."""
+                    headers: DataFrame | None = None, keyed: DataFrame | None = None) -> DataFrame:
+    """Every source line with its keys, in fact columns (no fact_key yet).
+
+    ``keyed`` is an already keyed header table (see ``keyed_headers``),
+    for callers that load many batches against the same headers.
+    """
     if lines is None:
         lines = src.detail
     lines = (lines.select("sales_order_id", "sales_order_detail_id", "product_id", "order_qty",
                           "unit_price", "line_total")
              .repartition("sales_order_id").distinct())
     lines = refuse_repeated_line_keys(lines)
-    joined = lines.join(keyed_headers(src, store, headers), "sales_order_id", "inner")
+    if keyed is None:
+        keyed = keyed_headers(src, store, headers)
+    joined = lines.join(keyed, "sales_order_id", "inner")
     with_brand = joined.join(brand_keys(src, store), "product_id", "left")
     return with_brand.select(
         "sales_order_id", "sales_order_detail_id", "customer_key", "brand_key", "channel_key", "order_date",

@@ -1,7 +1,8 @@
 """Streaming fact load: order lines inserted into the sales fact batch by batch.
 
-Each micro-batch is keyed against the published dimensions and inserted
-with the same insert-only step as the batch load.  The fact version it
+The static order headers are keyed against the published dimensions once,
+before the stream starts; each micro-batch of lines joins that table and is
+inserted with the same insert-only step as the batch load.  The fact version it
 writes is tagged with the batch id, so a batch replayed after a restart
 (committed to the fact but not yet to the stream's checkpoint) is skipped;
 lines repeated across batches are dropped by the anti-join on line keys.
@@ -18,6 +19,9 @@ from starload.plans.sales.source import SalesSource
 from starload.sources.store import TableStore
 
 
+KEYED_HEADERS = "fact_stream_headers"
+
+
 def batch_tag(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
@@ -28,13 +32,15 @@ def fact_stream(src: SalesSource, store: TableStore, files: str, schema: StructT
     missing = [d for d in warehouse.DIMENSIONS if not store.exists(d)]
     if missing:
         raise RuntimeError(f"load the dimensions before streaming the fact; missing {missing}")
+    # The headers are static: key them once, so a batch only joins the published result.
+    store.replace(KEYED_HEADERS, warehouse.keyed_headers(src, store))
 
     def insert_batch(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch_id)
         if store.exists(warehouse.FACT_SALES) and tag in store.tags(warehouse.FACT_SALES):
             return
-        warehouse.insert_new_lines(store, warehouse.fact_candidates(src, store, lines=batch), tag=tag,
-                                   batch_keys=batch)
+        candidates = warehouse.fact_candidates(src, store, lines=batch, keyed=store.read(KEYED_HEADERS))
+        warehouse.insert_new_lines(store, candidates, tag=tag, batch_keys=batch)
 
     stream = src.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(files)
     writer = stream.writeStream.foreachBatch(insert_batch).option("checkpointLocation", checkpoint)
