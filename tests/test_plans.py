@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from starload.jobs import lookups, marketing
 from starload.jobs.common import fresh_store, source
+from starload.operators.joins import left_join_fanout
 from starload.plans.sales import warehouse
 from starload.sources.extract import extract_since
 from tests.conftest import data_dir
@@ -38,3 +41,27 @@ def test_no_python_in_the_marketing_and_fact_plans(spark):
         text = plan_text(df)
         assert "PythonUDF" not in text and "EvalPython" not in text
         assert "SinglePartition" not in text
+
+
+def test_hot_customer_is_split_by_adaptive_execution(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        customers = spark.range(0, 3000).select(F.col("id").alias("customer_id"))
+        # One customer holds a third of all orders.
+        orders = spark.range(0, 90000).select(
+            F.col("id").alias("order_id"),
+            F.when(F.col("id") % 3 == 0, F.lit(42)).otherwise(F.col("id") % 3000).alias("customer_id"))
+        joined = left_join_fanout(customers, orders, "customer_id", ["order_id"])
+        rows = joined.collect()
+        assert "SortMergeJoin(skew=true)" in plan_text(joined)
+        assert len(rows) == customers.join(orders, "customer_id", "left").count()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
