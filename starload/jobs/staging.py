@@ -48,7 +48,6 @@ def load_csv_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the cleaned customer feed to stg_Customer (logged); returns the rows appended."""
     src = source(spark, source_dir)
     store = fresh_store(spark, "csv-staging")
-    store.create(plan.STG_CUSTOMER, ", ".join(f"{c} string" for c in src.feed.columns))
     before = {v.path for v in store.live_versions(plan.STG_CUSTOMER)}
     audited_load(store, TableLoad(plan.STG_CUSTOMER, lambda: clean_cells(src.feed), mode="append"))
     added = [v.path for v in store.live_versions(plan.STG_CUSTOMER) if v.path not in before]
