@@ -28,13 +28,27 @@ def current_rows(store: TableStore, name: str, key: str) -> DataFrame:
     return versioned.withColumn("__rank", latest).where(F.col("__rank") == 1).drop("__rank", "__version")
 
 
-def apply_changes(store: TableStore, name: str, incoming: DataFrame, key: str, tag: str | None = None) -> int:
+# Once a staged copy reads from more versions than this, its current rows are
+# folded into one base version, so reads stop paying for a long change history.
+FOLD_AFTER_VERSIONS = 32
+
+
+def apply_changes(store: TableStore, name: str, incoming: DataFrame, key: str, tag: str | None = None,
+                  fold_after: int = FOLD_AFTER_VERSIONS) -> int:
     """Insert new and update changed rows (NULL-safe comparison); returns rows written."""
     if store.exists(name):
         changes = changed_rows(incoming, current_rows(store, name, key), key)
     else:
         changes = incoming
-    return store.append(name, changes, tag=tag)
+    written = store.append(name, changes, tag=tag)
+    if len(store.live_versions(name)) > fold_after:
+        fold_versions(store, name, key)
+    return written
+
+
+def fold_versions(store: TableStore, name: str, key: str) -> int:
+    """Publish the copy's current rows as one base version; readers see the same rows."""
+    return store.replace(name, current_rows(store, name, key))
 
 
 def last_mark(store: TableStore, source: str, default: _dt.datetime) -> _dt.datetime:
