@@ -16,7 +16,6 @@ the product-to-brand map, whose size is bounded by the product catalogue.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -130,18 +129,10 @@ def load_dim_brand(src: SalesSource, store: TableStore) -> int:
 
 
 def load_dimensions(src: SalesSource, store: TableStore, prior: DataFrame | None = None) -> dict[str, int]:
-    """Load the three dimensions; returns each published dimension's row count.
-
-    The three loads touch different tables, so they are submitted as
-    concurrent Spark jobs; each publishes on its own and the first failure
-    is raised once all have finished.
-    """
-    loads = [lambda: load_dim_customer(src, store, prior), lambda: load_dim_channel(src, store),
-             lambda: load_dim_brand(src, store)]
-    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
-        futures = [pool.submit(load) for load in loads]
-    for future in futures:
-        future.result()
+    """Load the customer, then the channel, then the brand dimension; returns their row counts."""
+    load_dim_customer(src, store, prior)
+    load_dim_channel(src, store)
+    load_dim_brand(src, store)
     return {name: store.read(name, schema).count()
             for name, schema in zip(DIMENSIONS, (DIM_CUSTOMER_SCHEMA, DIM_CHANNEL_SCHEMA, DIM_BRAND_SCHEMA))}
 
