@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.text import ISO_DATE_PREFIX, channel_label, date_shape, format_timestamp
+from starload.functions.text import (
+    ISO_DATE_PREFIX, blank_to_null, channel_label, date_shape, format_timestamp, strip_whitespace,
+)
 from starload.jobs import sql
 from starload.jobs.common import source
 from starload.operators import profile
@@ -241,3 +243,53 @@ def late_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
     late = F.col("line_modified") >= F.col("order_date") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
     return (lines.groupBy(F.date_format("order_date", "yyyy-MM").alias("order_month"))
             .agg(F.count(F.lit(1)).alias("order_lines"), F.count_if(late).alias("late_lines")))
+
+
+EMAIL_QUALITY_PROFILE_SQL = f"""
+SELECT 'null_value' AS check_name, count(*) FILTER (WHERE email_address IS NULL) AS result FROM email_address
+UNION ALL SELECT 'blank_value', count(*) FILTER (WHERE email_address IS NOT NULL
+    AND regexp_full_match(email_address, '{sql.WS}*')) FROM email_address
+UNION ALL SELECT 'padded_value', count(*) FILTER (WHERE NOT regexp_full_match(email_address, '{sql.WS}*')
+    AND {sql.strip_ws('email_address')} <> email_address) FROM email_address
+UNION ALL SELECT 'upper_case_value', count(*) FILTER (WHERE lower(email_address) <> email_address) FROM email_address
+UNION ALL SELECT 'no_at_sign', count(*) FILTER (WHERE NOT regexp_full_match(email_address, '{sql.WS}*')
+    AND strpos(email_address, '@') = 0) FROM email_address
+UNION ALL SELECT 'persons_with_several', count(*) FROM (SELECT business_entity_id FROM email_address
+    GROUP BY business_entity_id HAVING count(*) > 1)
+"""
+
+CSV_REPEATED_LINES_SQL = """
+SELECT count(*) AS lines, (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_feed)) AS distinct_lines,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_feed)) AS repeated_lines
+FROM customer_feed
+"""
+
+
+def email_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """E-mail value defects in one job: NULL, blank, padded, upper case, no '@', persons with several rows."""
+    email = source(spark, source_dir).email
+    value = F.col("email_address")
+    blank = blank_to_null(value).isNull() & value.isNotNull()
+    present = blank_to_null(value).isNotNull()
+    checks = email.agg(
+        F.count_if(value.isNull()).alias("null_value"),
+        F.count_if(blank).alias("blank_value"),
+        F.count_if(present & (strip_whitespace(value) != value)).alias("padded_value"),
+        F.count_if(F.lower(value) != value).alias("upper_case_value"),
+        F.count_if(present & ~value.contains("@")).alias("no_at_sign"))
+    several = (email.groupBy("business_entity_id").agg(F.count(F.lit(1)).alias("__n"))
+               .where(F.col("__n") > 1).agg(F.count(F.lit(1)).alias("persons_with_several")))
+    names = ["null_value", "blank_value", "padded_value", "upper_case_value", "no_at_sign"]
+    out = checks.select(F.inline(F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("result"))
+                                           for n in names])))
+    return out.unionByName(several.select(F.lit("persons_with_several").alias("check_name"),
+                                          F.col("persons_with_several").alias("result")))
+
+
+def csv_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed lines, distinct lines and lines that repeat an earlier line exactly (a file appended twice)."""
+    feed = source(spark, source_dir).feed
+    copies = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("__n"))
+    return copies.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("lines"),
+                      F.count(F.lit(1)).alias("distinct_lines"),
+                      F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("bigint").alias("repeated_lines"))

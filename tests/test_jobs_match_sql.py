@@ -74,6 +74,8 @@ CASES = {
     "stream_order_dedupe": (streams.stream_order_dedupe, streams.STREAM_ORDER_DEDUPE_SQL),
     "staging_reconciliation": (staging.staging_reconciliation, staging.STAGING_RECONCILIATION_SQL),
     "late_line_report": (profiling.late_line_report, profiling.LATE_LINE_REPORT_SQL),
+    "email_quality_profile": (profiling.email_quality_profile, profiling.EMAIL_QUALITY_PROFILE_SQL),
+    "csv_repeated_lines": (profiling.csv_repeated_lines, profiling.CSV_REPEATED_LINES_SQL),
 }
 
 
