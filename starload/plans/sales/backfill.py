@@ -1,7 +1,8 @@
 """Backfilling the sales fact one order month at a time.
 
-The keyed lines are built once and written partitioned by order month, so
-each monthly batch reads only its own partition.  Every batch is a
+The keyed lines not yet in the fact are built once and written partitioned
+by order month, so each monthly batch reads only its own partition and is
+appended as it is.  Every batch is a
 committed, tagged append of the fact; a restart skips the months whose tag
 is already committed and resumes at the first month that is not.
 """
@@ -25,10 +26,17 @@ def month_tag(month: str) -> str:
 
 
 def stage_monthly_lines(src: SalesSource, store: TableStore) -> str:
-    """Write every keyed candidate line partitioned by order month; returns the folder."""
-    candidates = plan.fact_candidates(src, store).withColumn(MONTH, F.date_format("order_date", "yyyy-MM"))
+    """Write the keyed lines not yet in the fact, partitioned by order month; returns the folder.
+
+    A line belongs to one order and so to one month, so checking the lines
+    against the fact once here is the same as checking each month's batch
+    against the fact as it grows.
+    """
+    candidates = plan.fact_candidates(src, store)
+    fresh = plan.unloaded_lines(store, candidates, batch_keys=src.detail)
     path = f"{store.table_path(STAGE)}/run-{uuid.uuid4().hex}"
-    candidates.write.mode("errorifexists").partitionBy(MONTH).parquet(path)
+    fresh.withColumn(MONTH, F.date_format("order_date", "yyyy-MM")).write.mode("errorifexists").partitionBy(
+        MONTH).parquet(path)
     return path
 
 
@@ -37,13 +45,15 @@ def backfill_by_month(src: SalesSource, store: TableStore, months: list[str] | N
     path = stage_monthly_lines(src, store)
     staged = store.spark.read.parquet(path)
     if months is None:
+        # One row per month: bounded by the calendar, not by the data.
         months = sorted(r[0] for r in staged.select(MONTH).distinct().collect() if r[0] is not None)
     done = store.tags(plan.FACT_SALES) if store.exists(plan.FACT_SALES) else set()
+    largest = store.max_value(plan.FACT_SALES, "fact_key")
     loaded = []
     for month in months:
         if month_tag(month) in done:
             continue
         batch = staged.where(F.col(MONTH) == month).drop(MONTH)
-        plan.insert_new_lines(store, batch, tag=month_tag(month), batch_keys=batch)
+        _, largest = plan.append_lines(store, batch, tag=month_tag(month), start_after=largest)
         loaded.append(month)
     return loaded

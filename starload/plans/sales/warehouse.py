@@ -208,24 +208,46 @@ def fact_candidates(src: SalesSource, store: TableStore, lines: DataFrame | None
         F.round("line_total", 4).cast("decimal(19,4)").alias("line_total"))
 
 
-def insert_new_lines(store: TableStore, candidates: DataFrame, tag: str | None = None,
-                     batch_keys: DataFrame | None = None) -> int:
-    """Append candidate lines not yet in the fact, with new fact keys; returns rows added.
+def unloaded_lines(store: TableStore, candidates: DataFrame, batch_keys: DataFrame | None = None,
+                   batch_rows: int | None = None) -> DataFrame:
+    """Candidate lines whose line key is not in the fact yet.
 
     The fact's line keys are first narrowed to those of this batch by a
     semi-join (``batch_keys``: the batch's raw line keys, a cheap two-column
-    read).  When a bounded count proves the batch's keys small they are
-    broadcast, so the whole fact is scanned for two columns but never
-    shuffled; only the matches meet the candidates in the anti-join.
+    read).  When a bounded count (or ``batch_rows``, the batch's known row
+    count) proves the batch's keys small they are broadcast, so the whole
+    fact is scanned for two columns but never shuffled; only the matches
+    meet the candidates in the anti-join.
     """
     fact = store.read(FACT_SALES, FACT_SCHEMA)
     keys = (batch_keys if batch_keys is not None else candidates).select(*LINE_KEY).distinct()
-    if store.exists(FACT_SALES):
+    if batch_rows is not None:
+        if batch_rows <= BATCH_KEYS_BROADCAST_ROWS:
+            keys = F.broadcast(keys)
+    elif store.exists(FACT_SALES):
         keys = bounded_broadcast(keys, BATCH_KEYS_BROADCAST_ROWS)
     present = fact.select(*LINE_KEY).join(keys, LINE_KEY, "left_semi")
-    new = candidates.join(present, LINE_KEY, "left_anti")
-    keyed = append_ids(new, "fact_key", start_after=store.max_value(FACT_SALES, "fact_key"))
-    return store.append(FACT_SALES, keyed.select(*FACT_COLUMNS), tag=tag, track_max="fact_key")
+    return candidates.join(present, LINE_KEY, "left_anti")
+
+
+def append_lines(store: TableStore, lines: DataFrame, tag: str | None = None,
+                 start_after: int | None = None) -> tuple[int, int]:
+    """Append lines to the fact with new fact keys; returns (rows added, largest key now used).
+
+    Keys continue above ``start_after``, by default the fact's recorded maximum.
+    """
+    if start_after is None:
+        start_after = store.max_value(FACT_SALES, "fact_key")
+    keyed = append_ids(lines, "fact_key", start_after=start_after)
+    rows, largest = store.append_tracked(FACT_SALES, keyed.select(*FACT_COLUMNS), "fact_key", tag=tag)
+    return rows, max(start_after, largest or 0)
+
+
+def insert_new_lines(store: TableStore, candidates: DataFrame, tag: str | None = None,
+                     batch_keys: DataFrame | None = None, batch_rows: int | None = None) -> int:
+    """Append candidate lines not yet in the fact, with new fact keys; returns rows added."""
+    rows, _ = append_lines(store, unloaded_lines(store, candidates, batch_keys, batch_rows), tag)
+    return rows
 
 
 def load_fact(src: SalesSource, store: TableStore) -> int:

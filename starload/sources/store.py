@@ -107,7 +107,8 @@ class TableStore:
         suffix = f"-{tag}" if tag else ""
         return f"{self.table_path(name)}/v{number:08d}-{kind}{suffix}"
 
-    def _write(self, name: str, df: DataFrame, kind: str, tag: str | None, track_max: str | None = None) -> int:
+    def _write(self, name: str, df: DataFrame, kind: str, tag: str | None,
+               track_max: str | None = None) -> tuple[int, int | None]:
         observation = Observation(f"rows_{name}_{kind}")
         metrics = [F.count(F.lit(1)).alias("rows")]
         if track_max is not None:
@@ -115,9 +116,11 @@ class TableStore:
         path = self._next_path(name, kind, tag)
         df.observe(observation, *metrics).write.mode("errorifexists").parquet(path)
         result = observation.get
+        largest = None
         if track_max is not None:
-            self._write_marker(path, f"_max_{track_max}", "" if result["max"] is None else str(result["max"]))
-        return int(result["rows"])
+            largest = None if result["max"] is None else int(result["max"])
+            self._write_marker(path, f"_max_{track_max}", "" if largest is None else str(largest))
+        return int(result["rows"]), largest
 
     def _write_marker(self, folder: str, name: str, text: str) -> None:
         """A small ASCII text file beside a version's data (Spark readers skip '_' files)."""
@@ -161,7 +164,7 @@ class TableStore:
         ``track_max`` names an integer column whose maximum is recorded with
         the version, for ``max_value``.
         """
-        return self._write(name, df, "base", None, track_max)
+        return self._write(name, df, "base", None, track_max)[0]
 
     def append(self, name: str, df: DataFrame, tag: str | None = None, track_max: str | None = None) -> int:
         """Publish ``df`` as rows added to the table; returns the rows written.
@@ -170,10 +173,19 @@ class TableStore:
         fixes their order); a column the table lacks is an error and a
         table column missing from ``df`` is written as NULL.
         """
+        return self._append(name, df, tag, track_max)[0]
+
+    def append_tracked(self, name: str, df: DataFrame, column: str,
+                       tag: str | None = None) -> tuple[int, int | None]:
+        """``append`` that also returns the largest ``column`` value written (None if no rows)."""
+        return self._append(name, df, tag, column)
+
+    def _append(self, name: str, df: DataFrame, tag: str | None, track_max: str | None) -> tuple[int, int | None]:
         if tag is not None and not re.fullmatch(r"[A-Za-z0-9_.=-]+", tag):
             raise ValueError(f"tag {tag!r} may hold only letters, digits and _ . = -")
-        if self.exists(name):
-            target = self.read(name)
+        live = self.live_versions(name)
+        if live:
+            target = self.spark.read.parquet(live[-1].path)
             unknown = [c for c in df.columns if c not in target.columns]
             if unknown:
                 raise ValueError(f"columns {unknown} are not in table {name!r}")
