@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.session import shared_dir
@@ -30,10 +30,16 @@ def assign_keys(rows: DataFrame, key: str, order_by: Sequence[Column | str], sta
                 partitions: int | None = None) -> DataFrame:
     """Add ``key`` = ``start_after`` + 1, 2, ... to ``rows`` in ``order_by`` order.
 
-    Ties in ``order_by`` get distinct keys in no fixed order.
+    Ties in ``order_by`` get distinct keys in no fixed order.  ``partitions=1``
+    is for inputs known to be tiny: they are numbered in a single task.
     """
-    shared_dir(rows.sparkSession)
     ordering = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    if partitions == 1:
+        # The caller knows the rows are few (a handful of labels): one ordered
+        # pass numbers them without a checkpoint or a counting job.
+        number = F.row_number().over(Window.orderBy(*ordering))
+        return rows.withColumn(key, F.lit(start_after).cast("bigint") + number)
+    shared_dir(rows.sparkSession)
     if partitions is None:
         ranged = rows.repartitionByRange(*ordering)
     else:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.operators.keys import assign_keys, max_key
@@ -43,6 +43,24 @@ def assert_unique(df: DataFrame, on: str | Sequence[str], what: str = "source")
         raise DuplicateKeyError(f"{what} has a NULL or repeated key {keys}: {row}")
 
 
+def guard_unique(df: DataFrame, on: str | Sequence[str], what: str = "source") -> DataFrame:
+    """``df`` unchanged, but evaluating it fails on a NULL or repeated key.
+
+    The check runs inside the job that consumes ``df``: a write of the
+    result fails before it commits, so nothing is published.  The count is
+    a window over the key, so a later join or aggregation on the same key
+    reuses its shuffle.
+    """
+    keys = _keys(on)
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    counted = df.withColumn("__key_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    message = F.lit(f"{what} has a NULL or repeated key {keys}")
+    guard = F.when(any_null | (F.col("__key_rows") > 1), F.raise_error(message)).otherwise(F.lit(True))
+    return counted.where(guard).drop("__key_rows")
+
+
 def _null_safe_equal(left_cols: Sequence[Column], right_cols: Sequence[Column]) -> Column:
     same = F.lit(True)
     for a, b in zip(left_cols, right_cols):
@@ -80,16 +98,20 @@ def upsert(target: DataFrame, source: DataFrame, on: str, key: str) -> DataFrame
 
 
 def insert_missing(target: DataFrame, source: DataFrame, on: str | Sequence[str], key: str,
-                   order_by: Sequence[Column | str] | None = None, partitions: int | None = None) -> DataFrame:
+                   order_by: Sequence[Column | str] | None = None, partitions: int | None = None,
+                   start_after: int | None = None) -> DataFrame:
     """Rows of ``source`` whose ``on`` value is absent from ``target``, with new keys.
 
     Existing rows are never changed; the caller appends the result.  Keys
-    continue above the target's largest key, in ``order_by`` order;
-    ``partitions`` fixes how many range partitions number them.
+    continue above the target's largest key (or ``start_after`` when the
+    caller knows it), in ``order_by`` order; ``partitions`` fixes how many
+    range partitions number them.
     """
     keys = _keys(on)
     missing = source.join(target.select(*keys), keys, "left_anti")
-    keyed = assign_keys(missing, key, order_by or keys, start_after=max_key(target, key), partitions=partitions)
+    if start_after is None:
+        start_after = max_key(target, key)
+    keyed = assign_keys(missing, key, order_by or keys, start_after=start_after, partitions=partitions)
     return keyed.select(key, *source.columns)
 
 

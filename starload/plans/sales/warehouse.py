@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starload.functions.text import channel_label
 from starload.operators.joins import bounded_broadcast
 from starload.operators.keys import append_ids
-from starload.operators.merge import assert_unique, insert_missing, upsert
+from starload.operators.merge import guard_unique, insert_missing, upsert
 from starload.plans.sales.source import SMALL_LOOKUP_ROWS, SalesSource
 from starload.sources.store import TableStore
 
@@ -107,8 +107,7 @@ def _current(store: TableStore, name: str, schema: str, seed: DataFrame | None =
 def load_dim_customer(src: SalesSource, store: TableStore, prior: DataFrame | None = None) -> int:
     """Type-1 upsert of the customer dimension; refuses NULL or repeated source ids."""
     target = _current(store, DIM_CUSTOMER, DIM_CUSTOMER_SCHEMA, prior)
-    incoming = customer_source(src)
-    assert_unique(incoming, "customer_id", "customer source")
+    incoming = guard_unique(customer_source(src), "customer_id", "customer source")
     return store.replace(DIM_CUSTOMER, upsert(target, incoming, on="customer_id", key="customer_key"))
 
 
@@ -116,7 +115,8 @@ def load_dim_channel(src: SalesSource, store: TableStore) -> int:
     """Insert channel labels not yet in the dimension."""
     target = _current(store, DIM_CHANNEL, DIM_CHANNEL_SCHEMA)
     # At most two labels, so the new keys are numbered in a single partition.
-    new = insert_missing(target, channel_names(src), "channel_name", "channel_key", partitions=1)
+    new = insert_missing(target, channel_names(src), "channel_name", "channel_key", partitions=1,
+                         start_after=None if store.exists(DIM_CHANNEL) else 0)
     return store.append(DIM_CHANNEL, new)
 
 
@@ -124,7 +124,8 @@ def load_dim_brand(src: SalesSource, store: TableStore) -> int:
     """Insert brand names not yet in the dimension."""
     target = _current(store, DIM_BRAND, DIM_BRAND_SCHEMA)
     # Brand names are category names, a short fixed list: one partition numbers them.
-    new = insert_missing(target, brand_names(src), "brand_name", "brand_key", partitions=1)
+    new = insert_missing(target, brand_names(src), "brand_name", "brand_key", partitions=1,
+                         start_after=None if store.exists(DIM_BRAND) else 0)
     return store.append(DIM_BRAND, new)
 
 

@@ -134,3 +134,12 @@ def test_frequent_values_finds_heavy_hitters(spark):
     df = spark.range(0, 10000).select(F.when(F.col("id") < 3000, F.lit(7)).otherwise(F.col("id")).alias("p"))
     got = {r.p: r.share for r in frequent_values(df, "p", 0.01).collect()}
     assert got == {7: 0.3}
+
+
+def test_guard_unique_fails_the_consuming_job(spark):
+    from starload.operators.merge import guard_unique
+    ok = spark.createDataFrame([(1,), (2,)], "id bigint")
+    assert guard_unique(ok, "id").count() == 2
+    for rows in ([(1,), (1,)], [(1,), (None,)]):
+        with pytest.raises(Exception, match="NULL or repeated key"):
+            guard_unique(spark.createDataFrame(rows, "id bigint"), "id").collect()

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from starload.jobs import streams, warehouse as jobs
 from starload.jobs.common import fresh_store, source
-from starload.operators.merge import DuplicateKeyError
 from starload.plans.sales import backfill, warehouse
 from tests.conftest import data_dir
 
@@ -123,7 +122,7 @@ def test_customer_dimension_refuses_repeated_ids(spark, folder):
     write_small_sources(spark, folder, [(1, 1, 1), (1, None, 2)], [(1, 1, 1, 1, decimal.Decimal(1), decimal.Decimal(1))])
     src = source(spark, folder)
     store = fresh_store(spark, "test-refuse")
-    with pytest.raises(DuplicateKeyError):
+    with pytest.raises(Exception, match="NULL or repeated key"):
         warehouse.load_dim_customer(src, store)
     assert not store.exists(warehouse.DIM_CUSTOMER)
 
