@@ -44,7 +44,8 @@ def test_restart_after_a_stopped_fact_write(spark, duck_views):
     src = source(spark, folder)
     store = fresh_store(spark, "test-restart")
     warehouse.load_dimensions(src, store, src.customer_dim_prior)
-    stop = F.when(F.col("sales_order_id") % 5 == 1, F.raise_error(F.lit("stopped")))
+    last_order = src.header.agg(F.max("sales_order_id")).first()[0]
+    stop = F.when(F.col("sales_order_id") == last_order, F.raise_error(F.lit("stopped")))
     broken = warehouse.fact_candidates(src, store).withColumn("order_qty", F.coalesce(stop.cast("int"), "order_qty"))
     with pytest.raises(Exception):
         warehouse.insert_new_lines(store, broken)
