@@ -51,7 +51,9 @@ def load_csv_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     before = {v.path for v in store.live_versions(plan.STG_CUSTOMER)}
     audited_load(store, TableLoad(plan.STG_CUSTOMER, lambda: clean_cells(src.feed), mode="append"))
     added = [v.path for v in store.live_versions(plan.STG_CUSTOMER) if v.path not in before]
-    return spark.read.parquet(*added) if added else store.read(plan.STG_CUSTOMER).limit(0)
+    if added:
+        return spark.read.parquet(*added)
+    return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in src.feed.columns))
 
 
 def schema_conform(spark: SparkSession, source_dir: str) -> DataFrame:

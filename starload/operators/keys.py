@@ -46,8 +46,8 @@ def assign_keys(rows: DataFrame, key: str, order_by: Sequence[Column | str], sta
         ranged = rows.repartitionByRange(partitions, *ordering)
     staged = ranged.sortWithinPartitions(*ordering).checkpoint(eager=True)
     counts = dict(staged.groupBy(F.spark_partition_id().alias("p")).count().collect())
-    if not counts:
-        return staged.withColumn(key, F.lit(None).cast("bigint")).limit(0)
+    if not counts:  # no rows: nothing to number
+        return staged.withColumn(key, F.lit(None).cast("bigint"))
     offsets, total = [], 0
     for index in range(max(counts) + 1):
         offsets.append(total)

@@ -37,7 +37,7 @@ def assert_unique(df: DataFrame, on: str | Sequence[str], what: str = "source")
     for k in keys:
         any_null = any_null | F.col(k).isNull()
     bad = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-           .where((F.col("__n") > 1) | any_null).limit(1).collect())
+           .where((F.col("__n") > 1) | any_null).take(1))
     if bad:
         row = bad[0].asDict()
         raise DuplicateKeyError(f"{what} has a NULL or repeated key {keys}: {row}")

@@ -94,7 +94,8 @@ def frequent_values(df: DataFrame, column: str, min_share: float, share_name: st
     """
     total = df.count()
     if total == 0:
-        return df.select(column).limit(0).withColumn(share_name, F.lit(None).cast("double"))
+        schema = f"`{column}` {dict(df.dtypes)[column]}, `{share_name}` double"
+        return df.sparkSession.createDataFrame([], schema)
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
     return (counts.where(F.col("__n") >= F.lit(min_share * total))
             .select(column, (F.col("__n") / F.lit(float(total))).alias(share_name)))

@@ -143,3 +143,9 @@ def test_guard_unique_fails_the_consuming_job(spark):
     for rows in ([(1,), (1,)], [(1,), (None,)]):
         with pytest.raises(Exception, match="NULL or repeated key"):
             guard_unique(spark.createDataFrame(rows, "id bigint"), "id").collect()
+
+
+def test_frequent_values_on_an_empty_table(spark):
+    empty = spark.createDataFrame([], "p bigint")
+    out = frequent_values(empty, "p", 0.01)
+    assert out.count() == 0 and out.columns == ["p", "share"]
