@@ -174,7 +174,8 @@ def dim_brand(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the three dimensions; one row per dimension with its size."""
     src, store = _loaded(spark, source_dir, "dimensions")
-    sizes = plan.load_dimensions(src, store, src.customer_dim_prior)
+    plan.load_dimensions(src, store, src.customer_dim_prior)
+    sizes = plan.dimension_sizes(store)
     return spark.createDataFrame([(name, sizes[name]) for name in plan.DIMENSIONS],
                                  "dimension string, row_count bigint")
 

@@ -129,11 +129,15 @@ def load_dim_brand(src: SalesSource, store: TableStore) -> int:
     return store.append(DIM_BRAND, new)
 
 
-def load_dimensions(src: SalesSource, store: TableStore, prior: DataFrame | None = None) -> dict[str, int]:
-    """Load the customer, then the channel, then the brand dimension; returns their row counts."""
+def load_dimensions(src: SalesSource, store: TableStore, prior: DataFrame | None = None) -> None:
+    """Load the customer, then the channel, then the brand dimension."""
     load_dim_customer(src, store, prior)
     load_dim_channel(src, store)
     load_dim_brand(src, store)
+
+
+def dimension_sizes(store: TableStore) -> dict[str, int]:
+    """Row counts of the published dimensions."""
     return {name: store.read(name, schema).count()
             for name, schema in zip(DIMENSIONS, (DIM_CUSTOMER_SCHEMA, DIM_CHANNEL_SCHEMA, DIM_BRAND_SCHEMA))}
 
