@@ -45,6 +45,10 @@ class TableStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        # A committed version never changes, so its marker is checked once; the
+        # schema of a table this store wrote is remembered for later appends.
+        self._committed: set[str] = set()
+        self._schemas: dict[str, StructType] = {}
 
     # -- listing -----------------------------------------------------------
     def table_path(self, name: str) -> str:
@@ -60,7 +64,9 @@ class TableStore:
             if not match or not status.isDirectory():
                 continue
             path = f"{self.table_path(name)}/{status.getPath().getName()}"
-            committed = self._fs.exists(self._Path(path + "/_SUCCESS"))
+            committed = path in self._committed or self._fs.exists(self._Path(path + "/_SUCCESS"))
+            if committed:
+                self._committed.add(path)
             found.append(Version(int(match.group(1)), match.group(2), match.group(3), path, committed))
         return sorted(found, key=lambda v: v.number)
 
@@ -116,6 +122,8 @@ class TableStore:
         path = self._next_path(name, kind, tag)
         df.observe(observation, *metrics).write.mode("errorifexists").parquet(path)
         result = observation.get
+        self._committed.add(path)
+        self._schemas[name] = df.schema
         largest = None
         if track_max is not None:
             largest = None if result["max"] is None else int(result["max"])
@@ -185,12 +193,12 @@ class TableStore:
             raise ValueError(f"tag {tag!r} may hold only letters, digits and _ . = -")
         live = self.live_versions(name)
         if live:
-            target = self.spark.read.parquet(live[-1].path)
-            unknown = [c for c in df.columns if c not in target.columns]
+            schema = self._schemas.get(name) or self.spark.read.parquet(live[-1].path).schema
+            unknown = [c for c in df.columns if c not in schema.fieldNames()]
             if unknown:
                 raise ValueError(f"columns {unknown} are not in table {name!r}")
-            df = df.select(*[F.col(c).cast(t) if c in df.columns else F.lit(None).cast(t).alias(c)
-                             for c, t in target.dtypes])
+            df = df.select(*[F.col(f.name).cast(f.dataType) if f.name in df.columns
+                             else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
         return self._write(name, df, "append", tag, track_max)
 
     def create(self, name: str, schema: StructType | str) -> None:
