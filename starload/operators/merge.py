@@ -80,19 +80,19 @@ def upsert(target: DataFrame, source: DataFrame, on: str, key: str) -> DataFrame
     columns = [c for c in target.columns if c != key]
     values = [c for c in columns if c != on]
     updated = [c for c in values if c in source.columns]
-    t = target.select(key, *columns).withColumn("__in_target", F.lit(True))
+    types = dict(target.dtypes)
     s = source.select(on, *[F.col(c).alias(f"__s_{c}") for c in updated]).withColumn("__in_source", F.lit(True))
-    joined = t.join(s, on, "full_outer")
 
     def merged(c: str) -> Column:
         if c not in updated:
             return F.col(c)
         return F.when(F.col("__in_source"), F.col(f"__s_{c}")).otherwise(F.col(c))
 
-    kept = joined.where(F.col("__in_target")).select(key, on, *[merged(c).alias(c) for c in values])
-    new_rows = joined.where(F.col("__in_target").isNull()).select(
-        on, *[(F.col(f"__s_{c}") if c in updated else F.lit(None).cast(dict(target.dtypes)[c])).alias(c)
-              for c in values])
+    # Existing rows: a left join keeps every target row and takes the source's values where matched.
+    kept = target.select(key, *columns).join(s, on, "left").select(key, on, *[merged(c).alias(c) for c in values])
+    # New rows: only the target's key column is needed to find them.
+    new_rows = source.join(target.select(on), on, "left_anti").select(
+        on, *[(F.col(c) if c in updated else F.lit(None).cast(types[c])).alias(c) for c in values])
     keyed = assign_keys(new_rows, key, [on], start_after=max_key(target, key))
     return kept.unionByName(keyed.select(key, on, *values)).select(key, *columns)
 
