@@ -26,23 +26,32 @@ def batch_tag(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
-def fact_stream(src: SalesSource, store: TableStore, files: str, schema: StructType, checkpoint: str,
-                files_per_batch: int = 1, once: bool = True) -> StreamingQuery:
-    """Start a stream of order-line files into the fact; the dimensions must be published."""
+def insert_batch(src: SalesSource, store: TableStore, batch: DataFrame, batch_id: int) -> int:
+    """Insert one micro-batch of order lines into the fact; a batch id already committed is skipped.
+
+    Returns the rows added (0 for a replayed batch).
+    """
+    tag = batch_tag(batch_id)
+    if store.exists(warehouse.FACT_SALES) and tag in store.tags(warehouse.FACT_SALES):
+        return 0
+    candidates = warehouse.fact_candidates(src, store, lines=batch, keyed=store.read(KEYED_HEADERS))
+    return warehouse.insert_new_lines(store, candidates, tag=tag, batch_keys=batch)
+
+
+def prepare(src: SalesSource, store: TableStore) -> None:
+    """Key the static order headers once against the published dimensions."""
     missing = [d for d in warehouse.DIMENSIONS if not store.exists(d)]
     if missing:
         raise RuntimeError(f"load the dimensions before streaming the fact; missing {missing}")
-    # The headers are static: key them once, so a batch only joins the published result.
     store.replace(KEYED_HEADERS, warehouse.keyed_headers(src, store))
 
-    def insert_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
-        if store.exists(warehouse.FACT_SALES) and tag in store.tags(warehouse.FACT_SALES):
-            return
-        candidates = warehouse.fact_candidates(src, store, lines=batch, keyed=store.read(KEYED_HEADERS))
-        warehouse.insert_new_lines(store, candidates, tag=tag, batch_keys=batch)
 
+def fact_stream(src: SalesSource, store: TableStore, files: str, schema: StructType, checkpoint: str,
+                files_per_batch: int = 1, once: bool = True) -> StreamingQuery:
+    """Start a stream of order-line files into the fact; the dimensions must be published."""
+    prepare(src, store)
     stream = src.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(files)
-    writer = stream.writeStream.foreachBatch(insert_batch).option("checkpointLocation", checkpoint)
+    writer = (stream.writeStream.foreachBatch(lambda batch, batch_id: insert_batch(src, store, batch, batch_id))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -148,3 +148,25 @@ def test_line_total_rounds_half_away_from_zero(spark, folder):
     fact = warehouse.load_all(src, store)
     got = {r.sales_order_detail_id: r.line_total for r in fact.collect()}
     assert got == {1: decimal.Decimal("2.0001"), 2: decimal.Decimal("-2.0001")}
+
+
+def test_replayed_stream_batch_is_skipped(spark):
+    from starload.streaming import fact as fact_stream
+
+    folder = data_dir("sf0.001")
+    src = source(spark, folder)
+    store = fresh_store(spark, "test-replay")
+    warehouse.load_dimensions(src, store, src.customer_dim_prior)
+    fact_stream.prepare(src, store)
+    lines = src.detail
+    first = lines.where(F.col("sales_order_id") <= lines.agg(F.expr("percentile(sales_order_id, 0.5)")).first()[0])
+    added = fact_stream.insert_batch(src, store, first, 0)
+    assert added > 0
+    # The same batch id again, as after a restart before the stream's own commit.
+    assert fact_stream.insert_batch(src, store, first, 0) == 0
+    # The whole table as a later batch: only the lines not yet loaded are added.
+    fact_stream.insert_batch(src, store, lines, 1)
+    fact = store.read(warehouse.FACT_SALES)
+    keys = [(r.sales_order_id, r.sales_order_detail_id) for r in fact.collect()]
+    assert len(keys) == len(set(keys))
+    check_keys(fact)
