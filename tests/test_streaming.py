@@ -41,3 +41,22 @@ def test_dedupe_stream_passes_each_order_once(spark, tmp_path):
     got = spark.read.parquet(sink)
     assert got.count() == header.select("sales_order_id").distinct().count()
     assert got.count() == got.select("sales_order_id").distinct().count()
+
+
+def test_feed_stream_stopped_after_its_first_batch(spark, tmp_path):
+    import time
+
+    folder = data_dir("sf0.001")
+    landing = str(tmp_path / "landing")
+    feed = split_into_files(spark, folder, "customer_feed", 3, landing)
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+    query = stage_feed_stream(spark, files_of(landing, "customer_feed"), feed.schema, sink, checkpoint, once=False)
+    deadline = time.time() + 120
+    while not query.recentProgress and time.time() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    first = spark.read.parquet(sink).count()
+    assert 0 < first < feed.count()
+    stage_feed_stream(spark, files_of(landing, "customer_feed"), feed.schema, sink, checkpoint).awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(sink).collect()), key=repr)
+    assert got == sorted(map(tuple, clean_cells(feed).collect()), key=repr)
