@@ -60,3 +60,22 @@ def test_feed_stream_stopped_after_its_first_batch(spark, tmp_path):
     stage_feed_stream(spark, files_of(landing, "customer_feed"), feed.schema, sink, checkpoint).awaitTermination()
     got = sorted(map(tuple, spark.read.parquet(sink).collect()), key=repr)
     assert got == sorted(map(tuple, clean_cells(feed).collect()), key=repr)
+
+
+def test_dedupe_stream_keeps_seen_ids_across_a_restart(spark, tmp_path):
+    import time
+
+    folder = data_dir("odd")
+    landing = str(tmp_path / "landing")
+    header = split_into_files(spark, folder, "sales_order_header", 3, landing)
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+    files = files_of(landing, "sales_order_header")
+    query = dedupe_stream(spark, files, header.schema, "sales_order_id", ORDER_COLUMNS, sink, checkpoint, once=False)
+    deadline = time.time() + 120
+    while not query.recentProgress and time.time() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    dedupe_stream(spark, files, header.schema, "sales_order_id", ORDER_COLUMNS, sink, checkpoint).awaitTermination()
+    got = spark.read.parquet(sink)
+    assert got.count() == got.select("sales_order_id").distinct().count()
+    assert got.count() == header.select("sales_order_id").distinct().count()
