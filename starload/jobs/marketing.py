@@ -157,3 +157,32 @@ def marketing_transform_strict(spark: SparkSession, source_dir: str) -> DataFram
     store.replace(MARKETING_TABLE, plan.strict_valid(classified))
     store.replace(REJECT_LOG, plan.strict_rejects(classified, run_clock()))
     return store.read(REJECT_LOG)
+
+
+# The reject logs without their generated columns (error_id, error_date), whose
+# values are open: source table, record id and reason per rejected row.
+MARKETING_REJECTS_ROWS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM sales_customer), e AS (SELECT DISTINCT * FROM email_address),
+     r AS (SELECT c.customer_id,
+                  CASE WHEN c.person_id IS NULL THEN 'Store customer - No PersonID, no email possible'
+                       WHEN e.email_address IS NULL THEN 'PersonID exists but no EmailAddress record' END AS reason
+           FROM c LEFT JOIN e ON e.business_entity_id = c.person_id
+           WHERE c.customer_id IS NOT NULL)
+SELECT 'stg_Customer' AS source_table, CAST(customer_id AS VARCHAR) AS record_id, reason AS error_reason
+FROM r WHERE reason IS NOT NULL
+"""
+
+MARKETING_REJECTS_STRICT_ROWS_SQL = f"""
+WITH w AS ({CUSTOMER_WIDE_SQL}),
+     r AS (SELECT customer_id, ({STRICT_REASON_SQL}) AS reason FROM w)
+SELECT 'stg_Customer' AS source_table, coalesce(CAST(customer_id AS VARCHAR), 'NULL') AS record_id,
+       reason AS error_reason
+FROM r WHERE reason IS NOT NULL
+"""
+
+REJECT_LOG_ROWS_SQL = f"""
+WITH r AS ({RULE_ROUTING_SQL})
+SELECT 'stg_Customer' AS source_table, coalesce(CAST(customer_id AS VARCHAR), 'NULL') AS record_id,
+       reason AS error_reason
+FROM r WHERE reason IS NOT NULL
+"""
