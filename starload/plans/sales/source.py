@@ -84,9 +84,10 @@ class SalesSource:
         """Order headers projected to ``columns``, identical repeated rows once.
 
         Rows sharing a sales_order_id are copies, so the projection keeps
-        one row per order.
+        one row per order.  The rows are clustered by order id before the
+        de-duplication, so a later join on the order id reuses that shuffle.
         """
-        return self.header.select(*columns).distinct()
+        return self.header.select(*columns).repartition("sales_order_id").distinct()
 
     @cached_property
     def territory_names(self) -> DataFrame:
