@@ -6,6 +6,8 @@ a bad value (text present, result NULL) from a missing one.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +36,12 @@ def to_timestamp_ntz(c: Column) -> Column:
         hours=number(4), mins=number(5), secs=seconds)
     # Second 60 would roll into the next minute; it names no real time here.
     return F.when(c.rlike(_TIMESTAMP) & (number(6) < 60), made)
+
+
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A timestamp without time zone holding ``value``'s wall-clock time exactly.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

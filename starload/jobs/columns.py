@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions.convert import ntz_literal
 from starload.functions.text import (
     as_text, blank_to_null as blank_to_null_expr, channel_label as channel_label_expr,
     clean_text as clean_text_expr, format_timestamp as format_timestamp_expr,
@@ -122,7 +123,7 @@ def column_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stamp(df: DataFrame, at: _dt.datetime, column: str = "etl_load_date") -> DataFrame:
     """Add the run's load time to every row."""
-    return df.withColumn(column, F.lit(at).cast("timestamp_ntz"))
+    return df.withColumn(column, ntz_literal(at))
 
 
 def load_timestamp(spark: SparkSession, source_dir: str, run_time: _dt.datetime = SCHEDULED_RUN_TIME) -> DataFrame:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.convert import ntz_literal
 from starload.functions.text import record_id
 from starload.operators.keys import append_ids
 
@@ -50,7 +51,7 @@ def to_reject_log(rejected: DataFrame, source_table: str, id_column: str, reason
         F.lit(source_table).alias("source_table"),
         record_id(F.col(id_column)).alias("record_id"),
         F.col(reason).alias("error_reason"),
-        F.lit(at).cast("timestamp_ntz").alias("error_date"))
+        ntz_literal(at).alias("error_date"))
     return append_ids(logged, "error_id", start_after).select(
         "error_id", "source_table", "record_id", "error_reason", "error_date")
 

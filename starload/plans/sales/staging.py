@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starload.functions.convert import ntz_literal
 from starload.functions.text import as_text
 from starload.plans.audit import TableLoad, load_tables
 from starload.plans.sales.source import SalesSource
@@ -61,7 +62,7 @@ def staged(src: SalesSource, spec: StagingSpec, at: _dt.datetime,
     df = df.withColumnsRenamed(spec.renames)
     for doc in spec.documents:
         df = df.withColumn(doc, as_text(doc))
-    return df.withColumn(LOAD_DATE, F.lit(at).cast("timestamp_ntz"))
+    return df.withColumn(LOAD_DATE, ntz_literal(at))
 
 
 def load_staging(src: SalesSource, store: TableStore, specs: list[StagingSpec], at: _dt.datetime,

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starload.functions.convert import ntz_literal
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The source table ``name`` stored as ``<folder>/<name>.parquet``."""
@@ -29,7 +31,7 @@ def extract_since(df: DataFrame, modified_column: str, mark: _dt.datetime) -> Da
     The filter on the modification column reaches the Parquet scan, so row
     groups entirely older than the mark are skipped.
     """
-    return df.where(F.col(modified_column) >= F.lit(mark).cast("timestamp_ntz")).distinct()
+    return df.where(F.col(modified_column) >= ntz_literal(mark)).distinct()
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

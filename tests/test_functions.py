@@ -103,3 +103,19 @@ def test_to_bigint(spark, text, expected):
 ])
 def test_to_timestamp_ntz(spark, text, expected):
     assert one_column(spark, [text], to_timestamp_ntz) == [expected]
+
+
+def test_run_times_do_not_shift_with_the_session_time_zone(spark):
+    from starload.functions.convert import ntz_literal
+    from starload.sources.extract import extract_since
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        at = dt.datetime(2025, 7, 1, 2, 0, 0)
+        assert spark.range(1).select(ntz_literal(at)).first()[0] == at
+        df = spark.createDataFrame([(1, dt.datetime(2024, 10, 1, 0, 0)), (2, dt.datetime(2024, 9, 30, 23, 0))],
+                                   "id bigint, m timestamp_ntz")
+        assert [r.id for r in extract_since(df, "m", dt.datetime(2024, 10, 1)).collect()] == [1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
