@@ -68,7 +68,7 @@ def _null_safe_equal(left_cols: Sequence[Column], right_cols: Sequence[Column])
     return same
 
 
-def upsert(target: DataFrame, source: DataFrame, on: str, key: str) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, on: str, key: str, start_after: int | None = None) -> DataFrame:
     """Type-1 upsert: the whole target after merging ``source`` into it.
 
     Matched rows take every source column's value, NULL included, keep their
@@ -76,6 +76,7 @@ def upsert(target: DataFrame, source: DataFrame, on: str, key: str) -> DataFrame
     match are added with new keys above the target's largest, in ``on``
     order, NULL in the columns the source lacks; target rows without a match
     stay unchanged.  Both inputs must hold each ``on`` value at most once.
+    ``start_after`` is the target's largest key when the caller knows it.
     """
     columns = [c for c in target.columns if c != key]
     values = [c for c in columns if c != on]
@@ -93,7 +94,9 @@ def upsert(target: DataFrame, source: DataFrame, on: str, key: str) -> DataFrame
     # New rows: only the target's key column is needed to find them.
     new_rows = source.join(target.select(on), on, "left_anti").select(
         on, *[(F.col(c) if c in updated else F.lit(None).cast(types[c])).alias(c) for c in values])
-    keyed = assign_keys(new_rows, key, [on], start_after=max_key(target, key))
+    if start_after is None:
+        start_after = max_key(target, key)
+    keyed = assign_keys(new_rows, key, [on], start_after=start_after)
     return kept.unionByName(keyed.select(key, on, *values)).select(key, *columns)
 
 

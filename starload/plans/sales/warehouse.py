@@ -108,7 +108,10 @@ def load_dim_customer(src: SalesSource, store: TableStore, prior: DataFrame | No
     """Type-1 upsert of the customer dimension; refuses NULL or repeated source ids."""
     target = _current(store, DIM_CUSTOMER, DIM_CUSTOMER_SCHEMA, prior)
     incoming = guard_unique(customer_source(src), "customer_id", "customer source")
-    return store.replace(DIM_CUSTOMER, upsert(target, incoming, on="customer_id", key="customer_key"))
+    # A published dimension recorded its largest key when it was written.
+    largest = store.max_value(DIM_CUSTOMER, "customer_key") if store.exists(DIM_CUSTOMER) else None
+    merged = upsert(target, incoming, on="customer_id", key="customer_key", start_after=largest)
+    return store.replace(DIM_CUSTOMER, merged, track_max="customer_key")
 
 
 def load_dim_channel(src: SalesSource, store: TableStore) -> int:
