@@ -1,0 +1,39 @@
+"""Connected components of a link table, as joins and aggregations."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starload.session import shared_dir
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """One row (``node``, ``component``) for each node of ``links`` (columns ``a`` and ``b``).
+
+    ``component`` is the smallest node reachable.  Each round points every
+    node and its neighbours at the smallest of them (first the larger
+    neighbours, then the smaller ones), which turns every component into a
+    star in a logarithmic number of rounds.  The minima are aggregated
+    before rows move and joined back, so that no node's neighbours are ever
+    gathered in one place.  Links are checkpointed after each round.
+    """
+    shared_dir(links.sparkSession)
+    links = (links.where(F.col("a") != F.col("b"))
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint())
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        wide = (both.join(least, "a").where(F.col("b") > F.col("a"))
+                .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+        least = wide.groupBy("a").agg(F.min("b").alias("m"))
+        near = wide.join(least, "a")
+        links = (near.where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+                 .unionByName(least.select("a", F.col("m").alias("b"))).distinct().checkpoint())
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct())
