@@ -25,7 +25,7 @@ UNKNOWN = "und"
 SAMPLE_TEXTS, DICTIONARY_BYTES = 200, 96 << 10
 #: Languages to learn; the most frequent ones if there are more.
 MOST_LANGUAGES = 200
-LEVEL = 3
+LEVEL = 6
 LEAST_MARGIN = 0.02
 _LETTER = re.compile(r"[^\W\d_]")
 _NOISE = bytes(b for b in range(128) if not (chr(b).isalpha() or chr(b) in " '\n"))
