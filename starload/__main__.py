@@ -2,6 +2,7 @@
 
     python -m starload --list
     python -m starload load_all /data/sales --show 20
+    python -m starload load_all /data/sales --store /data/warehouse
     python -m starload marketing_customer /data/sales --output /data/out/marketing
 
 Under spark-submit the cluster's session settings apply; run directly, a
@@ -41,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
+    parser.add_argument("--store", help="keep published tables in this folder and continue from what it holds")
     parser.add_argument("--master", default=None, help="Spark master for a session built here (default local[*])")
     args = parser.parse_args(argv)
 
@@ -55,10 +57,13 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
+    from starload.jobs.common import STORE_CONF
     from starload.session import build_session
 
     active = SparkSession.getActiveSession()
     spark = active or build_session(args.master or "local[*]")
+    if args.store:
+        spark.conf.set(STORE_CONF, args.store)
     result = jobs[args.job](spark, args.source_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

@@ -145,8 +145,9 @@ def marketing_transform(spark: SparkSession, source_dir: str) -> DataFrame:
     src = source(spark, source_dir)
     at = run_clock()
     store = fresh_store(spark, "marketing")
-    store.replace(MARKETING_TABLE, plan.marketing_customer(src))
-    store.replace(REJECT_LOG, plan.marketing_rejects(src, at))
+    contacts = plan.customers_with_contacts(src).checkpoint(eager=True)  # both outputs come from one snapshot
+    store.replace(MARKETING_TABLE, plan.marketing_customer(src, contacts))
+    store.replace(REJECT_LOG, plan.snapshot_rejects(contacts, at))
     return store.read(MARKETING_TABLE)
 
 

@@ -23,10 +23,6 @@ def blank_null(c: str) -> str:
     return f"CASE WHEN NOT regexp_full_match({c}, '{WS}*') THEN {c} END"
 
 
-def is_blank_or_null(c: str) -> str:
-    return f"({c} IS NULL OR regexp_full_match({c}, '{WS}*'))"
-
-
 def guid(c: str) -> str:
     hex32 = "[0-9A-Fa-f]{32}"
     hyph = "[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}"

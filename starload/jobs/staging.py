@@ -81,8 +81,10 @@ def csv_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     valid = routed.where(F.col("reject_reason").isNull()).select(*CUSTOMER_COLUMNS)
     rejected = routed.where(F.col("reject_reason").isNotNull()).select(
         *[F.col(f"__raw_{c}").alias(c) for c in raw.columns], "reject_reason")
-    audited_load(store, TableLoad(plan.STG_CUSTOMER, lambda: valid, mode="append"))
-    audited_load(store, TableLoad(plan.CSV_QUARANTINE, lambda: rejected, mode="append"))
+    for table, rows in ((plan.CSV_QUARANTINE, rejected), (plan.STG_CUSTOMER, valid)):
+        entry = audited_load(store, TableLoad(table, lambda rows=rows: rows, mode="append"))
+        if entry["status"] == "Failed":
+            raise RuntimeError(f"{table} was not written: {entry['error_message']}")
     return routed.select(*CUSTOMER_COLUMNS, "reject_reason")
 
 

@@ -72,11 +72,11 @@ def column_cardinality(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """
     def sketchable(name: str, dtype: str) -> Column:
         c = F.col(name)
-        if dtype in ("bigint", "int", "string"):
+        if dtype in ("bigint", "int"):
             return c
         if dtype in ("smallint", "tinyint"):
             return c.cast("int")
-        return c.cast("string")
+        return F.concat(F.lit("="), c.cast("string"))  # the sketch ignores empty strings
 
     aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(sketchable(n, t), lg_config_k)).alias(n)
             for n, t in df.dtypes]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +30,6 @@ class TableLoad:
     build: Callable[[], DataFrame]
     mode: str = "replace"
     tag: str | None = None
-    extra: dict = field(default_factory=dict)
 
 
 def _now() -> _dt.datetime:
@@ -49,9 +48,8 @@ def audited_load(store: TableStore, load: TableLoad) -> dict:
         entry = dict(table_name=load.table, start_time=start, end_time=_now(), rows_extracted=rows,
                      status="Success", error_message=None)
     except Exception as exc:
-        message = (str(exc).strip().splitlines() or [type(exc).__name__])[0][:2000]
         entry = dict(table_name=load.table, start_time=start, end_time=_now(), rows_extracted=0,
-                     status="Failed", error_message=message or type(exc).__name__)
+                     status="Failed", error_message=str(exc).strip() or type(exc).__name__)
     store.append(RUN_LOG, store.spark.createDataFrame([entry], RUN_LOG_SCHEMA))
     return entry
 

@@ -2,15 +2,16 @@
 
 The keyed lines not yet in the fact are built once and written partitioned
 by order month, so each monthly batch reads only its own partition and is
-appended as it is.  Every batch is a
-committed, tagged append of the fact; a restart skips the months whose tag
-is already committed and resumes at the first month that is not.
+appended as it is.  Every batch is a committed append of the fact.  A rerun
+stages only lines that the fact still lacks, so it resumes where the last
+one stopped and also loads lines that have arrived late for earlier months.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.plans.sales import warehouse as plan
@@ -21,39 +22,34 @@ STAGE = "fact_backfill_stage"
 MONTH = "order_month"
 
 
-def month_tag(month: str) -> str:
-    return f"month-{month}"
-
-
-def stage_monthly_lines(src: SalesSource, store: TableStore) -> str:
-    """Write the keyed lines not yet in the fact, partitioned by order month; returns the folder.
+def stage_monthly_lines(src: SalesSource, store: TableStore) -> DataFrame:
+    """Write the keyed lines not yet in the fact, partitioned by order month, and read them back.
 
     A line belongs to one order and so to one month, so checking the lines
     against the fact once here is the same as checking each month's batch
     against the fact as it grows.
     """
     candidates = plan.fact_candidates(src, store)
-    fresh = plan.unloaded_lines(store, candidates, batch_keys=src.detail)
+    fresh = plan.unloaded_lines(store, candidates, src.detail)
     path = f"{store.table_path(STAGE)}/run-{uuid.uuid4().hex}"
-    fresh.withColumn(MONTH, F.date_format("order_date", "yyyy-MM")).write.mode("errorifexists").partitionBy(
-        MONTH).parquet(path)
-    return path
+    by_month = fresh.withColumn(MONTH, F.date_format("order_date", "yyyy-MM"))
+    by_month.write.mode("errorifexists").partitionBy(MONTH).parquet(path)
+    return store.spark.read.schema(by_month.schema).parquet(path)  # the schema is given because there may be no lines
 
 
-def backfill_by_month(src: SalesSource, store: TableStore, months: list[str] | None = None) -> list[str]:
-    """Load the fact month by month, oldest first; returns the months loaded by this run."""
-    path = stage_monthly_lines(src, store)
-    staged = store.spark.read.parquet(path)
+def backfill_by_month(src: SalesSource, store: TableStore, months: list[str | None] | None = None) -> list[str | None]:
+    """Load the fact month by month, oldest first; returns the months loaded by this run.
+
+    Lines of orders without a date form the last batch, month None.
+    """
+    staged = stage_monthly_lines(src, store)
     if months is None:
         # One row per month: bounded by the calendar, not by the data.
-        months = sorted(r[0] for r in staged.select(MONTH).distinct().collect() if r[0] is not None)
-    done = store.tags(plan.FACT_SALES) if store.exists(plan.FACT_SALES) else set()
+        months = sorted((r[0] for r in staged.select(MONTH).distinct().collect()), key=lambda m: (m is None, m or ""))
     largest = store.max_value(plan.FACT_SALES, "fact_key")
     loaded = []
     for month in months:
-        if month_tag(month) in done:
-            continue
-        batch = staged.where(F.col(MONTH) == month).drop(MONTH)
-        _, largest = plan.append_lines(store, batch, tag=month_tag(month), start_after=largest)
+        batch = staged.where(F.col(MONTH).eqNullSafe(month)).drop(MONTH)
+        _, largest = plan.append_lines(store, batch, start_after=largest)
         loaded.append(month)
     return loaded

@@ -2,15 +2,16 @@
 
 A change-only upsert appends just the inserted and changed rows as a new
 version of the staged copy; readers see, for each key, the row of the
-latest version that holds it.  Unchanged rows are never rewritten, and
-``TableStore.compact`` folds the versions back into one when they pile up.
+latest version that holds it.  Unchanged rows are never rewritten.  When the
+versions pile up, ``TableStore.compact`` folds them into one that keeps each
+key's latest row.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.merge import changed_rows
@@ -23,32 +24,17 @@ MARKS_SCHEMA = "source string, mark timestamp_ntz, recorded_at timestamp_ntz"
 
 def current_rows(store: TableStore, name: str, key: str) -> DataFrame:
     """The staged copy as readers see it: per key, the row from the latest version."""
-    versioned = store.read_with_version(name, "__version")
-    latest = F.row_number().over(Window.partitionBy(key).orderBy(F.col("__version").desc()))
-    return versioned.withColumn("__rank", latest).where(F.col("__rank") == 1).drop("__rank", "__version")
+    return store.read_latest(name, key)
 
 
-# Once a staged copy reads from more versions than this, its current rows are
-# folded into one base version, so reads stop paying for a long change history.
-FOLD_AFTER_VERSIONS = 32
-
-
-def apply_changes(store: TableStore, name: str, incoming: DataFrame, key: str, tag: str | None = None,
-                  fold_after: int = FOLD_AFTER_VERSIONS) -> int:
+def apply_changes(store: TableStore, name: str, incoming: DataFrame, key: str, tag: str | None = None) -> int:
     """Insert new and update changed rows (NULL-safe comparison); returns rows written."""
+    store.record_key(name, key)
     if store.exists(name):
         changes = changed_rows(incoming, current_rows(store, name, key), key)
     else:
         changes = incoming
-    written = store.append(name, changes, tag=tag)
-    if len(store.live_versions(name)) > fold_after:
-        fold_versions(store, name, key)
-    return written
-
-
-def fold_versions(store: TableStore, name: str, key: str) -> int:
-    """Publish the copy's current rows as one base version; readers see the same rows."""
-    return store.replace(name, current_rows(store, name, key))
+    return store.append(name, changes, tag=tag)
 
 
 def last_mark(store: TableStore, source: str, default: _dt.datetime) -> _dt.datetime:

@@ -53,22 +53,25 @@ def set_based_rules() -> list[Rule]:
 def customers_with_contacts(src: SalesSource) -> DataFrame:
     """Customers with territory name, person names and e-mail rows (one row per e-mail).
 
-    Person and e-mail both join on the customer's person id, so the two
-    joins share one shuffle of the customers.
+    Person and e-mail rows are joined first, then the customers once, so
+    that adaptive execution can split the many customers without a person.
     """
     person = src.person.select(F.col("business_entity_id").alias("__p"), "first_name", "last_name")
     email = src.email.select(F.col("business_entity_id").alias("__e"), "email_address_id", "email_address")
+    contact = (person.join(email, F.col("__p") == F.col("__e"), "full_outer")
+               .withColumn("__contact", F.coalesce("__p", "__e")).drop("__p", "__e"))
     return (src.customer.select("customer_id", "person_id", "territory_id")
             .join(src.territory_names, "territory_id", "left")
-            .join(person, F.col("person_id") == F.col("__p"), "left")
-            .join(email, F.col("person_id") == F.col("__e"), "left")
-            .drop("__p", "__e"))
+            .join(contact, F.col("person_id") == F.col("__contact"), "left").drop("__contact"))
 
 
-def customer_wide(src: SalesSource) -> DataFrame:
-    """One row per customer x matched e-mail x matched order (NULLs where nothing matches)."""
+def customer_wide(src: SalesSource, contacts: DataFrame | None = None) -> DataFrame:
+    """One row per customer x matched e-mail x matched order (NULLs where nothing matches).
+
+    ``contacts`` is the result of ``customers_with_contacts`` if the caller has it already.
+    """
     orders = src.orders("sales_order_id", "customer_id", "order_date", "total_due")
-    wide = left_join_fanout(customers_with_contacts(src), orders, "customer_id",
+    wide = left_join_fanout(customers_with_contacts(src) if contacts is None else contacts, orders, "customer_id",
                             ["sales_order_id", "order_date", "total_due"])
     return wide.select(*WIDE_COLUMNS)
 
@@ -78,9 +81,9 @@ def _marketing_rows(rows: DataFrame) -> DataFrame:
                        "email_address", "territory_name", "sales_order_id", "order_date", "total_due")
 
 
-def marketing_customer(src: SalesSource) -> DataFrame:
+def marketing_customer(src: SalesSource, contacts: DataFrame | None = None) -> DataFrame:
     """Set-based marketing rows: id, person and e-mail all present (blank e-mails pass)."""
-    wide = customer_wide(src).where(
+    wide = customer_wide(src, contacts).where(
         F.col("customer_id").isNotNull() & F.col("person_id").isNotNull() & F.col("email_address").isNotNull())
     return _marketing_rows(wide)
 
@@ -90,6 +93,15 @@ def marketing_rejects(src: SalesSource, at: _dt.datetime) -> DataFrame:
     email = src.email.select(F.col("business_entity_id").alias("__e"), "email_address")
     rows = (src.customer.select("customer_id", "person_id").where(F.col("customer_id").isNotNull())
             .join(email, F.col("person_id") == F.col("__e"), "left"))
+    return _set_based_rejects(rows, at)
+
+
+def snapshot_rejects(contacts: DataFrame, at: _dt.datetime) -> DataFrame:
+    """``marketing_rejects`` of customers that are already joined to their e-mail rows."""
+    return _set_based_rejects(contacts.where(F.col("customer_id").isNotNull()), at)
+
+
+def _set_based_rejects(rows: DataFrame, at: _dt.datetime) -> DataFrame:
     rejected = rows.withColumn("reason", reason_column(set_based_rules())).where(F.col("reason").isNotNull())
     return to_reject_log(rejected, SOURCE_TABLE, "customer_id", "reason", at)
 

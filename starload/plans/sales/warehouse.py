@@ -25,6 +25,7 @@ from starload.operators.joins import bounded_broadcast
 from starload.operators.keys import append_ids
 from starload.operators.merge import guard_unique, insert_missing, upsert
 from starload.plans.sales.source import SMALL_LOOKUP_ROWS, SalesSource
+from starload.session import shared_dir
 from starload.sources.store import TableStore
 
 DIM_CUSTOMER = "dim_customer"
@@ -45,7 +46,7 @@ FACT_COLUMNS = ["fact_key", "sales_order_id", "sales_order_detail_id", "customer
 LINE_KEY = ["sales_order_id", "sales_order_detail_id"]
 # A batch with at most this many distinct line keys (16 bytes each) is
 # broadcast to the scan of the fact's keys; a larger batch is shuffle-joined.
-BATCH_KEYS_BROADCAST_ROWS = 5_000_000
+BATCH_KEYS_BROADCAST_ROWS = 1_000_000
 
 
 # -- sources of the dimensions ------------------------------------------------
@@ -107,7 +108,9 @@ def _current(store: TableStore, name: str, schema: str, seed: DataFrame | None =
 def load_dim_customer(src: SalesSource, store: TableStore, prior: DataFrame | None = None) -> int:
     """Type-1 upsert of the customer dimension; refuses NULL or repeated source ids."""
     target = _current(store, DIM_CUSTOMER, DIM_CUSTOMER_SCHEMA, prior)
-    incoming = guard_unique(customer_source(src), "customer_id", "customer source")
+    shared_dir(store.spark)
+    # The upsert reads its source twice; the joins and the guard run once.
+    incoming = guard_unique(customer_source(src), "customer_id", "customer source").checkpoint()
     # A published dimension recorded its largest key when it was written.
     largest = store.max_value(DIM_CUSTOMER, "customer_key") if store.exists(DIM_CUSTOMER) else None
     merged = upsert(target, incoming, on="customer_id", key="customer_key", start_after=largest)
@@ -157,8 +160,8 @@ def order_lines(src: SalesSource) -> DataFrame:
 
 def order_lines_with_modified(src: SalesSource) -> DataFrame:
     """Distinct order lines with their order's date and the line's own modification time."""
-    lines = (src.detail.repartition("sales_order_id").distinct()
-             .select("sales_order_id", "sales_order_detail_id", F.col("modified_date").alias("line_modified")))
+    lines = (src.detail.select("sales_order_id", "sales_order_detail_id", F.col("modified_date").alias("line_modified"))
+             .repartition("sales_order_id").distinct())
     return lines.join(src.orders("sales_order_id", "order_date"), "sales_order_id", "inner")
 
 
@@ -216,30 +219,22 @@ def fact_candidates(src: SalesSource, store: TableStore, lines: DataFrame | None
         F.round("line_total", 4).cast("decimal(19,4)").alias("line_total"))
 
 
-def unloaded_lines(store: TableStore, candidates: DataFrame, batch_keys: DataFrame | None = None,
-                   batch_rows: int | None = None) -> DataFrame:
-    """Candidate lines whose line key is not in the fact yet.
+def unloaded_lines(store: TableStore, candidates: DataFrame, batch: DataFrame) -> DataFrame:
+    """Candidate lines whose line key is not in the fact yet; ``batch`` holds the raw lines they come from.
 
-    The fact's line keys are first narrowed to those of this batch by a
-    semi-join (``batch_keys``: the batch's raw line keys, a cheap two-column
-    read).  When a bounded count (or ``batch_rows``, the batch's known row
-    count) proves the batch's keys small they are broadcast, so the whole
-    fact is scanned for two columns but never shuffled; only the matches
-    meet the candidates in the anti-join.
+    If the batch is small by its row count, its keys are broadcast to narrow
+    the fact's keys first, so the fact is scanned for two columns but never
+    shuffled.  A large batch meets the fact's keys directly.
     """
-    fact = store.read(FACT_SALES, FACT_SCHEMA)
-    keys = (batch_keys if batch_keys is not None else candidates).select(*LINE_KEY).distinct()
-    if batch_rows is not None:
-        if batch_rows <= BATCH_KEYS_BROADCAST_ROWS:
-            keys = F.broadcast(keys)
-    elif store.exists(FACT_SALES):
-        keys = bounded_broadcast(keys, BATCH_KEYS_BROADCAST_ROWS)
-    present = fact.select(*LINE_KEY).join(keys, LINE_KEY, "left_semi")
+    if not store.exists(FACT_SALES):
+        return candidates
+    present = store.read(FACT_SALES, FACT_SCHEMA).select(*LINE_KEY)
+    if batch.count() <= BATCH_KEYS_BROADCAST_ROWS:
+        present = present.join(F.broadcast(batch.select(*LINE_KEY)), LINE_KEY, "left_semi")
     return candidates.join(present, LINE_KEY, "left_anti")
 
 
-def append_lines(store: TableStore, lines: DataFrame, tag: str | None = None,
-                 start_after: int | None = None) -> tuple[int, int]:
+def append_lines(store: TableStore, lines: DataFrame, start_after: int | None = None) -> tuple[int, int]:
     """Append lines to the fact with new fact keys; returns (rows added, largest key now used).
 
     Keys continue above ``start_after``, by default the fact's recorded maximum.
@@ -247,22 +242,22 @@ def append_lines(store: TableStore, lines: DataFrame, tag: str | None = None,
     if start_after is None:
         start_after = store.max_value(FACT_SALES, "fact_key")
     keyed = append_ids(lines, "fact_key", start_after=start_after)
-    rows, largest = store.append_tracked(FACT_SALES, keyed.select(*FACT_COLUMNS), "fact_key", tag=tag)
+    rows, largest = store.append_tracked(FACT_SALES, keyed.select(*FACT_COLUMNS), "fact_key")
     return rows, max(start_after, largest or 0)
 
 
-def insert_new_lines(store: TableStore, candidates: DataFrame, tag: str | None = None,
-                     batch_keys: DataFrame | None = None, batch_rows: int | None = None) -> int:
+def insert_new_lines(store: TableStore, candidates: DataFrame, batch: DataFrame) -> int:
     """Append candidate lines not yet in the fact, with new fact keys; returns rows added."""
-    rows, _ = append_lines(store, unloaded_lines(store, candidates, batch_keys, batch_rows), tag)
+    rows, _ = append_lines(store, unloaded_lines(store, candidates, batch))
     return rows
 
 
 def load_fact(src: SalesSource, store: TableStore) -> int:
     """Insert every new order line into the fact (dimensions must be loaded first)."""
-    if not store.exists(DIM_CUSTOMER):
-        raise RuntimeError("load the dimensions before the fact")
-    return insert_new_lines(store, fact_candidates(src, store), batch_keys=src.detail)
+    missing = [name for name in DIMENSIONS if not store.exists(name)]
+    if missing:  # keys left NULL now would stay NULL
+        raise RuntimeError(f"load the dimensions before the fact; missing {missing}")
+    return insert_new_lines(store, fact_candidates(src, store), src.detail)
 
 
 def load_all(src: SalesSource, store: TableStore, prior: DataFrame | None = None) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from starload.functions.text import blank_to_null, clean_text, normalize_guid
 
 GUID_COLUMN = "rowguid"
+# Stands for NULL while a file is read, so that an empty string stays one; a control character that data does not hold.
+NO_VALUE = "\u0001"
 
 
 def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -19,13 +21,14 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     rather than by position; types are applied later by name.  Doubled
     quotes escape quotes.  ``multi_line`` accepts line breaks inside quoted
     fields but keeps each file in one task; turn it off for large files
-    that have none.  A malformed line fails the read.
+    that have none.  An empty field is NULL and a quoted empty one is an empty
+    string.  A malformed line fails the read.
     """
     return (spark.read.option("header", True).option("inferSchema", False)
             .option("escape", '"').option("multiLine", multi_line)
             .option("mode", "FAILFAST").option("enforceSchema", False)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+            .option("nullValue", NO_VALUE).csv(path))
 
 
 def clean_cells(df: DataFrame, guid_column: str | None = GUID_COLUMN, keep: Sequence[str] = ()) -> DataFrame:

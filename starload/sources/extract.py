@@ -42,7 +42,7 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
 def read_xml(spark: SparkSession, path: str, row_tag: str, schema: StructType | str) -> DataFrame:
     """XML files, one row per ``row_tag`` element, with a declared schema."""
     return (spark.read.schema(schema).option("rowTag", row_tag).option("mode", "FAILFAST")
-            .xml(path))
+            .option("ignoreSurroundingSpaces", False).xml(path))
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,

@@ -20,7 +20,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -106,6 +106,12 @@ class TableStore:
             out = out.unionByName(part)
         return out
 
+    def read_latest(self, name: str, key: str) -> DataFrame:
+        """Per key, the row of the latest version that holds it."""
+        latest = F.row_number().over(Window.partitionBy(key).orderBy(F.col("__version").desc()))
+        return (self.read_with_version(name, "__version").withColumn("__rank", latest)
+                .where(F.col("__rank") == 1).drop("__rank", "__version"))
+
     # -- writing -----------------------------------------------------------
     def _next_path(self, name: str, kind: str, tag: str | None) -> str:
         existing = self.versions(name)
@@ -205,6 +211,11 @@ class TableStore:
         """Publish an empty table with a declared schema."""
         self.replace(name, self.spark.createDataFrame([], schema))
 
+    def record_key(self, name: str, key: str) -> None:
+        """Note that later versions of a table replace the rows of earlier ones with the same ``key``."""
+        self._write_marker(self.table_path(name), "_key", key)
+
     def compact(self, name: str) -> int:
-        """Rewrite the live versions as one base version."""
-        return self.replace(name, self.read(name))
+        """Rewrite the live versions as one base version; a table with a recorded key keeps each key's latest row."""
+        key = self._read_marker(self.table_path(name), "_key")
+        return self.replace(name, self.read_latest(name, key) if key else self.read(name))

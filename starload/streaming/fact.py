@@ -2,10 +2,12 @@
 
 The static order headers are keyed against the published dimensions once,
 before the stream starts; each micro-batch of lines joins that table and is
-inserted with the same insert-only step as the batch load.  The fact version it
-writes is tagged with the batch id, so a batch replayed after a restart
-(committed to the fact but not yet to the stream's checkpoint) is skipped;
-lines repeated across batches are dropped by the anti-join on line keys.
+inserted with the same insert-only step as the batch load.  The anti-join on
+line keys drops lines that the fact already holds, whether they are repeated
+across batches, replayed after a restart or loaded by another stream.
+
+Headers are static: lines whose order header arrives after the stream was
+started are not loaded by it.  Load them with a new stream or a batch load.
 """
 
 from __future__ import annotations
@@ -22,20 +24,10 @@ from starload.sources.store import TableStore
 KEYED_HEADERS = "fact_stream_headers"
 
 
-def batch_tag(batch_id: int) -> str:
-    return f"batch-{batch_id}"
-
-
-def insert_batch(src: SalesSource, store: TableStore, batch: DataFrame, batch_id: int) -> int:
-    """Insert one micro-batch of order lines into the fact; a batch id already committed is skipped.
-
-    Returns the rows added (0 for a replayed batch).
-    """
-    tag = batch_tag(batch_id)
-    if store.exists(warehouse.FACT_SALES) and tag in store.tags(warehouse.FACT_SALES):
-        return 0
+def insert_batch(src: SalesSource, store: TableStore, batch: DataFrame) -> int:
+    """Insert the lines of one micro-batch that the fact lacks; returns the rows added (0 for a replayed batch)."""
     candidates = warehouse.fact_candidates(src, store, lines=batch, keyed=store.read(KEYED_HEADERS))
-    return warehouse.insert_new_lines(store, candidates, tag=tag, batch_keys=batch)
+    return warehouse.insert_new_lines(store, candidates, batch)
 
 
 def prepare(src: SalesSource, store: TableStore) -> None:
@@ -51,7 +43,7 @@ def fact_stream(src: SalesSource, store: TableStore, files: str, schema: StructT
     """Start a stream of order-line files into the fact; the dimensions must be published."""
     prepare(src, store)
     stream = src.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(files)
-    writer = (stream.writeStream.foreachBatch(lambda batch, batch_id: insert_batch(src, store, batch, batch_id))
+    writer = (stream.writeStream.foreachBatch(lambda batch, _: insert_batch(src, store, batch))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()

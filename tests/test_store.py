@@ -61,11 +61,13 @@ def test_max_value_uses_recorded_maxima(spark, store):
     assert store.max_value("missing", "id") == 0
 
 
-def test_change_history_folds_into_one_version(spark, store):
+def test_changes_are_only_appended_and_compaction_keeps_the_latest_rows(spark, store):
     from starload.plans.sales.incremental import apply_changes, current_rows
-    for day in range(5):
-        rows = [(i, f"v{day if i == day else 0}") for i in range(5)]
-        apply_changes(store, "copy", spark.createDataFrame(rows, "id bigint, v string"), "id", fold_after=3)
-    assert len(store.live_versions("copy")) <= 3
+    for day in range(40):
+        rows = [(i, f"v{day if i == day % 5 else 0}") for i in range(5)]
+        apply_changes(store, "copy", spark.createDataFrame(rows, "id bigint, v string"), "id")
+    assert len(store.live_versions("copy")) == 40 and store.read("copy").count() < 5 + 2 * 40
+    store.compact("copy")
+    assert len(store.live_versions("copy")) == 1 and store.read("copy").count() == 5
     got = sorted(tuple(r) for r in current_rows(store, "copy", "id").collect())
-    assert got == [(0, "v0"), (1, "v0"), (2, "v0"), (3, "v0"), (4, "v4")]
+    assert got == [(0, "v0"), (1, "v0"), (2, "v0"), (3, "v0"), (4, "v39")]

@@ -150,7 +150,7 @@ def test_line_total_rounds_half_away_from_zero(spark, folder):
     assert got == {1: decimal.Decimal("2.0001"), 2: decimal.Decimal("-2.0001")}
 
 
-def test_replayed_stream_batch_is_skipped(spark):
+def test_replayed_stream_batch_adds_nothing(spark):
     from starload.streaming import fact as fact_stream
 
     folder = data_dir("sf0.001")
@@ -160,13 +160,70 @@ def test_replayed_stream_batch_is_skipped(spark):
     fact_stream.prepare(src, store)
     lines = src.detail
     first = lines.where(F.col("sales_order_id") <= lines.agg(F.expr("percentile(sales_order_id, 0.5)")).first()[0])
-    added = fact_stream.insert_batch(src, store, first, 0)
+    added = fact_stream.insert_batch(src, store, first)
     assert added > 0
-    # The same batch id again, as after a restart before the stream's own commit.
-    assert fact_stream.insert_batch(src, store, first, 0) == 0
+    # The same batch again, as after a restart before the stream's own commit.
+    assert fact_stream.insert_batch(src, store, first) == 0
     # The whole table as a later batch: only the lines not yet loaded are added.
-    fact_stream.insert_batch(src, store, lines, 1)
+    fact_stream.insert_batch(src, store, lines)
     fact = store.read(warehouse.FACT_SALES)
     keys = [(r.sales_order_id, r.sales_order_detail_id) for r in fact.collect()]
     assert len(keys) == len(set(keys))
     check_keys(fact)
+
+
+def test_streams_with_separate_checkpoints_fill_one_fact(spark, duck_views, tmp_path):
+    from starload.streaming import fact as fact_stream
+
+    folder = data_dir("sf0.001")
+    src = source(spark, folder)
+    store = fresh_store(spark, "test-two-streams")
+    warehouse.load_dimensions(src, store, src.customer_dim_prior)
+    half = F.col("sales_order_id") % 2 == 0  # the test's own split into two deliveries
+    for name, lines in (("even", src.detail.where(half)), ("odd", src.detail.where(~half))):
+        lines.write.parquet(str(tmp_path / name))
+        fact_stream.fact_stream(src, store, str(tmp_path / name), lines.schema, str(tmp_path / f"{name}-checkpoint")).awaitTermination()
+    assert fact_rows(store.read(warehouse.FACT_SALES)) == expected_fact(duck_views, folder)
+
+
+def test_backfill_loads_late_lines_and_orders_without_a_date(spark, folder):
+    line = decimal.Decimal(1)
+    write_small_sources(spark, folder, [(1, 1, 1)], [(1, 1, 1, 1, line, line), (1, 2, 1, 1, line, line)])
+    src = source(spark, folder)
+    store = fresh_store(spark, "test-late")
+    warehouse.load_dimensions(src, store)
+    candidates = warehouse.fact_candidates(src, store)
+    warehouse.append_lines(store, candidates.where("sales_order_detail_id = 1"))
+    assert len(backfill.backfill_by_month(src, store)) == 1  # the month has lines already; one of them came late
+    assert store.read(warehouse.FACT_SALES).count() == 2 and backfill.backfill_by_month(src, store) == []
+    other = fresh_store(spark, "test-undated")
+    warehouse.load_dimensions(src, other)
+    src.header.withColumn("order_date", F.lit(None).cast("timestamp_ntz")).write.parquet(f"{folder}/undated/sales_order_header.parquet")
+    for name in os.listdir(folder):
+        if name not in ("undated", "sales_order_header.parquet"):
+            os.symlink(os.path.join(folder, name), os.path.join(folder, "undated", name))
+    assert backfill.backfill_by_month(source(spark, f"{folder}/undated"), other) == [None]
+    assert other.read(warehouse.FACT_SALES).count() == 2
+
+
+def test_fact_needs_all_dimensions(spark):
+    src = source(spark, data_dir("sf0.001"))
+    store = fresh_store(spark, "test-missing-dimensions")
+    warehouse.load_dim_customer(src, store)
+    with pytest.raises(RuntimeError, match="missing"):
+        warehouse.load_fact(src, store)
+    assert not store.exists(warehouse.FACT_SALES)
+
+
+def test_a_lasting_store_is_continued(spark, tmp_path):
+    from starload.jobs import incremental
+    from starload.jobs.common import STORE_CONF
+
+    spark.conf.set(STORE_CONF, str(tmp_path / "store"))
+    try:
+        first = jobs.load_all(spark, data_dir("sf0.001")).count()
+        assert jobs.load_all(spark, data_dir("sf0.001")).count() == first
+        assert incremental.incremental_extract(spark, data_dir("sf0.001")).count() > incremental.incremental_extract(
+            spark, data_dir("sf0.001")).count() >= 1
+    finally:
+        spark.conf.unset(STORE_CONF)
