@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starload.session import shared_dir
 
+LINKS_PER_TASK = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """One row (``node``, ``component``) for each node of ``links`` (columns ``a`` and ``b``).
@@ -23,6 +25,11 @@ def connected_components(links: DataFrame) -> DataFrame:
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint())
     before = None
     while True:
+        # The links are checkpointed, so counting them is cheap; few links need few tasks.
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before, links = now, links.coalesce(1 + now[0] // LINKS_PER_TASK)
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         wide = (both.join(least, "a").where(F.col("b") > F.col("a"))
@@ -31,9 +38,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         near = wide.join(least, "a")
         links = (near.where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .unionByName(least.select("a", F.col("m").alias("b"))).distinct().checkpoint())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct())

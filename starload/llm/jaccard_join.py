@@ -21,6 +21,7 @@ component; other columns are ignored.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,12 +32,15 @@ from pyspark.sql import functions as F
 from starload.llm.components import connected_components
 from starload.llm.signature_tree import similar_links
 from starload.llm.words import hash_words, mix, shingle_sets, text_slices, unused_name
+from starload.operators.joins import bounded_broadcast
 from starload.session import shared_dir
 
 SHINGLE_WORDS, PERCENT = 5, 75
 CELL_ROWS, CELLS = 3, 38
 #: Sets of one cell that are compared by one task at a time.
-BLOCK = 512
+BLOCK = 1024
+#: Ids of documents with candidates are sent to every executor up to this number, so that texts need not move.
+BROADCAST_IDS = 1_000_000
 
 _MULTIPLIERS = mix(np.arange(1, CELL_ROWS * CELLS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -88,8 +92,9 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     current, rows = None, {}
 
     def links() -> pa.RecordBatch:
-        nodes, clusters = list(rows), np.unique([c for c, _ in rows.values()], return_inverse=True)[1]
-        found = similar_links([np.frombuffer(t, dtype=np.uint64) for _, t in rows.values()], clusters, PERCENT)
+        nodes = sorted(rows)
+        clusters = np.unique([rows[n][0] for n in nodes], return_inverse=True)[1]
+        found = similar_links([np.frombuffer(rows[n][1], dtype=np.uint64) for n in nodes], clusters, PERCENT)
         return pa.RecordBatch.from_arrays([pa.array([nodes[i] for i, _ in found], pa.binary()),
                                            pa.array([nodes[j] for _, j in found], pa.binary())], names=["a", "b"])
 
@@ -119,9 +124,8 @@ def _part(blocks: F.Column, seed: int = 0) -> F.Column:
     return F.pmod(F.xxhash64("node", F.lit(seed)), F.greatest(blocks, F.lit(1))).cast("int")
 
 
-def _clustered(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` with the cluster that ``links`` put each node in, for cells holding several clusters."""
-    clusters = connected_components(links).select("node", F.col("component").alias("cluster"))
+def _clustered(members: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``members`` with the cluster of each node (its own if ``clusters`` has none), for cells holding several clusters."""
     marked = (members.join(clusters, "node", "left")
               .withColumn("cluster", F.coalesce("cluster", "node")))
     groups = marked.groupBy("cell", "cluster").agg(F.count("*").alias("n"))
@@ -149,6 +153,25 @@ def _in_full(mixed: DataFrame) -> DataFrame:
                     .alias("tile")))
 
 
+def _members(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Node, id, cell and size of the cell, for cells that several nodes of similar size share.
+
+    Sets can only reach the similarity if the smaller has ``PERCENT`` per cent
+    of the larger one's size.  Sizes are put in classes, three to that
+    ratio, and a node without another one within three classes is left out.
+    """
+    cells = (sketches.groupBy("node").agg(F.first("cells").alias("cells")).select("node", F.explode("cells").alias("cell")))
+    shared = cells.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")
+    step = math.log(100 / PERCENT) / 3 * 1.0001
+    members = (cells.join(shared, "cell").join(nodes, "node")
+               .withColumn("class", F.floor(F.log("n") / step)).drop("n").checkpoint())
+    near = (members.groupBy("cell", "class").agg(F.count("*").alias("n"))
+            .select("cell", "n", F.explode(F.sequence(F.col("class") - 3, F.col("class") + 3)).alias("class"))
+            .groupBy("cell", "class").agg(F.sum("n").alias("n")).where("n > 1").select("cell", "class"))
+    members = members.join(near, ["cell", "class"]).drop("class").checkpoint()
+    return members.join(members.groupBy("cell").agg(F.count("*").alias("size")), "cell").checkpoint()
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: its id, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
     shared_dir(docs.sparkSession)
@@ -156,12 +179,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     id_type = texts.schema["id"].dataType.simpleString()
     sketches = texts.mapInArrow(_sketch, f"id {id_type}, n_shingles bigint, node binary, cells array<bigint>").checkpoint()
 
-    nodes = (sketches.where(F.col("node").isNotNull()).groupBy("node")
-             .agg(F.min("id").alias("id"), F.first("cells").alias("cells")))
-    cells = nodes.select("node", "id", F.explode("cells").alias("cell"))
-    shared = cells.groupBy("cell").agg(F.count("*").alias("size")).where("size > 1")
-    members = cells.join(shared, "cell").checkpoint()
-    wanted = members.select("id").distinct()
+    filled = sketches.where(F.col("node").isNotNull())
+    nodes = filled.groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"))
+    members = _members(filled, nodes)
+    wanted = bounded_broadcast(members.select("id").distinct(), BROADCAST_IDS)
     sets = (texts.join(wanted, texts["id"].eqNullSafe(wanted["id"]), "left_semi")
             .mapInArrow(_token_sets, "node binary, tokens binary").checkpoint())
     members = members.select("node", "cell", "size")
@@ -169,13 +190,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     crowded = members.groupBy("node").agg(F.max(F.struct("size", "cell")).alias("c"))
     links = _links(crowded.select("node", F.col("node").alias("cluster"),
                                   F.xxhash64("c.cell", _part(_blocks(F.col("c.size")))).alias("tile")), sets)
-    mixed, seed = _clustered(members, links), 1
-    while not mixed.where(F.col("size") > BLOCK).isEmpty():
+    # Each set was in one tile, so these links are clusters already: stars around their smallest node.
+    mixed, seed = _clustered(members, links.select(F.col("a").alias("node"), F.col("b").alias("cluster"))), 1
+    while crowd := mixed.where(F.col("size") > BLOCK).agg(F.max("clusters")).first()[0]:
         more = _links(_through_representatives(mixed, seed), sets)
         if more.isEmpty():
             break
         links, seed = links.unionByName(more), seed + 1
-        mixed = _clustered(members, links)
+        mixed = _clustered(members, connected_components(links).withColumnRenamed("component", "cluster"))
+        if crowd <= BLOCK:  # all representatives of each cell have met
+            break
     links = links.unionByName(_links(_in_full(mixed), sets))
 
     least = (nodes.select("node", "id").join(connected_components(links), "node", "left")

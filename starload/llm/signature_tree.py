@@ -98,19 +98,25 @@ def similar_links(sets: Sequence[np.ndarray], groups: Sequence[int], percent: in
 
     ``groups`` numbers what is connected already.  Pairs inside one group
     are not compared, so that a cluster of m near copies costs about m
-    comparisons and gives at most m - 1 links.
+    comparisons.  Each group that grew is returned as a star: one set of each
+    group that went into it, linked with the first of them.
     """
     order = np.array(sorted(range(len(sets)), key=lambda i: (len(sets[i]).bit_length(), sets[i][0])), dtype=np.int64)
-    sets, group = [sets[i] for i in order], np.asarray(groups)[order]
+    sets, given = [sets[i] for i in order], np.asarray(groups)[order]
+    group = given.copy()
     a, b = candidate_pairs(build(sets), percent)
-    links = []
+    grown = set()
     while len(a):
         apart = group[a] != group[b]
         a, b = a[apart], b[apart]
         _, now = np.unique(a, return_index=True)  # one pair of each set, then drop what has become connected
         for i, j in zip(a[now].tolist(), b[now].tolist(), strict=True):
             if group[i] != group[j] and is_similar(sets[i], sets[j], percent):
-                links.append((int(order[i]), int(order[j])))
+                grown = grown - {group[j]} | {group[i]}
                 group[group == group[j]] = group[i]
         a, b = np.delete(a, now), np.delete(b, now)
+    links = []
+    for members in (np.flatnonzero(group == g) for g in grown):
+        star = np.sort(order[members[np.unique(given[members], return_index=True)[1]]]).tolist()
+        links += [(i, star[0]) for i in star[1:]]
     return links
