@@ -18,7 +18,7 @@ import inspect
 import sys
 from collections.abc import Callable
 
-JOB_MODULES = ["columns", "lookups", "profiling", "marketing", "staging", "warehouse", "incremental", "streams"]
+JOB_MODULES = ["columns", "lookups", "profiling", "marketing", "staging", "warehouse", "audits", "incremental", "streams"]
 
 
 def available_jobs() -> dict[str, Callable]:

@@ -253,3 +253,28 @@ LEFT JOIN dch ON dch.channel_name = CASE WHEN h.online_order_flag THEN 'Online'
 LEFT JOIN pb ON pb.product_id = d.product_id
 LEFT JOIN db ON db.brand_name = pb.brand_name
 """
+
+MONTHLY_SALES_REPORT_SQL = f"""
+SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS order_month, t.name AS territory_name, b.brand_name, ch.channel_name,
+       count(DISTINCT f.sales_order_id) AS order_count, CAST(sum(f.order_qty) AS BIGINT) AS quantity,
+       CAST(sum(f.line_total) AS DECIMAL(29,4)) AS sales
+FROM ({FACT_WITHOUT_KEYS_SQL}) f
+LEFT JOIN ({DIM_CUSTOMER_SQL}) c ON c.customer_key = f.customer_key
+LEFT JOIN sales_territory t ON t.territory_id = c.territory_id
+LEFT JOIN ({DIM_BRAND_SQL}) b ON b.brand_key = f.brand_key
+LEFT JOIN ({DIM_CHANNEL_SQL}) ch ON ch.channel_key = f.channel_key
+GROUP BY ALL
+"""
+
+
+def monthly_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, quantity and sales by month, territory, brand and channel, from a full load of the star schema."""
+    src, store = _loaded(spark, source_dir, "monthly-sales")
+    fact = plan.load_all(src, store, src.customer_dim_prior)
+    customers = store.read(plan.DIM_CUSTOMER, plan.DIM_CUSTOMER_SCHEMA).select("customer_key", "territory_id")
+    named = (fact.join(customers, "customer_key", "left").join(src.territory_names, "territory_id", "left")
+             .join(store.read(plan.DIM_BRAND, plan.DIM_BRAND_SCHEMA), "brand_key", "left")
+             .join(store.read(plan.DIM_CHANNEL, plan.DIM_CHANNEL_SCHEMA), "channel_key", "left"))
+    return (named.groupBy(F.trunc(F.col("order_date").cast("date"), "month").alias("order_month"), "territory_name", "brand_name", "channel_name")
+            .agg(F.count_distinct("sales_order_id").alias("order_count"), F.sum("order_qty").alias("quantity"),
+                 F.sum("line_total").alias("sales")))

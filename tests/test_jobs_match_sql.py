@@ -6,7 +6,7 @@ import decimal
 
 import pytest
 
-from starload.jobs import columns, incremental, lookups, marketing, profiling, staging, streams, warehouse
+from starload.jobs import audits, columns, incremental, lookups, marketing, profiling, staging, streams, warehouse
 from tests.conftest import data_dir
 
 CASES = {
@@ -62,6 +62,9 @@ CASES = {
     "load_dimensions": (warehouse.load_dimensions, warehouse.LOAD_DIMENSIONS_SQL),
     "reload_check": (warehouse.reload_check, warehouse.RELOAD_CHECK_SQL),
     "fact_unresolved_keys": (warehouse.fact_unresolved_keys, warehouse.FACT_UNRESOLVED_KEYS_SQL),
+    "monthly_sales_report": (warehouse.monthly_sales_report, warehouse.MONTHLY_SALES_REPORT_SQL),
+    "fact_change_audit": (audits.fact_change_audit, audits.FACT_CHANGE_AUDIT_SQL),
+    "dimension_orphans": (audits.dimension_orphans, audits.DIMENSION_ORPHANS_SQL),
     "load_csv_staging": (staging.load_csv_staging, columns.CSV_INGEST_SQL),
     "csv_quarantine": (staging.csv_quarantine, staging.CSV_QUARANTINE_SQL),
     "raw_stage": (staging.raw_stage, staging.RAW_STAGE_SQL),
