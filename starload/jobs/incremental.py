@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload.jobs.common import fresh_store, source
 from starload.operators.merge import snapshot_diff
+from starload.plans.sales import history, warehouse
 from starload.plans.sales import incremental as plan
 from starload.plans.sales.source import CUSTOMER_COLUMNS
 
@@ -38,6 +39,37 @@ SELECT * FROM customer_prev WHERE customer_id NOT IN (SELECT customer_id FROM sa
 
 SNAPSHOT_REPLAY_SQL = INCREMENTAL_LOAD_SQL
 
+# Customer snapshots, oldest first, with the day each was taken.
+CUSTOMER_SNAPSHOTS = (("customer_prev", _dt.date(2025, 6, 30)), ("sales_customer", _dt.date(2025, 7, 1)))
+CUSTOMER_HISTORY = "customer_history"
+
+_CHANGED = " OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in ["customer_id", *_COMPARED])
+# The history without its version keys, whose values are open.
+CUSTOMER_HISTORY_SQL = f"""
+SELECT n.*, CASE WHEN {_CHANGED} THEN DATE '2025-07-01' ELSE DATE '2025-06-30' END AS valid_from,
+       CAST(NULL AS DATE) AS valid_to, true AS is_current
+FROM sales_customer n LEFT JOIN customer_prev o ON o.customer_id = n.customer_id
+UNION ALL
+SELECT o.*, DATE '2025-06-30', DATE '2025-07-01', false
+FROM customer_prev o LEFT JOIN sales_customer n ON o.customer_id = n.customer_id WHERE {_CHANGED}
+"""
+
+# Where each run of the order load stops; the last takes the rest.
+ORDER_CUTOFFS = (*[_dt.datetime(year, 1, 1) for year in (2022, 2023, 2024, 2025)], None)
+
+_RUN = ("CASE WHEN modified_date < DATE '2022-01-01' THEN 1 WHEN modified_date < DATE '2023-01-01' THEN 2 "
+        "WHEN modified_date < DATE '2024-01-01' THEN 3 WHEN modified_date < DATE '2025-01-01' THEN 4 "
+        "WHEN modified_date IS NOT NULL THEN 5 END")
+INCREMENTAL_LOAD_RUNS_SQL = f"""
+WITH h AS (SELECT sales_order_id, {_RUN} AS run FROM (SELECT DISTINCT * FROM sales_order_header)),
+     d AS (SELECT sales_order_id, {_RUN} AS run FROM (SELECT DISTINCT * FROM sales_order_detail)),
+     f AS (SELECT greatest(h.run, d.run) AS run FROM d JOIN h ON h.sales_order_id = d.sales_order_id)
+SELECT CAST(n AS INTEGER) AS run_number, (SELECT count(*) FROM h WHERE run = n) AS extracted_orders,
+       (SELECT count(*) FROM d WHERE run = n) AS extracted_lines, (SELECT count(*) FROM f WHERE run = n) AS inserted_lines,
+       (SELECT count(*) FROM f WHERE run <= n) AS fact_rows
+FROM range(1, 6) AS r(n)
+"""
+
 
 def incremental_extract(spark: SparkSession, source_dir: str,
                         previous_mark: _dt.datetime = PREVIOUS_ORDER_MARK) -> DataFrame:
@@ -63,6 +95,25 @@ def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return plan.current_rows(store, STAGED_CUSTOMERS, "customer_id")
 
 
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every customer in successive snapshots, with its period of validity."""
+    src = source(spark, source_dir)
+    store = fresh_store(spark, "customer-history")
+    for table, day in CUSTOMER_SNAPSHOTS:
+        history.apply_snapshot(store, CUSTOMER_HISTORY, src.table(table).select(*CUSTOMER_COLUMNS), "customer_id", day)
+    return history.read_history(store, CUSTOMER_HISTORY)
+
+
+def incremental_load_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the order load once per cut-off on one warehouse, each run from the mark the last one stored; one row per run."""
+    src = source(spark, source_dir)
+    store = fresh_store(spark, "incremental-runs")
+    warehouse.load_dimensions(src, store, src.customer_dim_prior)
+    runs = [{"run_number": number} | plan.load_order_increment(src, store, cutoff) for number, cutoff in enumerate(ORDER_CUTOFFS, 1)]
+    return spark.createDataFrame(runs, "run_number int, extracted_orders bigint, extracted_lines bigint, "
+                                       "inserted_lines bigint, fact_rows bigint")
+
+
 def snapshot_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily customer snapshots replayed oldest first into an empty staged copy."""
     src = source(spark, source_dir)

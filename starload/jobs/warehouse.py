@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starload.jobs.common import fresh_store, source
 from starload.operators.keys import assign_keys, max_key
 from starload.operators.merge import insert_missing, upsert
-from starload.plans.sales import backfill, warehouse as plan
+from starload.plans.sales import backfill, existing, warehouse as plan
 from starload.plans.sales.source import SalesSource
 from starload.sources.store import TableStore
 
@@ -238,9 +238,10 @@ def fact_backfill_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # The fact load_all publishes, without fact_key (whose values are open): every
 # distinct line with a header, keyed against the dimensions the load publishes.
-FACT_WITHOUT_KEYS_SQL = f"""
+def _fact_lines_sql(customers: str, channels: str, brands: str) -> str:
+    return f"""
 WITH h AS (SELECT DISTINCT * FROM sales_order_header), d AS (SELECT DISTINCT * FROM sales_order_detail),
-     dc AS ({DIM_CUSTOMER_SQL}), dch AS ({DIM_CHANNEL_SQL}), db AS ({DIM_BRAND_SQL}),
+     dc AS ({customers}), dch AS ({channels}), db AS ({brands}),
      pb AS (SELECT p.product_id, c.name AS brand_name FROM product p
             LEFT JOIN product_subcategory s ON s.product_subcategory_id = p.product_subcategory_id
             LEFT JOIN product_category c ON c.product_category_id = s.product_category_id)
@@ -254,6 +255,75 @@ LEFT JOIN pb ON pb.product_id = d.product_id
 LEFT JOIN db ON db.brand_name = pb.brand_name
 """
 
+
+FACT_WITHOUT_KEYS_SQL = _fact_lines_sql(DIM_CUSTOMER_SQL, DIM_CHANNEL_SQL, DIM_BRAND_SQL)
+
+
+# The same on top of a stored warehouse: its members keep their keys, new ones come after every key in use.
+def _largest_sql(key: str, dimension: str) -> str:
+    return (f"greatest((SELECT coalesce(max({key}), 0) FROM {dimension}), "
+            f"(SELECT coalesce(max({key}), 0) FROM sales_fact_prior))")
+
+
+def _continued_sql(kind: str, names: str) -> str:
+    return f"""
+SELECT {kind}_key, {kind}_name FROM {kind}_dim_prior
+UNION ALL
+SELECT CAST({_largest_sql(f'{kind}_key', f'{kind}_dim_prior')} + row_number() OVER (ORDER BY {kind}_name) AS BIGINT), {kind}_name
+FROM ({names}) WHERE {kind}_name NOT IN (SELECT {kind}_name FROM {kind}_dim_prior)
+"""
+
+
+CONTINUED_DIMENSIONS = (
+    DIM_CUSTOMER_SQL.replace("(SELECT coalesce(max(customer_key), 0) FROM customer_dim_prior)",
+                             _largest_sql("customer_key", "customer_dim_prior")),
+    _continued_sql("channel", DIM_CHANNEL_SQL), _continued_sql("brand", BRAND_NAMES_SQL))
+_WITH_CONTINUED = """
+WITH c AS ({0}), ch AS ({1}), b AS ({2})""".format(*CONTINUED_DIMENSIONS) + f", l AS ({_fact_lines_sql(*CONTINUED_DIMENSIONS)})"
+_NAMED = """
+SELECT f.*, c.customer_id, b.brand_name, ch.channel_name FROM f
+LEFT JOIN c ON c.customer_key = f.customer_key
+LEFT JOIN b ON b.brand_key = f.brand_key
+LEFT JOIN ch ON ch.channel_key = f.channel_key
+"""
+
+# Without fact_key, whose values are open for new rows.
+LOAD_EXISTING_WAREHOUSE_SQL = f"""{_WITH_CONTINUED},
+     f AS (SELECT * EXCLUDE (fact_key) FROM sales_fact_prior
+           UNION ALL
+           SELECT * FROM l WHERE NOT EXISTS (SELECT 1 FROM sales_fact_prior p WHERE p.sales_order_id = l.sales_order_id
+                                             AND p.sales_order_detail_id = l.sales_order_detail_id))
+{_NAMED}"""
+
+FACT_KEY_REPAIR_SQL = f"""{_WITH_CONTINUED},
+     f AS (SELECT p.fact_key, p.sales_order_id, p.sales_order_detail_id, coalesce(c.customer_key, l.customer_key) AS customer_key,
+                  coalesce(b.brand_key, l.brand_key) AS brand_key, coalesce(ch.channel_key, l.channel_key) AS channel_key,
+                  p.order_date, p.order_qty, p.unit_price, p.line_total
+           FROM sales_fact_prior p
+           LEFT JOIN c ON c.customer_key = p.customer_key
+           LEFT JOIN b ON b.brand_key = p.brand_key
+           LEFT JOIN ch ON ch.channel_key = p.channel_key
+           LEFT JOIN l ON l.sales_order_id = p.sales_order_id AND l.sales_order_detail_id = p.sales_order_detail_id)
+{_NAMED}"""
+
+
+def load_existing_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Continue the stored warehouse from today's sources; returns its fact with the names behind the keys."""
+    src, store = _loaded(spark, source_dir, "existing-warehouse")
+    existing.adopt_warehouse(src, store)
+    plan.load_all(src, store)
+    return existing.named_fact(store)
+
+
+def fact_key_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the stored dimensions up to date, then mend the stored fact's missing and dangling keys."""
+    src, store = _loaded(spark, source_dir, "key-repair")
+    existing.adopt_warehouse(src, store)
+    plan.load_dimensions(src, store)
+    existing.repair_fact_keys(src, store)
+    return existing.named_fact(store)
+
+
 MONTHLY_SALES_REPORT_SQL = f"""
 SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS order_month, t.name AS territory_name, b.brand_name, ch.channel_name,
        count(DISTINCT f.sales_order_id) AS order_count, CAST(sum(f.order_qty) AS BIGINT) AS quantity,

@@ -114,7 +114,7 @@ def load_dim_customer(src: SalesSource, store: TableStore, prior: DataFrame | No
     # A published dimension recorded its largest key when it was written.
     largest = store.max_value(DIM_CUSTOMER, "customer_key") if store.exists(DIM_CUSTOMER) else None
     merged = upsert(target, incoming, on="customer_id", key="customer_key", start_after=largest)
-    return store.replace(DIM_CUSTOMER, merged, track_max="customer_key")
+    return store.replace(DIM_CUSTOMER, merged, track_max="customer_key", at_least=largest or 0)
 
 
 def load_dim_channel(src: SalesSource, store: TableStore) -> int:
@@ -122,8 +122,8 @@ def load_dim_channel(src: SalesSource, store: TableStore) -> int:
     target = _current(store, DIM_CHANNEL, DIM_CHANNEL_SCHEMA)
     # At most two labels, so the new keys are numbered in a single partition.
     new = insert_missing(target, channel_names(src), "channel_name", "channel_key", partitions=1,
-                         start_after=None if store.exists(DIM_CHANNEL) else 0)
-    return store.append(DIM_CHANNEL, new)
+                         start_after=store.max_value(DIM_CHANNEL, "channel_key"))
+    return store.append(DIM_CHANNEL, new, track_max="channel_key")
 
 
 def load_dim_brand(src: SalesSource, store: TableStore) -> int:
@@ -131,8 +131,8 @@ def load_dim_brand(src: SalesSource, store: TableStore) -> int:
     target = _current(store, DIM_BRAND, DIM_BRAND_SCHEMA)
     # Brand names are category names, a short fixed list: one partition numbers them.
     new = insert_missing(target, brand_names(src), "brand_name", "brand_key", partitions=1,
-                         start_after=None if store.exists(DIM_BRAND) else 0)
-    return store.append(DIM_BRAND, new)
+                         start_after=store.max_value(DIM_BRAND, "brand_key"))
+    return store.append(DIM_BRAND, new, track_max="brand_key")
 
 
 def load_dimensions(src: SalesSource, store: TableStore, prior: DataFrame | None = None) -> None:

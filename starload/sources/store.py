@@ -106,8 +106,8 @@ class TableStore:
             out = out.unionByName(part)
         return out
 
-    def read_latest(self, name: str, key: str) -> DataFrame:
-        """Per key, the row of the latest version that holds it."""
+    def read_latest(self, name: str, key: str | list[str]) -> DataFrame:
+        """Per key (one column or several), the row of the latest version that holds it."""
         latest = F.row_number().over(Window.partitionBy(key).orderBy(F.col("__version").desc()))
         return (self.read_with_version(name, "__version").withColumn("__rank", latest)
                 .where(F.col("__rank") == 1).drop("__rank", "__version"))
@@ -120,7 +120,7 @@ class TableStore:
         return f"{self.table_path(name)}/v{number:08d}-{kind}{suffix}"
 
     def _write(self, name: str, df: DataFrame, kind: str, tag: str | None,
-               track_max: str | None = None) -> tuple[int, int | None]:
+               track_max: str | None = None, at_least: int = 0) -> tuple[int, int | None]:
         observation = Observation(f"rows_{name}_{kind}")
         metrics = [F.count(F.lit(1)).alias("rows")]
         if track_max is not None:
@@ -133,7 +133,7 @@ class TableStore:
         largest = None
         if track_max is not None:
             largest = None if result["max"] is None else int(result["max"])
-            self._write_marker(path, f"_max_{track_max}", "" if largest is None else str(largest))
+            self._write_marker(path, f"_max_{track_max}", str(max(largest or 0, at_least)))
         return int(result["rows"]), largest
 
     def _write_marker(self, folder: str, name: str, text: str) -> None:
@@ -172,13 +172,13 @@ class TableStore:
                 best = max(best, int(value))
         return best
 
-    def replace(self, name: str, df: DataFrame, track_max: str | None = None) -> int:
+    def replace(self, name: str, df: DataFrame, track_max: str | None = None, at_least: int = 0) -> int:
         """Publish ``df`` as the table's whole contents; returns the rows written.
 
-        ``track_max`` names an integer column whose maximum is recorded with
-        the version, for ``max_value``.
+        ``track_max`` names an integer column whose maximum, or ``at_least`` if
+        that is larger, is recorded with the version, for ``max_value``.
         """
-        return self._write(name, df, "base", None, track_max)[0]
+        return self._write(name, df, "base", None, track_max, at_least)[0]
 
     def append(self, name: str, df: DataFrame, tag: str | None = None, track_max: str | None = None) -> int:
         """Publish ``df`` as rows added to the table; returns the rows written.
@@ -211,11 +211,11 @@ class TableStore:
         """Publish an empty table with a declared schema."""
         self.replace(name, self.spark.createDataFrame([], schema))
 
-    def record_key(self, name: str, key: str) -> None:
+    def record_key(self, name: str, key: str | list[str]) -> None:
         """Note that later versions of a table replace the rows of earlier ones with the same ``key``."""
-        self._write_marker(self.table_path(name), "_key", key)
+        self._write_marker(self.table_path(name), "_key", key if isinstance(key, str) else ",".join(key))
 
     def compact(self, name: str) -> int:
         """Rewrite the live versions as one base version; a table with a recorded key keeps each key's latest row."""
         key = self._read_marker(self.table_path(name), "_key")
-        return self.replace(name, self.read_latest(name, key) if key else self.read(name))
+        return self.replace(name, self.read_latest(name, key.split(",")) if key else self.read(name))

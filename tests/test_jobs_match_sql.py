@@ -63,6 +63,8 @@ CASES = {
     "reload_check": (warehouse.reload_check, warehouse.RELOAD_CHECK_SQL),
     "fact_unresolved_keys": (warehouse.fact_unresolved_keys, warehouse.FACT_UNRESOLVED_KEYS_SQL),
     "monthly_sales_report": (warehouse.monthly_sales_report, warehouse.MONTHLY_SALES_REPORT_SQL),
+    "fact_key_repair": (warehouse.fact_key_repair, warehouse.FACT_KEY_REPAIR_SQL),
+    "incremental_load_runs": (incremental.incremental_load_runs, incremental.INCREMENTAL_LOAD_RUNS_SQL),
     "fact_change_audit": (audits.fact_change_audit, audits.FACT_CHANGE_AUDIT_SQL),
     "dimension_orphans": (audits.dimension_orphans, audits.DIMENSION_ORPHANS_SQL),
     "load_csv_staging": (staging.load_csv_staging, columns.CSV_INGEST_SQL),
