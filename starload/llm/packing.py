@@ -32,8 +32,8 @@ CAPACITY = 2048
 END_TOKEN = 1
 #: Pieces that are divided into windows together.
 POOL_PIECES = 512
-#: Words whose tokens a task remembers.
-CACHED_WORDS = 1_500_000
+#: Words whose tokens a Python worker remembers, at about 250 bytes each.
+CACHED_WORDS = 300_000
 _BATCH_TOKENS = 1 << 20
 
 
