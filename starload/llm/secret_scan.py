@@ -4,7 +4,8 @@ The patterns find keys and tokens by their form.  Beyond them, source and
 configuration text is read as name-literal pairs (``name = "literal"``,
 ``"name": literal``, ``name: literal``).  A name assigned to another name
 passes its literal on, and each literal is scored by the most sensitive name
-it reaches, so ``k = "..."`` counts if ``client_secret = k`` follows.
+it reaches, so ``k = "..."`` counts if ``client_secret = k`` follows.  A
+pattern may stop within a literal; the whole literal is then a span as well.
 
 Positions count code points, ends are exclusive.  Defined results: a NULL or
 empty text has no span; repeated rows are scanned alike; other columns pass
@@ -70,6 +71,15 @@ def assigned_literals(text: str) -> list[tuple[int, int, float]]:
     return [(start, end, score) for (start, end), score in scores.items()]
 
 
+def _covered(start: int, end: int, spans: list[tuple[int, int]]) -> bool:
+    """Whether the sorted ``spans`` together hold every position from ``start`` to ``end``."""
+    for first, last in spans:
+        if first > start or start >= end:
+            break
+        start = max(start, last)
+    return start >= end
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     """All spans of a text as (kind, start, end, start of the secret itself), by start and then by kind."""
     if not text:
@@ -82,10 +92,12 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
         spans += [(ACCESS, *m.span(), m.start()) for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     spans += [(HEX, *m.span(), m.start()) for m in _HEX.finditer(text)]
     if "=" in text or ":" in text:
-        fixed = list(spans)
+        fixed = sorted((s, e) for _, s, e, _ in spans)
+        begun = {secret for kind, _, _, secret in spans if kind == ASSIGN}
         for start, end, score in assigned_literals(text):
-            if (score >= LEAST_SCORE and score * literal_score(text[start:end]) >= LEAST_SCORE
-                    and not any(s < end and start < e for _, s, e, _ in fixed)):
+            literal = text[start:end]
+            found = start in begun and " " not in literal or score >= LEAST_SCORE and score * literal_score(literal) >= LEAST_SCORE
+            if found and not _covered(start, end, fixed):
                 spans.append((NAMED, start, end, start))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
