@@ -38,7 +38,14 @@ _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 #: How strongly a part of a name suggests a secret.
 NAME_SCORES = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "credential": 0.9, "credentials": 0.9,
                "token": 0.8, "apikey": 0.9, "auth": 0.6, "private": 0.6, "access": 0.4, "api": 0.4, "key": 0.4, "signing": 0.4}
-_PLACEHOLDER = re.compile(r"(?i)^(?:\$\{?|%|<|https?://|/|\./)|change.?me|example|placeholder|xxxx|your[_-]|^(?:true|false|null|none)$")
+_PLACEHOLDER = re.compile(r"(?i)^https?://|change.?me|example|placeholder|xxxx|your[_-]|^(?:true|false|null|none)$")
+#: Whole literals that stand for a value: ``$NAME`` with its fields, ``${...}`` with little else, ``%NAME%``, ``%(name)s`` and ``<...>``.
+#: Names have digits only at the end of a part, so that ``$3cure`` and ``$ecur3pass`` are none.
+_REFERENCE = re.compile(r"\$_*[A-Za-z]+[0-9]*(?:(?:_|\.|->|:)[A-Za-z]*[0-9]*)*-?|(?:\$\{[^}]*\}+[\w.:/@-]{0,7})+"
+                        r"|%[A-Za-z_][\w.:-]*%|%\(\w+\)[a-z]|<.*>")
+#: A segment of a path that reads as words, such as ``.ssh``, ``x86_64`` or ``AccessToken``; random characters rarely do.
+_WORDS = r"(?:[A-Z]+|[A-Z]{0,4}[a-z]+(?:[A-Z]{1,4}[a-z]{2,})*)[0-9]{0,4}|[0-9]{1,4}"
+_SEGMENT = re.compile(rf"[.$:@]?(?:{_WORDS})(?:[._-]+(?:{_WORDS}))*")
 LEAST_SCORE, LEAST_LENGTH = 0.6, 8
 
 
@@ -47,9 +54,20 @@ def name_score(name: str) -> float:
     return min(1.0, sum(NAME_SCORES.get(part.lower(), 0.0) for part in set(_NAME_PARTS.findall(name))))
 
 
+def is_path(literal: str) -> bool:
+    """Whether a literal is a path from ``/`` or ``./``: one plain word, or several segments, mostly readable ones."""
+    if not literal.startswith(("/", "./")):
+        return False
+    segments = [s for s in literal.removeprefix(".").split("/") if s]
+    readable = [s for s in segments if _SEGMENT.fullmatch(s)]
+    if len(segments) < 2:
+        return all(s.replace(".", "").isalpha() and s.islower() for s in segments)
+    return len(readable) > 1 and 2 * sum(map(len, readable)) >= sum(map(len, segments))
+
+
 def literal_score(literal: str) -> float:
     """From 0 to 1, how much a literal looks like a secret: long enough, mixed, no placeholder or path."""
-    if len(literal) < LEAST_LENGTH or " " in literal or _PLACEHOLDER.search(literal):
+    if len(literal) < LEAST_LENGTH or " " in literal or _PLACEHOLDER.search(literal) or _REFERENCE.fullmatch(literal) or is_path(literal):
         return 0.0
     counts = Counter(literal)
     entropy = -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts.values())
