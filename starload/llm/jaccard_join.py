@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.components import connected_components
 from starload.llm.signature_tree import similar_links
-from starload.llm.words import hash_words, mix, shingle_sets, text_slices, unused_name
+from starload.llm.words import hash_words, mix, shingle_sets, text_slices, unused_name, word_count
 from starload.operators.joins import bounded_broadcast
 from starload.session import shared_dir
 
@@ -73,9 +73,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, sets in _sets_of(batch):
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_node(s) for s in sets], pa.binary()), pa.array(_cells(sets), pa.list_(pa.int64()))],
-                names=["id", "n_shingles", "node", "cells"])
+                [batch.column(0).slice(first, len(sets)), batch.column(2).slice(first, len(sets)),
+                 pa.array([len(s) for s in sets], pa.int64()), pa.array([_node(s) for s in sets], pa.binary()),
+                 pa.array(_cells(sets), pa.list_(pa.int64()))],
+                names=["id", "row_key", "n_shingles", "node", "cells"])
 
 
 def _token_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,12 +173,18 @@ def _members(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
     return members.join(members.groupBy("cell").agg(F.count("*").alias("size")), "cell").checkpoint()
 
 
-def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row of ``docs``: its id, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
+def _row_key(id_col: str, text_col: str) -> F.Column:
+    """A hash that tells rows apart by id and text."""
+    return F.xxhash64(F.col(id_col), F.col(text_col))
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Per row of ``docs``: id, row_key, n_shingles, component (NULL for an empty set) and component_id."""
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    sketches = texts.mapInArrow(_sketch, f"id {id_type}, n_shingles bigint, node binary, cells array<bigint>").checkpoint()
+    sketches = (texts.withColumn("row_key", _row_key("id", "text"))
+                .mapInArrow(_sketch, f"id {id_type}, row_key bigint, n_shingles bigint, node binary, cells array<bigint>").checkpoint())
 
     filled = sketches.where(F.col("node").isNotNull())
     nodes = filled.groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"))
@@ -205,20 +212,30 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     least = (nodes.select("node", "id").join(connected_components(links), "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
     named = least.groupBy("component").agg(F.min("id").alias("component_id"))
-    result = (sketches.select("id", "n_shingles", "node")
-              .join(least.join(named, "component").select("node", "component_id"), "node", "left"))
-    return result.select(F.col("id").alias(id_col), "n_shingles",
-                         F.coalesce("component_id", "id").alias("component_id"))
+    result = (sketches.select("id", "row_key", "n_shingles", "node")
+              .join(least.join(named, "component").select("node", "component", "component_id"), "node", "left"))
+    return result.select("id", "row_key", "n_shingles", "component", F.coalesce("component_id", "id").alias("component_id"))
+
+
+def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per row of ``docs``: its id, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
+    return _grouped(docs, id_col, text_col).select(F.col("id").alias(id_col), "n_shingles", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without near duplicates: of each group the document with the smallest id stays.
 
-    Columns are unchanged.  Rows that repeat an id count as one document; rows
-    with a NULL id are not deduplicated.
+    Columns are unchanged.  Different texts under one id are different
+    documents.  A row with a NULL id stays only if no row of its group has an
+    id.  Texts without words form no group: rows that repeat both id and text
+    count as one document, and all rows with a NULL id stay.
     """
-    leader = unused_name(docs, "leader")
-    groups = similar_groups(docs, id_col, text_col)
-    leaders = groups.where(F.col(id_col) == F.col("component_id")).select(F.col("component_id").alias(leader)).distinct()
-    kept = docs.join(leaders, docs[id_col] == F.col(leader), "left_semi").dropDuplicates([id_col])
-    return kept.unionByName(docs.where(F.col(id_col).isNull()))
+    key, leader = unused_name(docs, "key"), unused_name(docs, "leader")
+    rows = _grouped(docs, id_col, text_col)
+    # Rows without a component lead themselves; among the others NULL ids come last.
+    group = F.coalesce("component", F.col("row_key").cast("string").cast("binary"))
+    leaders = (rows.where(F.col("component").isNotNull() | F.col("id").isNotNull()).groupBy(group.alias("group"))
+               .agg(F.min(F.struct(F.col("id").isNull(), "id", "row_key")).alias("least")).select(F.col("least.row_key").alias(leader)))
+    keyed = docs.withColumn(key, _row_key(id_col, text_col))
+    kept = keyed.join(leaders, F.col(key) == F.col(leader), "left_semi").dropDuplicates([key]).drop(key)
+    return kept.unionByName(docs.where(F.col(id_col).isNull() & (word_count(F.col(text_col)) == 0)))

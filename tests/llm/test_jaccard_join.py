@@ -55,10 +55,18 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     rows = [(r.doc_id, r.n_shingles, r.component_id) for r in jaccard_join.similar_groups(docs).collect()]
     assert sorted(rows, key=repr) == sorted([(6, 1, 6), (6, 1, 6), (None, 1, 6), (7, 1, 6), (8, 0, 8), (9, 0, 9)], key=repr)
     kept = jaccard_join.keep_one_of_each_group(docs)
-    assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 6, 8, 9]
+    assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [6, 8, 9]
     assert jaccard_join.similar_groups(docs.where("false")).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = [(1, "first text"), (2, "First text"), (2, "second text"), (2, "second text"), (2, "third text"), (3, "third text"),
+            (None, "fourth text"), (None, "Fourth text"), (None, "first text"), (None, "fifth text"), (None, None), (None, None), (4, ""), (4, "")]
+    kept = jaccard_join.keep_one_of_each_group(documents(spark, rows)).collect()
+    assert sorted(((r.doc_id or 0, (r.text or "").lower()) for r in kept)) == [
+        (0, ""), (0, ""), (0, "fifth text"), (0, "fourth text"), (1, "first text"), (2, "second text"), (2, "third text"), (4, "")]
+
+
 def test_tree_connects_exactly_the_similar_sets():
     rng = np.random.default_rng(3)
     sets = []
