@@ -6,10 +6,12 @@ piece.  A pool of pieces is divided into windows by Karmarkar-Karp
 differencing: partial partitions are merged so that the fullest windows of
 one meet the emptiest of the other.  There is one more window each time the
 pool exceeds the capacity of its windows; what a single window holds too much
-is cut off and fills another.
+is cut off and fills another.  Only full windows leave a pool; what is left
+over waits for the next pool, however short the documents are.
 
 Each partition of the input is packed by itself, so no text or token moves
-between machines, and memory is bounded by the pool and one document.
+between machines, and memory is bounded by the pool and one document.  The
+last pool of a partition leaves less than one sequence of room.
 
 Defined results: a NULL or empty text is the end token alone; repeated rows
 are packed each on its own; other columns are ignored.
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 
 CAPACITY = 2048
 END_TOKEN = 1
-#: Pieces that are divided into windows together.
+#: Pieces that are divided into windows together; more if they do not fill one.
 POOL_PIECES = 512
 #: Words whose tokens a Python worker remembers, at about 250 bytes each.
 CACHED_WORDS = 300_000
@@ -142,11 +144,23 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                 ready.append((*piece, number, offset))
                 offset += piece[2]
 
-        def place_pool() -> None:
+        def hold_back(extra: int) -> list[tuple]:
+            """Take the last ``extra`` tokens out of the pool."""
+            held = []
+            while extra:
+                key, begin, length, ids, total = pool.pop()
+                kept = max(0, length - extra)
+                if kept:
+                    pool.append((key, begin, kept, ids[:4 * kept], total))
+                held.append((key, begin + kept, length - kept, ids[4 * kept:], total))
+                extra -= length - kept
+            return held
+
+        def place_pool(held: Sequence[tuple] = ()) -> None:
             for window in fill_windows([piece[2] for piece in pool], capacity):
                 place([(key, begin + start, end - start, ids[4 * start:4 * end], total)
                        for (key, begin, _, ids, total), start, end in ((pool[i], start, end) for i, start, end in window)])
-            pool.clear()
+            pool[:] = held
 
         def batch() -> pa.RecordBatch:
             types = [id_arrow, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
@@ -154,7 +168,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
             ready.clear()
             return out
 
-        waiting = 0
+        waiting = pooled = 0
         for rows in batches:
             id_arrow = rows.schema.field(0).type
             for doc, text in zip(*rows.columns, strict=True):
@@ -167,9 +181,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                         place([piece])
                     else:
                         pool.append(piece)
+                        pooled += piece[2]
                 waiting += total
-                if len(pool) >= POOL_PIECES:
-                    place_pool()
+                if len(pool) >= POOL_PIECES and pooled >= capacity:
+                    pooled %= capacity
+                    place_pool(hold_back(pooled))
                 if waiting > _BATCH_TOKENS and ready:
                     yield batch()
                     waiting = 0

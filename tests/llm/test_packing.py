@@ -33,6 +33,19 @@ def test_pieces_hold_every_token_once(spark):
         assert end <= 2048
 
 
+def test_short_documents_fill_their_sequences(spark):
+    for text, count in (("a b c d", 3000), ("", 5000), (" ".join("abcdefgh"), 2000)):
+        pieces = pack_documents(documents(spark, [(i, text) for i in range(count)]).coalesce(1), tokenizer_path()).collect()
+        parts, total = defaultdict(list), sum(p.length for p in pieces)
+        for p in pieces:
+            assert len(p.ids) == 4 * p.length
+            parts[p.doc_id].append((p.start, p.length))
+        for i in range(count):
+            starts, lengths = zip(*sorted(parts[i]), strict=True)
+            assert list(starts) == [sum(lengths[:n]) for n in range(len(lengths))] and sum(lengths) == total // count
+        assert len({p.sequence_id for p in pieces}) == -(-total // 2048)
+
+
 def test_windows_are_nearly_equal():
     rng = np.random.default_rng(1)
     lengths = rng.integers(1, 900, 2000).tolist()
