@@ -10,7 +10,8 @@ inner products, so results do not depend on the order of additions.  Defined
 results: vectors that are NULL, empty or hold NULL or non-finite components
 take no part; vectors of different lengths are not compared; a row is never
 compared with rows of its own id; equal scores go to the smaller id.  Rows
-with a NULL id take no part.
+with a NULL id take no part.  Rows that share an id are one query and one
+neighbour, with the best score that any of their vectors reaches.
 """
 
 from __future__ import annotations
@@ -63,6 +64,14 @@ def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.clip(scores, -int(_EXACT_LONG), int(_EXACT_LONG) - 1).astype(np.int64)
 
 
+def _best_of_each_id(ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``ids``, and for each the largest of its rows of ``scores``."""
+    distinct, counts = np.unique(ids, return_counts=True)
+    if len(distinct) == len(ids):
+        return ids, scores
+    return distinct, np.maximum.reduceat(scores[np.argsort(ids, kind="stable")], np.cumsum(counts) - counts)
+
+
 def _tile_search(k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,6 +81,9 @@ def _tile_search(k: int):
                 ids = ids[order]
                 vectors = np.frombuffer(row["vectors"]).reshape(len(ids), -1)[order]
                 scores = _inner_products(np.frombuffer(row["query_vectors"]).reshape(len(query_ids), -1), vectors)
+                query_ids, scores = _best_of_each_id(query_ids, scores)
+                ids, by_id = _best_of_each_id(ids, scores.T)
+                scores = by_id.T
                 found: list[tuple[np.ndarray, ...]] = []
                 for query, line in zip(query_ids, scores, strict=True):
                     allowed = np.flatnonzero(ids != query)
@@ -88,6 +100,8 @@ def _tile_search(k: int):
 
 def _best(lists: DataFrame, keys: list[str], k: int) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(F.desc("score"), F.asc("vec_id"))
+    # Dealt by the keys first, so that dropping repeated neighbours and ranking share one shuffle.
+    lists = lists.repartition(*keys).groupBy(*keys, "vec_id").agg(F.max("score").alias("score"))
     return lists.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
 
 

@@ -37,6 +37,17 @@ def test_equals_a_plain_search_over_blocks_and_merging_steps(spark, monkeypatch)
     assert search(spark, rows) == plain(rows)
 
 
+def test_rows_of_one_id_are_one_query_and_one_neighbour(spark, monkeypatch):
+    rng = random.Random(2)
+    rows = [(i, [rng.choice([-0.5, -0.25, 0.125, 0.75]) for _ in range(4)]) for i in range(30)]
+    repeated = rows + rows[:12] + rows[:6]
+    assert search(spark, repeated) == plain(rows)
+    monkeypatch.setattr(top_k, "BLOCK_VECTORS", 4)
+    monkeypatch.setattr(top_k, "FAN_IN", 2)
+    assert search(spark, repeated) == plain(rows)
+    assert search(spark, [(5, [1.0, 0.0]), (5, [0.0, 1.0]), (1, [2.0, 0.0]), (1, [0.0, 3.0]), (2, [1.0, 1.0])]) == [(5, 1, 1, 3 * 65536), (5, 2, 2, 65536)]
+
+
 def test_odd_vectors(spark):
     rows = [(0, [1.0, 2.0]), (1, None), (2, []), (3, [1.0, None]), (4, [float("nan"), 1.0]), (5, [float("inf"), 1.0]), (6, [0.5, 0.5]),
             (7, [0.5, 0.5]), (10, [1.0, 2.0, 3.0]), (None, [1.0, 1.0]), (8, [2.0 ** 30, -2.0 ** 30]), (15, [2.0 ** 20, 2.0 ** 20])]
