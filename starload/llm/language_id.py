@@ -12,6 +12,7 @@ to the language that sorts first; other columns pass through unchanged.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 #: Bounds of the sample: texts of a language, and bytes of its dictionary.
 SAMPLE_TEXTS, DICTIONARY_BYTES = 200, 96 << 10
-#: Languages to learn; the most frequent ones if there are more.
-MOST_LANGUAGES = 200
+#: Languages with dictionaries of full size, and compressors that exist at a time.  More languages
+#: share the same number of bytes and are compared in groups, so that memory stays bounded.
+LANGUAGES_AT_ONCE = 200
 LEVEL = 6
 LEAST_MARGIN = 0.02
 _LETTER = re.compile(r"[^\W\d_]")
@@ -37,30 +39,48 @@ def letters(text: str) -> bytes:
 
 
 def learn_dictionaries(docs: DataFrame, learn_from: Column, text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
-    """Per language a dictionary from a bounded sample of the rows that satisfy ``learn_from``.
+    """For every language a dictionary from a bounded sample of the rows that satisfy ``learn_from``.
 
     The sample takes the texts whose hashes are smallest, so it does not
     depend on the order of rows; each text gives at most its share of the dictionary.
     """
-    share = DICTIONARY_BYTES // SAMPLE_TEXTS * 4
-    usable = docs.where(learn_from & F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
+    labelled = docs.where(learn_from & F.col(lang_col).isNotNull())
+    languages = labelled.select(lang_col).distinct().count()
+    size = max(1, DICTIONARY_BYTES * LANGUAGES_AT_ONCE // max(languages, LANGUAGES_AT_ONCE))
+    most = max(1, SAMPLE_TEXTS * size // DICTIONARY_BYTES)
+    share = size // most * 4
+    usable = labelled.where(F.length(text_col) > 0)
     sample = usable.select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, share).alias("text")).withColumn("order", F.xxhash64("text"))
-    common = sample.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).select("lang")
     first = Window.partitionBy("lang").orderBy("order", "text")
-    rows = (sample.join(common, "lang").withColumn("n", F.row_number().over(first))
-            .where(F.col("n") <= SAMPLE_TEXTS).orderBy("lang", "n").select("lang", "text").collect())
+    rows = (sample.withColumn("n", F.row_number().over(first))
+            .where(F.col("n") <= most).orderBy("lang", "n").select("lang", "text").collect())
     found: dict[str, list[bytes]] = {}
     for row in rows:
         found.setdefault(row["lang"], []).append(letters(row["text"]))
-    return {lang: b"\n".join(texts)[:DICTIONARY_BYTES] for lang, texts in found.items()}
+    return {lang: b"\n".join(texts)[:size] for lang, texts in found.items()}
 
 
-def identify(text: str | None, compressors: dict[str, zstandard.ZstdCompressor]) -> tuple[str, float, bool]:
+def _compressors(dictionaries: dict[str, bytes]) -> dict[str, zstandard.ZstdCompressor]:
+    found = {}
+    for lang, content in dictionaries.items():
+        prepared = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        prepared.precompute_compress(level=LEVEL)
+        found[lang] = zstandard.ZstdCompressor(dict_data=prepared, write_checksum=False)
+    return found
+
+
+def smallest_sizes(text: str | None, compressors: dict[str, zstandard.ZstdCompressor], known: list[tuple[int, str]]) -> list[tuple[int, str]]:
+    """The two smallest of the ``known`` sizes and those that ``compressors`` reach, with their languages; none without a letter."""
+    if text is None or not _LETTER.search(text):
+        return []
+    content = letters(text)
+    return sorted(known + [(len(compressor.compress(content)), lang) for lang, compressor in compressors.items()])[:2]
+
+
+def decide(sizes: list[tuple[int, str]]) -> tuple[str, float, bool]:
     """Language, score (how much smaller the best result is than the next, 0 to 1) and whether that is reliable."""
-    if text is None or not compressors or not _LETTER.search(text):
+    if not sizes:
         return UNKNOWN, 0.0, False
-    content = letters(text)
-    sizes = sorted((len(compressor.compress(content)), lang) for lang, compressor in compressors.items())
     if len(sizes) == 1:
         return sizes[0][1], 1.0, True
     margin = 1 - sizes[0][0] / sizes[1][0]
@@ -70,12 +90,14 @@ def identify(text: str | None, compressors: dict[str, zstandard.ZstdCompressor])
 def identify_languages(text: Column, dictionaries: dict[str, bytes]) -> Column:
     """A struct (lang_pred, score, reliable) for a text column."""
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        compressors = {}
-        for lang, content in sorted(dictionaries.items()):
-            prepared = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            prepared.precompute_compress(level=LEVEL)
-            compressors[lang] = zstandard.ZstdCompressor(dict_data=prepared, write_checksum=False)
+        groups = [dict(group) for group in itertools.batched(sorted(dictionaries.items()), LANGUAGES_AT_ONCE)]
+        compressors = _compressors(groups[0]) if len(groups) == 1 else {}
         for texts in batches:
-            yield pd.DataFrame([identify(text, compressors) for text in texts], columns=["lang_pred", "score", "reliable"])
+            sizes: list[list[tuple[int, str]]] = [[] for _ in texts]
+            for group in groups:
+                if len(groups) > 1:
+                    compressors = _compressors(group)
+                sizes = [smallest_sizes(text, compressors, known) for text, known in zip(texts, sizes, strict=True)]
+            yield pd.DataFrame([decide(s) for s in sizes], columns=["lang_pred", "score", "reliable"])
 
     return F.pandas_udf(predict, "lang_pred string, score double, reliable boolean")(text)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -25,6 +27,19 @@ def test_language_without_letters_or_training(spark):
     assert {r[0] for r in docs.select(language_id.identify_languages(F.col("text"), {})["lang_pred"]).collect()} == {"und"}
 
 
+def test_every_labelled_language_is_learned(spark):
+    rows = []
+    for lang in range(210):
+        rng = random.Random(lang)
+        made_up = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(20)]
+        rows += [(lang + 1000 * n, " ".join(rng.choices(made_up, k=40))) for n in range(3)]
+    docs = documents(spark, rows).withColumn("lang", F.format_string("l%03d", F.col("doc_id") % 1000)).coalesce(2)
+    trained = language_id.learn_dictionaries(docs, F.col("doc_id") < 2000)
+    assert len(trained) == 210 and sum(map(len, trained.values())) <= 200 * language_id.DICTIONARY_BYTES
+    found = docs.where("doc_id >= 2000").select("lang", language_id.identify_languages(F.col("text"), trained)["lang_pred"].alias("found"))
+    assert found.where("lang != found").count() == 0 and found.count() == 210
+
+
 def test_quality_of_held_out_documents(spark):
     labels = spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet")
     found = jobs.document_quality_scores(spark, data_dir("sf0.1")).where("held_out").join(labels, "doc_id").collect()
