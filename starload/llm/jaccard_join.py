@@ -9,7 +9,8 @@
    A cell of any size is dealt out in blocks of bounded size.  First each set
    is compared in its most crowded cell, then clusters in large cells through
    one set each; at last every cell that still holds unconnected sets is
-   compared in full, block against block.
+   compared in full, block against block.  In these later steps the sets'
+   bitmaps go first, and tokens follow only where a bitmap leaves a pair open.
 4. Components of the links give each document the smallest id it reaches.
 
 Defined results: a NULL or wordless text has an empty set and links with
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.components import connected_components
-from starload.llm.signature_tree import similar_links
+from starload.llm.signature_tree import outline, possible_pairs, similar_links
 from starload.llm.words import hash_words, mix, shingle_sets, text_slices, unused_name, word_count
 from starload.operators.joins import bounded_broadcast
 from starload.session import shared_dir
@@ -42,6 +43,7 @@ BLOCK = 1024
 #: Ids of documents with candidates are sent to every executor up to this number, so that texts need not move.
 BROADCAST_IDS = 1_000_000
 
+_PAIRS = 1 << 16
 _MULTIPLIERS = mix(np.arange(1, CELL_ROWS * CELLS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -84,8 +86,47 @@ def _token_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _sets_of(batch):
             filled = [s for s in sets if len(s)]
             yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in filled], pa.binary()),
-                                              pa.array([s.tobytes() for s in filled], pa.binary())],
-                                             names=["node", "tokens"])
+                                              pa.array([s.tobytes() for s in filled], pa.binary()),
+                                              pa.array([len(s) for s in filled], pa.int64()),
+                                              pa.array([outline(s) for s in filled], pa.binary()),
+                                              pa.array([c.astype(np.int32).tobytes() for c in _cells(filled)], pa.binary())],
+                                             names=["node", "tokens", "n", "outline", "marks"])
+
+
+def _possible_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each tile that may have a similar set of another cluster there, judged by outlines.
+
+    Two sets that share several cells stay in the first of them only, found
+    from their ``marks``, unless the tile names no ``cell``; two sets of one
+    block stay only where that block meets itself.
+    """
+    current, rows = None, {}
+
+    def possible() -> pa.RecordBatch:
+        nodes = list(rows)
+        cluster, cell, block, n, outlines, marks = zip(*rows.values(), strict=True)
+        a, b = possible_pairs(outlines, np.array(n), PERCENT)
+        groups, blocks = np.unique(cluster, return_inverse=True)[1], np.array(block)
+        keep = (groups[a] != groups[b]) & ((blocks[a] != blocks[b]) | (blocks.min() == blocks.max()))
+        a, b = a[keep], b[keep]
+        if cell[0] is not None and len(a):
+            cells, here = np.frombuffer(b"".join(marks), dtype=np.int32).reshape(-1, CELLS), np.int64(cell[0]).astype(np.int32)
+            first = np.concatenate([np.argmax(cells[a[i:i + _PAIRS]] == cells[b[i:i + _PAIRS]], axis=1) for i in range(0, len(a), _PAIRS)])
+            keep = cells[a, first] == here
+            a, b = a[keep], b[keep]
+        left = np.unique(np.concatenate((a, b))).tolist()
+        return pa.RecordBatch.from_arrays([pa.array([current] * len(left), pa.int64()), pa.array([nodes[i] for i in left], pa.binary()),
+                                           pa.array([cluster[i] for i in left], pa.binary())], names=["tile", "node", "cluster"])
+
+    for batch in batches:
+        for tile, node, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if tile != current:
+                if len(rows) > 1:
+                    yield possible()
+                current, rows = tile, {}
+            rows[node] = row
+    if len(rows) > 1:
+        yield possible()
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,6 +158,14 @@ def _links(tiles: DataFrame, sets: DataFrame) -> DataFrame:
     return rows.mapInArrow(_compare_tiles, "a binary, b binary").checkpoint()
 
 
+def _narrowed(tiles: DataFrame, sets: DataFrame) -> DataFrame:
+    """``tiles`` (node, cluster, cell, block and tile) without the sets that outlines rule out, before any tokens move."""
+    rows = (tiles.join(sets.select("node", "n", "outline", "marks"), "node")
+            .select("tile", "node", "cluster", "cell", "block", "n", "outline", "marks")
+            .repartition("tile").sortWithinPartitions("tile"))
+    return rows.mapInArrow(_possible_in_tiles, "tile bigint, node binary, cluster binary").checkpoint()
+
+
 def _blocks(size: F.Column) -> F.Column:
     return F.ceil(size / F.lit(BLOCK)).cast("int")
 
@@ -139,7 +188,8 @@ def _through_representatives(mixed: DataFrame, seed: int) -> DataFrame:
     """Tiles that compare one node of each cluster of the cells too large for one task."""
     return (mixed.where(F.col("size") > BLOCK)
             .groupBy("cell", "cluster").agg(F.min("node").alias("node"), F.first("clusters").alias("clusters"))
-            .select("node", "cluster", F.xxhash64("cell", _part(_blocks(F.col("clusters")), seed)).alias("tile")))
+            .select("node", "cluster", F.lit(None).cast("bigint").alias("cell"), F.lit(0).alias("block"),
+                    F.xxhash64("cell", _part(_blocks(F.col("clusters")), seed)).alias("tile")))
 
 
 def _in_full(mixed: DataFrame) -> DataFrame:
@@ -150,8 +200,8 @@ def _in_full(mixed: DataFrame) -> DataFrame:
     block = F.when(small, 0).when(in_main, others + _part(_blocks(F.col("main.n")))).otherwise(_part(others))
     last = F.when(small, 0).when(in_main, others - 1).otherwise(blocks - 1)
     return (mixed.select("cell", "node", "cluster", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
-            .select("node", "cluster", F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other"))
-                    .alias("tile")))
+            .select("node", "cluster", "cell", "block",
+                    F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other")).alias("tile")))
 
 
 def _members(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -191,7 +241,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     members = _members(filled, nodes)
     wanted = bounded_broadcast(members.select("id").distinct(), BROADCAST_IDS)
     sets = (texts.join(wanted, texts["id"].eqNullSafe(wanted["id"]), "left_semi")
-            .mapInArrow(_token_sets, "node binary, tokens binary").checkpoint())
+            .mapInArrow(_token_sets, "node binary, tokens binary, n bigint, outline binary, marks binary").checkpoint())
     members = members.select("node", "cell", "size")
 
     crowded = members.groupBy("node").agg(F.max(F.struct("size", "cell")).alias("c"))
@@ -200,14 +250,14 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     # Each set was in one tile, so these links are clusters already: stars around their smallest node.
     mixed, seed = _clustered(members, links.select(F.col("a").alias("node"), F.col("b").alias("cluster"))), 1
     while crowd := mixed.where(F.col("size") > BLOCK).agg(F.max("clusters")).first()[0]:
-        more = _links(_through_representatives(mixed, seed), sets)
+        more = _links(_narrowed(_through_representatives(mixed, seed), sets), sets)
         if more.isEmpty():
             break
         links, seed = links.unionByName(more), seed + 1
         mixed = _clustered(members, connected_components(links).withColumnRenamed("component", "cluster"))
         if crowd <= BLOCK:  # all representatives of each cell have met
             break
-    links = links.unionByName(_links(_in_full(mixed), sets))
+    links = links.unionByName(_links(_narrowed(_in_full(mixed), sets), sets))
 
     least = (nodes.select("node", "id").join(connected_components(links), "node", "left")
              .withColumn("component", F.coalesce("component", "node")))

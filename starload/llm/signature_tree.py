@@ -4,6 +4,9 @@ The leaves are the sets; each inner node holds the bitwise OR of its
 children's token bitmaps and the range of their sizes.  Walking the tree
 against itself, a pair of nodes is dropped as soon as no two sets below them
 can overlap enough; only leaf pairs that survive are compared exactly.
+
+``outline`` makes a set's bitmap by itself, an eighth of the tokens' size or
+a little more, so that sets can be ruled out before their tokens move.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import numpy as np
 
 FAN_OUT = 4
 _BITS_PER_TOKEN, _LEAST_BITS, _MOST_BITS = 64, 1 << 10, 1 << 16
+_OUTLINE_BITS_PER_TOKEN, _LEAST_OUTLINE_BITS = 8, 64
 
 
 @dataclass(frozen=True)
@@ -27,6 +31,33 @@ class Level:
     excess: np.ndarray
 
 
+def outline(tokens: np.ndarray) -> bytes:
+    """A set's token bitmap, of a width that is a power of two and follows from the set's size."""
+    bits = max(_LEAST_OUTLINE_BITS, 1 << (len(tokens) * _OUTLINE_BITS_PER_TOKEN - 1).bit_length())
+    row = np.zeros(bits, dtype=bool)
+    row[tokens & np.uint64(bits - 1)] = True
+    return np.packbits(row).tobytes()
+
+
+def possible_pairs(outlines: Sequence[bytes], sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sets that their outlines do not rule out; ``percent`` must be above 50.
+
+    Sizes of a similar pair differ by less than a factor of two, so the two
+    outlines have the same width, or one is folded once to meet the other.
+    """
+    widths, found = np.array([len(o) for o in outlines]), []
+    for width in np.unique(widths).tolist():
+        own = np.flatnonzero((widths == width) | (widths == 2 * width))
+        own = own[np.argsort([outlines[i][:8] for i in own], kind="stable")]
+        bitmaps = np.stack([np.bitwise_or.reduce(np.frombuffer(outlines[i], dtype=np.uint64).reshape(-1, width // 8), axis=0) for i in own])
+        excess = sizes[own] - np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
+        a, b = candidate_pairs(_above(Level(bitmaps, sizes[own], sizes[own], excess)), percent)
+        a, b = own[a], own[b]
+        here = (widths[a] == width) | (widths[b] == width)
+        found.append((a[here], b[here]))
+    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
+
+
 def _leaves(sets: Sequence[np.ndarray]) -> Level:
     sizes = np.array([len(s) for s in sets])
     wanted = int(sizes.mean()) * _BITS_PER_TOKEN
@@ -38,9 +69,9 @@ def _leaves(sets: Sequence[np.ndarray]) -> Level:
     return Level(bitmaps, sizes, sizes, sizes - np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64))
 
 
-def build(sets: Sequence[np.ndarray]) -> list[Level]:
+def _above(leaves: Level) -> list[Level]:
     """The tree's levels, leaves first; each level has a quarter of the nodes of the one below."""
-    levels = [_leaves(sets)]
+    levels = [leaves]
     while len(levels[-1].smallest) > 1:
         below = levels[-1]
         first = np.arange(0, len(below.smallest), FAN_OUT)
@@ -104,7 +135,7 @@ def similar_links(sets: Sequence[np.ndarray], groups: Sequence[int], percent: in
     order = np.array(sorted(range(len(sets)), key=lambda i: (len(sets[i]).bit_length(), sets[i][0])), dtype=np.int64)
     sets, given = [sets[i] for i in order], np.asarray(groups)[order]
     group = given.copy()
-    a, b = candidate_pairs(build(sets), percent)
+    a, b = candidate_pairs(_above(_leaves(sets)), percent)
     grown = set()
     while len(a):
         apart = group[a] != group[b]

@@ -85,3 +85,22 @@ def test_tree_connects_exactly_the_similar_sets():
              if 100 * len(np.intersect1d(sets[a], sets[b])) >= 75 * len(np.union1d(sets[a], sets[b]))]
     found = similar_links(sets, range(len(sets)), 75)
     assert components(found) == components(pairs) and len(found) < len(sets)
+
+
+def test_tokens_move_about_once_however_many_cells_sets_share(spark, monkeypatch):
+    """A large group of near copies among texts that share half of its passage but are not alike."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", 32)
+    base, rng, moved = words(120, 9), random.Random(4), []
+    rows = [(i, " ".join(base[:-1] + [f"copy{i}"])) for i in range(150)]
+    rows += [(1000 + i, " ".join(base[:70] + words(50, 100 + i))) for i in range(150)]
+    rng.shuffle(rows)
+    links = jaccard_join._links
+
+    def measured(tiles, sets):
+        moved.append(tiles.join(sets, "node").count())
+        return links(tiles, sets)
+
+    monkeypatch.setattr(jaccard_join, "_links", measured)
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(documents(spark, rows)).collect()}
+    assert got == {i: 0 if i < 1000 else i for i, _ in rows}
+    assert sum(moved) < 2 * len(rows)
