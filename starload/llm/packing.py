@@ -30,13 +30,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.llm.words import text_slices
+
 CAPACITY = 2048
 END_TOKEN = 1
 #: Pieces that are divided into windows together; more if they do not fill one.
 POOL_PIECES = 512
 #: Words whose tokens a Python worker remembers, at about 250 bytes each.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
+#: Bytes of text that are tokenized together (a longer text alone).
+SLICE_BYTES = 1 << 22
 _BATCH_TOKENS = 1 << 20
+_MARK = "\0"
 
 
 class WordTokenizer:
@@ -49,19 +54,36 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer, self._known = Tokenizer.from_file(path), {}
-
-    def ids(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        words = (text or "").replace("\n", " ").split(" ")
-        found = list(map(self._known.get, words))
-        if None in found:
-            if len(self._known) > CACHED_WORDS:
-                self._known.clear()
-            new = list({w for w in words if w not in self._known})
-            for word, tokens in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self._known[word] = np.array(tokens.ids, dtype="<u4").tobytes()
-            found = [self._known[w] for w in words]
-        return b"".join(found)
+        self._mark = self._encode(_MARK)[0]
+
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode ``words`` as one text, with a mark behind each that tells where its ids end."""
+        odd = [w for w in words if _MARK in w]
+        if odd:
+            self._known.update((w, np.array(self._encode(w), dtype="<u4").tobytes()) for w in odd)
+            words = [w for w in words if _MARK not in w]
+        ids = np.array(self._encode(f" {_MARK} ".join([*words, ""])), dtype="<u4")
+        packed, ends = ids.tobytes(), (np.flatnonzero(ids == self._mark) * 4).tolist()
+        starts = [0, *[end + 4 for end in ends]]
+        self._known.update((w, packed[start:end]) for w, start, end in zip(words, starts, ends, strict=False))
+
+    def ids(self, texts: Sequence[str | None]) -> list[bytes]:
+        """Per text its ids as little-endian unsigned 32-bit integers.
+
+        When the memory is full, the words that came last leave it: frequent
+        words come early.
+        """
+        known, split = self._known, [(text or "").replace("\n", " ").split(" ") for text in texts]
+        if len(known) > CACHED_WORDS:
+            for word in list(itertools.islice(reversed(known), CACHED_WORDS // 2)):
+                del known[word]
+        new = set().union(*split).difference(known)
+        if new:
+            self._learn(list(new))
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -171,9 +193,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         waiting = pooled = 0
         for rows in batches:
             id_arrow = rows.schema.field(0).type
-            for doc, text in zip(*rows.columns, strict=True):
-                ids = tokenizer.ids(text.as_py()) + end
-                total, key = len(ids) // 4, doc.as_py()
+            slices = (rows.slice(first, last - first) for first, last in text_slices(rows.column(1), SLICE_BYTES))
+            for key, ids in (pair for part in slices for pair in zip(part.column(0).to_pylist(), tokenizer.ids(part.column(1).to_pylist()), strict=True)):
+                ids += end
+                total = len(ids) // 4
                 for start in range(0, total, capacity):
                     part = ids[4 * start:4 * (start + capacity)]
                     piece = (key, start, len(part) // 4, part, total)

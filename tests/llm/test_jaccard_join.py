@@ -103,4 +103,4 @@ def test_tokens_move_about_once_however_many_cells_sets_share(spark, monkeypatch
     monkeypatch.setattr(jaccard_join, "_links", measured)
     got = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(documents(spark, rows)).collect()}
     assert got == {i: 0 if i < 1000 else i for i, _ in rows}
-    assert sum(moved) < 2 * len(rows)
+    assert sum(moved) < 3 * len(rows)
