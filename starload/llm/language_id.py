@@ -6,14 +6,15 @@ dictionary leaves the fewest bytes wins.  If the runner-up is within
 ``LEAST_MARGIN``, the answer is marked as not reliable.
 
 Defined results: ``und`` with score 0 for a text that is NULL or has no
-letter, and for every text if there was nothing to learn from; equal sizes go
-to the language that sorts first; other columns pass through unchanged.
+letter (numerals such as a half or a superscript two are none), and for every
+text if there was nothing to learn from; equal sizes go to the language that
+sorts first; repeated rows are judged alike and long texts are compressed
+whole; other columns pass through unchanged.
 """
 
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,7 +30,6 @@ SAMPLE_TEXTS, DICTIONARY_BYTES = 200, 96 << 10
 LANGUAGES_AT_ONCE = 200
 LEVEL = 6
 LEAST_MARGIN = 0.02
-_LETTER = re.compile(r"[^\W\d_]")
 _NOISE = bytes(b for b in range(128) if not (chr(b).isalpha() or chr(b) in " '\n"))
 
 
@@ -42,7 +42,8 @@ def learn_dictionaries(docs: DataFrame, learn_from: Column, text_col: str = "tex
     """For every language a dictionary from a bounded sample of the rows that satisfy ``learn_from``.
 
     The sample takes the texts whose hashes are smallest, so it does not
-    depend on the order of rows; each text gives at most its share of the dictionary.
+    depend on the order of rows; each text gives at most its share of the dictionary,
+    from a place in the text that its hash picks, because openings are often shared.
     """
     labelled = docs.where(learn_from & F.col(lang_col).isNotNull())
     languages = labelled.select(lang_col).distinct().count()
@@ -50,7 +51,8 @@ def learn_dictionaries(docs: DataFrame, learn_from: Column, text_col: str = "tex
     most = max(1, SAMPLE_TEXTS * size // DICTIONARY_BYTES)
     share = size // most * 4
     usable = labelled.where(F.length(text_col) > 0)
-    sample = usable.select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, share).alias("text")).withColumn("order", F.xxhash64("text"))
+    start = F.pmod(F.xxhash64(text_col, F.lit("start")), F.greatest(F.length(text_col) - share, F.lit(0)) + 1).cast("int") + 1
+    sample = usable.select(F.col(lang_col).alias("lang"), F.col(text_col).substr(start, F.lit(share)).alias("text"), F.xxhash64(text_col).alias("order"))
     first = Window.partitionBy("lang").orderBy("order", "text")
     rows = (sample.withColumn("n", F.row_number().over(first))
             .where(F.col("n") <= most).orderBy("lang", "n").select("lang", "text").collect())
@@ -71,7 +73,7 @@ def _compressors(dictionaries: dict[str, bytes]) -> dict[str, zstandard.ZstdComp
 
 def smallest_sizes(text: str | None, compressors: dict[str, zstandard.ZstdCompressor], known: list[tuple[int, str]]) -> list[tuple[int, str]]:
     """The two smallest of the ``known`` sizes and those that ``compressors`` reach, with their languages; none without a letter."""
-    if text is None or not _LETTER.search(text):
+    if text is None or not any(map(str.isalpha, text)):
         return []
     content = letters(text)
     return sorted(known + [(len(compressor.compress(content)), lang) for lang, compressor in compressors.items()])[:2]

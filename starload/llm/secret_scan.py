@@ -2,7 +2,9 @@
 
 The patterns find keys and tokens by their form.  Beyond them, source and
 configuration text is read as name-literal pairs (``name = "literal"``,
-``"name": literal``, ``name: literal``).  A name assigned to another name
+``"name": literal``, ``name: literal``, ``name: type = "literal"``,
+``var name type = "literal"``, ``name="name" value="literal"``), where joined
+literals (``"a" + "b"``) count as one.  A name assigned to another name
 passes its literal on, and each literal is scored by the most sensitive name
 it reaches, so ``k = "..."`` counts if ``client_secret = k`` follows.  A
 pattern may stop within a literal; the whole literal is then a span as well.
@@ -32,8 +34,13 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ASSIGN_WORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_PAIR = re.compile(r"""(?<![\w$.\-])([A-Za-z_$][\w$.\-]*+)["']?[ \t]*+(?::=|=>|=(?!=)|:(?!:))[ \t]*+"""
-                   r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"',;(){}\[\]<>|]+))""")
+_QUOTED = r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'"""
+_PAIR = re.compile(r"""(?<![\w$.\-])([A-Za-z_$][\w$.\-]*+)["']?(?:[ \t]*+:[ \t]*+[A-Za-z_][\w.|\[\]]{0,60}+(?=[ \t]++=(?!=)))?"""
+                   rf"""[ \t]*+(?::=|=>|=(?!=)|:(?!:))[ \t]*+{_QUOTED}|([^\s"',;(){{}}\[\]<>|]+))""")
+#: What may stand before a type name in a declaration, and how a literal may go on after its closing quote.
+_DECLARED = re.compile(r"\b(?:var|const|let|val)[ \t]+([A-Za-z_]\w*)[ \t]+\Z")
+_JOINED = re.compile(rf"""\s{{0,80}}+\+\s{{0,80}}+{_QUOTED})""")
+_ENTRY = re.compile(rf"""\b(?:name|key)=["']([\w.\-]+)["'][ \t]+value={_QUOTED})""")
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 #: How strongly a part of a name suggests a secret.
 NAME_SCORES = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "credential": 0.9, "credentials": 0.9,
@@ -75,18 +82,31 @@ def literal_score(literal: str) -> float:
     return min(1.0, entropy / 3) if kinds > 1 else 0.0
 
 
-def assigned_literals(text: str) -> list[tuple[int, int, float]]:
-    """The literals of ``text`` as (start, end, score of the most sensitive name that receives them)."""
-    holds: dict[str, set[tuple[int, int]]] = {}
-    scores: dict[tuple[int, int], float] = {}
+def _whole_literal(text: str, match: re.Match) -> tuple[int, int, str]:
+    """Start, end and value of the literal that ``match`` found, with those joined to it."""
+    (start, end), value = match.span(match.lastindex), match[match.lastindex]
+    if match.lastindex < 4:
+        while more := _JOINED.match(text, end + 1):
+            end, value = more.end(more.lastindex), value + more[more.lastindex]
+    return start, end, value
+
+
+def assigned_literals(text: str) -> list[tuple[int, int, str, float]]:
+    """The literals of ``text`` as (start, end, value, score of the most sensitive name that receives them)."""
+    holds: dict[str, set[tuple[int, int, str]]] = {}
+    scores: dict[tuple[int, int, str], float] = {}
     for match in _PAIR.finditer(text):
-        name, group = match[1], match.lastindex
-        known = holds.get(match[group], set()) if group == 4 else set()
-        held = known or {match.span(group)}
-        holds[name] = held
-        for span in held:
-            scores[span] = max(scores.get(span, 0.0), name_score(name))
-    return [(start, end, score) for (start, end), score in scores.items()]
+        declared = _DECLARED.search(text, max(0, match.start() - 80), match.start())
+        known = holds.get(match[4], set()) if match.lastindex == 4 else set()
+        held = known or {_whole_literal(text, match)}
+        for name in {match[1], declared[1] if declared else match[1]}:
+            holds[name] = held
+            for literal in held:
+                scores[literal] = max(scores.get(literal, 0.0), name_score(name))
+    for match in _ENTRY.finditer(text) if "value=" in text else ():
+        literal = _whole_literal(text, match)
+        scores[literal] = max(scores.get(literal, 0.0), name_score(match[1]))
+    return [(*literal, score) for literal, score in scores.items()]
 
 
 def _covered(start: int, end: int, spans: list[tuple[int, int]]) -> bool:
@@ -112,8 +132,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     if "=" in text or ":" in text:
         fixed = sorted((s, e) for _, s, e, _ in spans)
         begun = {secret for kind, _, _, secret in spans if kind == ASSIGN}
-        for start, end, score in assigned_literals(text):
-            literal = text[start:end]
+        for start, end, literal, score in assigned_literals(text):
             found = start in begun and " " not in literal or score >= LEAST_SCORE and score * literal_score(literal) >= LEAST_SCORE
             if found and not _covered(start, end, fixed):
                 spans.append((NAMED, start, end, start))

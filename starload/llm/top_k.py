@@ -30,6 +30,8 @@ SCALE = 256
 BLOCK_VECTORS = 2048
 #: Partial lists of a query that one merging step brings together.
 FAN_IN = 32
+#: Shards that a query block meets in one step of the join; their list, 12 bytes each, is broadcast while it is one step.
+SHARDS_AT_ONCE = 100_000
 _EXACT_DOUBLE, _EXACT_LONG = 2.0 ** 53, 2.0 ** 63
 
 
@@ -118,11 +120,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     count = usable.where(is_query).count()
     queries = (usable.where(is_query).select(*row).repartition(max(1, -(-count // BLOCK_VECTORS)), "id").mapInArrow(_blocks, schema)
                .select("length", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")))
-    shards = blocks.select("length", "shard").distinct()
-    tiles = queries.join(shards, "length").join(blocks.drop("length"), "shard").repartition("shard", F.xxhash64("query_ids"))
+    parts = blocks.count()
+    steps = 1 + parts // SHARDS_AT_ONCE
+    shards = blocks.select("length", "shard", F.pmod(F.xxhash64("shard"), F.lit(steps)).alias("step"))
+    queries = queries.withColumn("step", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(steps - 1).cast("bigint"))))
+    tiles = (queries.join(F.broadcast(shards) if steps == 1 else shards, ["length", "step"])
+             .join(blocks.drop("length"), "shard").repartition("shard", F.xxhash64("query_ids")))
     lists = (tiles.select("query_ids", "query_vectors", "ids", "vectors")
              .mapInArrow(_tile_search(k), "query_id bigint, vec_id bigint, score bigint"))
-    parts = blocks.count()
     while parts > FAN_IN:
         parts = -(-parts // FAN_IN)
         lists = _best(lists.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts))), ["query_id", "part"], k).drop("part", "rank")

@@ -42,6 +42,11 @@ _BATCH_BYTES = 8 << 20
 _ID = "urn:page:"
 
 
+def arrow_uri(uri: str) -> str:
+    """``uri`` as pyarrow knows it: the names that Hadoop gives to S3 are translated."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
 def mark_revisits(pages: DataFrame, id_col: str, payload_col: str, url_col: str, least_bytes: int = 0) -> DataFrame:
     """Per page id, url, payload and ``refers_to``: of equal payloads the largest id's is kept, the others refer to it."""
     rows = (pages.select(F.col(id_col).cast("bigint").alias("id"), F.col(url_col).alias("url"),
@@ -78,7 +83,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     attempts that succeeded are listed, so a lost executor leaves no double records.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, root = pafs.FileSystem.from_uri(folder)
+        target, root = pafs.FileSystem.from_uri(arrow_uri(folder))
         target.create_dir(root, recursive=True)
         name = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.warc.gz"
         with target.open_output_stream(f"{root}/{name}", compression=None) as out:
@@ -162,7 +167,7 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES, with_payl
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
         for path, start in ((p.as_py(), s.as_py()) for batch in batches for p, s in zip(*batch.columns, strict=True)):
-            source, inner = pafs.FileSystem.from_uri(path)
+            source, inner = pafs.FileSystem.from_uri(arrow_uri(path))
             rows, waiting = [], 0
             with io.BufferedReader(source.open_input_file(inner), 1 << 20) as file:
                 position = start

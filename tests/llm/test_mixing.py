@@ -52,3 +52,15 @@ def test_taking_the_mix_repeats_rows_and_keeps_columns(spark):
     expected = mixing.mix_sources(docs).agg(F.sum("copies")).first()[0]
     assert taken.count() == expected
     assert mixing.take_mix(docs.where("false")).count() == 0 and mixing.take_mix(docs.where("text is null")).count() == 0
+
+
+def test_documents_without_ids_are_drawn_apart(spark):
+    docs = documents(spark, [(None, " ".join(words(6, i))) for i in range(4000)], ["a" if i % 4 else "b" for i in range(4000)])
+    by_source = mixing.mix_sources(docs).groupBy("row.source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert len(by_source) == 2 and all(abs(r.taken - r.target) <= 6 for r in by_source)
+
+
+def test_long_documents_are_taken_more_often(spark):
+    docs = documents(spark, [(i, " ".join(["word"] * (900 if i % 2 else 30))) for i in range(2000)], ["a" if i % 3 else "b" for i in range(2000)])
+    often = {(r.source, r["size"]): r.copies for r in mixing.mix_sources(docs).groupBy("row.source", "size").agg(F.avg("copies").alias("copies")).collect()}
+    assert all(often[source, 900] > often[source, 30] + 0.1 for source in "ab" if 0.1 < often[source, 900] < 1.9)

@@ -19,14 +19,20 @@ def test_languages_of_held_out_documents(spark):
 
 
 def test_language_without_letters_or_training(spark):
-    docs = documents(spark, [*ODD_ROWS, (20, "123 --- !")])
+    docs = documents(spark, [*ODD_ROWS, (20, "123 --- !"), (21, "\u00bd \u00bc \u00b2\u00b3")])
     trained = language_id.learn_dictionaries(docs, F.lit(True))
     rows = docs.select("doc_id", language_id.identify_languages(F.col("text"), trained).alias("f")).select("doc_id", "f.*").collect()
-    assert {r.doc_id for r in rows if r.lang_pred == "und"} == {1, 2, 3, 20} and all(0 <= r.score <= 1 for r in rows)
+    assert {r.doc_id for r in rows if r.lang_pred == "und"} == {1, 2, 3, 20, 21} and all(0 <= r.score <= 1 for r in rows)
     assert language_id.learn_dictionaries(docs.where("false"), F.lit(True)) == {}
     assert {r[0] for r in docs.select(language_id.identify_languages(F.col("text"), {})["lang_pred"]).collect()} == {"und"}
 
 
+def test_dictionaries_are_not_made_of_shared_openings(spark):
+    docs = documents(spark, [(i, "the same opening " * 500 + f"own{i} words{i} " * 500) for i in range(40)])
+    learned = language_id.learn_dictionaries(docs, F.lit(True))["en"]
+    assert b"the same opening" in learned and b"own words" in learned
+
+
 def test_every_labelled_language_is_learned(spark):
     rows = []
     for lang in range(210):

@@ -53,3 +53,17 @@ def test_odd_vectors(spark):
             (7, [0.5, 0.5]), (10, [1.0, 2.0, 3.0]), (None, [1.0, 1.0]), (8, [2.0 ** 30, -2.0 ** 30]), (15, [2.0 ** 20, 2.0 ** 20])]
     assert search(spark, rows) == plain(rows)
     assert search(spark, []) == [] and search(spark, [(5, [1.0])]) == []
+
+
+def test_no_large_join_on_the_vector_length_alone(spark):
+    """Without automatic broadcasts the blocks still meet by shard, not by the one length that all vectors share."""
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(60)], "vec_id bigint, embedding array<double>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = top_k.top_k(vectors, F.col("vec_id") % 20 == 0, k=2)
+        plan = found._jdf.queryExecution().toString()
+        assert "SortMergeJoin [shard" in plan and "SortMergeJoin [length" not in plan
+        assert {(r.query_id, r.rank, r.vec_id) for r in found.collect()} == {(0, 1, 1), (0, 2, 2), (20, 1, 59), (20, 2, 58), (40, 1, 59), (40, 2, 58)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

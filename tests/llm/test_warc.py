@@ -44,3 +44,7 @@ def test_every_split_size_reads_each_record_once(spark):
 
 def test_no_pages(spark):
     assert warc.archive_round_trip(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_object_store_names_are_translated():
+    assert warc.arrow_uri("s3a://bucket/a/s3a://b") == "s3://bucket/a/s3a://b" and warc.arrow_uri("file:/tmp/x") == "file:/tmp/x"
