@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import (jaccard_join, language_id, mixing, packing, quality_classifier, quality_rules, secret_scan, top_k,
-                          url_filter, warc)
+from starload.llm import (centroid_clusters, fill_in_middle, jaccard_join, language_id, line_dedup, mixing, packing, quality_classifier,
+                          quality_rules, secret_scan, top_k, url_filter, warc)
 
 URL_RULES = (
     url_filter.UrlRule("com", "/", url_filter.ALLOW),
@@ -111,3 +111,23 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     dictionaries = language_id.learn_dictionaries(docs, ~held_out)
     found = docs.select("doc_id", held_out.alias("held_out"), language_id.identify_languages(F.col("text"), dictionaries).alias("found"))
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score", "found.reliable")
+
+
+def rearranged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rearrange every document for learning to fill gaps, with checksums of the output and of the text restored from it."""
+    made = fill_in_middle.rearrange(_table(spark, source_dir, "documents"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return made.select("row.doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of every vector around 40 centroids, with its distance and how tight the clusters are."""
+    found = centroid_clusters.describe(*centroid_clusters.cluster_vectors(_table(spark, source_dir, "embeddings")))
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many lines of every document are repeated in others and dropped, with a checksum of what stays."""
+    kept = line_dedup.drop_repeated_lines(_table(spark, source_dir, "documents"))
+    return kept.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
