@@ -28,7 +28,7 @@ from starload.session import new_run_dir
 
 LEAST_CHARS, LEAST_DOCUMENTS = 20, 3
 #: Repeated keys, and positions to drop, are sent to every executor up to these numbers; beyond them they are joined by shuffling.
-BROADCAST_KEYS, BROADCAST_POSITIONS = 1_000_000, 5_000_000
+BROADCAST_KEYS, BROADCAST_POSITIONS = 1_000_000, 1_000_000
 
 
 def line_key(line: Column) -> Column:
