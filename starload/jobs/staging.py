@@ -57,12 +57,26 @@ def load_csv_staging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def schema_conform(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean and type the customer feed into stg_Customer; fails and publishes nothing on a bad value."""
-    store = fresh_store(spark, "conform")
-    store.replace(plan.STG_CUSTOMER, plan.conform_customer(source(spark, source_dir).feed))
+    """Clean and type the customer feed into stg_Customer, first whole, then without the lines that do not convert.
+
+    A single bad value refuses the whole first load, which is logged as failed
+    and publishes nothing.  Returns what the second load staged.
+    """
+    src, store = source(spark, source_dir), fresh_store(spark, "conform")
+    audited_load(store, TableLoad(plan.STG_CUSTOMER, lambda: plan.conform_customer(src.feed)))
+    second = audited_load(store, TableLoad(plan.STG_CUSTOMER, lambda: plan.convertible_customer(src.feed)))
+    if second["status"] == "Failed":
+        raise RuntimeError(f"{plan.STG_CUSTOMER} was not written: {second['error_message']}")
     return store.read(plan.STG_CUSTOMER)
 
 
+def load_csv_files(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load the six exported CSV files (or folders of files) ``<table>.csv`` in ``csv_dir``; returns a report of the staged columns."""
+    store = fresh_store(spark, "csv-files")
+    plan.load_csv_exports(store, {spec.source: f"{csv_dir.rstrip('/')}/{spec.source}.csv" for spec in plan.CSV_TABLES})
+    return plan.column_report(store, [spec.table for spec in plan.CSV_TABLES])
+
+
 def csv_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the feed rows that convert and quarantine the others with their reason.
 
@@ -112,20 +126,37 @@ def _timestamp_sql(c: str) -> str:
     return f"CASE WHEN regexp_full_match({c}, '{shape}') THEN TRY_CAST({c} AS TIMESTAMP) END"
 
 
-def _quarantine_sql() -> str:
-    ids = ["customer_id", "person_id", "store_id", "territory_id"]
-    typed = ", ".join([f"{_bigint_sql(c)} AS {c}" for c in ids]
+_IDS = ["customer_id", "person_id", "store_id", "territory_id"]
+_BAD = {c: f"(raw_{c} IS NOT NULL AND {c} IS NULL)" for c in [*_IDS, "modified_date"]}
+
+
+def _typed_feed_sql() -> str:
+    typed = ", ".join([f"{_bigint_sql(c)} AS {c}" for c in _IDS]
                       + ["rowguid", "account_number", f"{_timestamp_sql('modified_date')} AS modified_date"]
-                      + ["modified_date AS raw_modified_date"] + [f"{c} AS raw_{c}" for c in ids])
-    bad = {c: f"(raw_{c} IS NOT NULL AND {c} IS NULL)" for c in ids + ["modified_date"]}
-    reason = ("CASE WHEN raw_customer_id IS NULL THEN 'customer_id is NULL' "
-              + " ".join(f"WHEN {bad[c]} THEN 'bad {c}'" for c in ids + ["modified_date"]) + " END")
-    return (f"WITH cleaned AS ({sql.cleaned_feed()}), typed AS (SELECT {typed} FROM cleaned) "
-            f"SELECT customer_id, person_id, store_id, territory_id, rowguid, account_number, modified_date, "
-            f"{reason} AS reject_reason FROM typed")
+                      + ["modified_date AS raw_modified_date"] + [f"{c} AS raw_{c}" for c in _IDS])
+    return f"WITH cleaned AS ({sql.cleaned_feed()}), typed AS (SELECT {typed} FROM cleaned) SELECT {', '.join(CUSTOMER_COLUMNS)}"
+
+
+CSV_QUARANTINE_SQL = (f"{_typed_feed_sql()}, CASE WHEN raw_customer_id IS NULL THEN 'customer_id is NULL' "
+                      + " ".join(f"WHEN {bad} THEN 'bad {c}'" for c, bad in _BAD.items()) + " END AS reject_reason FROM typed")
+SCHEMA_CONFORM_SQL = f"{_typed_feed_sql()} FROM typed WHERE NOT ({' OR '.join(_BAD.values())})"
+
+
+def _column_report_sql() -> str:
+    """Per staged column of the six exported tables, over the tables they were exported from."""
+    parts = []
+    for spec in plan.CSV_TABLES:
+        for name, kind in (column.rsplit(" ", 1) for column in spec.columns.split(", ")):
+            exported = "group_name" if name == "territory_group" else name
+            value = sql.blank_null(sql.clean(exported)) if kind == "string" else exported
+            value = sql.guid(value) if name == "rowguid" else value
+            characters = f"CAST(coalesce(sum(length({value})), 0) AS BIGINT)" if kind == "string" else "CAST(NULL AS BIGINT)"
+            parts.append(f"SELECT '{spec.table}' AS table_name, '{name}' AS column_name, '{kind}' AS data_type, count(*) AS rows_extracted, "
+                         f"count({value}) AS filled_cells, {characters} AS characters FROM {spec.source}")
+    return " UNION ALL ".join(parts)
 
 
-CSV_QUARANTINE_SQL = _quarantine_sql()
+CSV_COLUMN_REPORT_SQL = _column_report_sql()
 
 
 STAGING_RECONCILIATION_SQL = """

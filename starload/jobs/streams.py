@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starload.jobs.common import fresh_store, source
 from starload.plans.sales import warehouse
 from starload.streaming.fact import fact_stream
+from starload.streaming.orders import order_join_stream
 from starload.streaming.staging import dedupe_stream, stage_feed_stream
 
 ORDER_COLUMNS = ["sales_order_id", "order_date", "customer_id", "total_due", "modified_date"]
@@ -42,6 +43,16 @@ def stream_order_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
+def stream_order_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream order headers and order lines to the end and return the lines joined with their headers."""
+    src, store = source(spark, source_dir), fresh_store(spark, "stream-orders")
+    sink = store.table_path("order_lines_stream")
+    query = order_join_stream(spark, (files_of(source_dir, "sales_order_header"), src.header.schema),
+                              (files_of(source_dir, "sales_order_detail"), src.detail.schema), sink, store.table_path("_checkpoints/orders"))
+    query.awaitTermination()
+    return spark.read.parquet(sink)
+
+
 def stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the dimensions, then stream order lines into the fact insert-only; returns the fact."""
     src = source(spark, source_dir)

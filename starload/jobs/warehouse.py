@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starload.jobs.common import fresh_store, source
 from starload.operators.keys import assign_keys, max_key
 from starload.operators.merge import insert_missing, upsert
-from starload.plans.sales import backfill, existing, warehouse as plan
+from starload.plans.sales import as_of, backfill, existing, report, warehouse as plan
 from starload.plans.sales.source import SalesSource
 from starload.sources.store import TableStore
 
@@ -324,6 +324,48 @@ def fact_key_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     return existing.named_fact(store)
 
 
+SALES_REPORT_REFRESH_SQL = f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, brand_name, channel_name, count(DISTINCT sales_order_id) AS order_count,
+       CAST(sum(order_qty) AS BIGINT) AS quantity, CAST(sum(line_total) AS DECIMAL(29,4)) AS sales,
+       count(*) FILTER (NOT EXISTS (SELECT 1 FROM sales_fact_prior p WHERE p.sales_order_id = r.sales_order_id
+                                    AND p.sales_order_detail_id = r.sales_order_detail_id)) AS added_rows
+FROM ({LOAD_EXISTING_WAREHOUSE_SQL}) r
+GROUP BY ALL
+"""
+
+# Without version_key, whose values are open.
+FACT_SALES_AS_OF_SQL = """
+WITH v AS (SELECT customer_id, modified_date AS version_start, person_id, store_id, territory_id FROM sales_customer
+           UNION ALL
+           SELECT customer_id, modified_date, person_id, store_id, territory_id FROM customer_prev p
+           WHERE NOT EXISTS (SELECT 1 FROM sales_customer c WHERE c.customer_id = p.customer_id AND c.modified_date = p.modified_date)),
+     h AS (SELECT DISTINCT sales_order_id, customer_id, order_date FROM sales_order_header),
+     d AS (SELECT DISTINCT sales_order_id, sales_order_detail_id, order_qty, line_total FROM sales_order_detail),
+     e AS (SELECT customer_id, min(version_start) AS earliest FROM v GROUP BY customer_id),
+     s AS (SELECT h.*, coalesce((SELECT max(version_start) FROM v WHERE v.customer_id = h.customer_id AND v.version_start <= h.order_date),
+                                e.earliest) AS version_start FROM h LEFT JOIN e ON e.customer_id = h.customer_id)
+SELECT s.sales_order_id, d.sales_order_detail_id, s.order_date, s.customer_id, s.version_start, v.person_id, v.store_id, v.territory_id,
+       d.order_qty, CAST(round(d.line_total, 4) AS DECIMAL(19,4)) AS line_total
+FROM s JOIN d ON d.sales_order_id = s.sales_order_id
+LEFT JOIN v ON v.customer_id = s.customer_id AND v.version_start = s.version_start
+"""
+
+
+def sales_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report on the stored warehouse, load it from today's sources and count only what that added."""
+    src, store = _loaded(spark, source_dir, "sales-report")
+    existing.adopt_warehouse(src, store)
+    report.refresh_report(store)
+    plan.load_all(src, store)
+    return report.refresh_report(store).drop("through_version")
+
+
+def fact_sales_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the sales fact with each line's customer as it was when ordered."""
+    src, store = _loaded(spark, source_dir, "fact-as-of")
+    return as_of.load_fact_as_of(src, store)
+
+
 MONTHLY_SALES_REPORT_SQL = f"""
 SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS order_month, t.name AS territory_name, b.brand_name, ch.channel_name,
        count(DISTINCT f.sales_order_id) AS order_count, CAST(sum(f.order_qty) AS BIGINT) AS quantity,

@@ -96,15 +96,9 @@ class TableStore:
         return reader.parquet(*paths)
 
     def read_with_version(self, name: str, column: str = "_version") -> DataFrame:
-        """The live versions unioned, each row tagged with its version number."""
-        parts = [self.spark.read.parquet(v.path).withColumn(column, F.lit(v.number))
-                 for v in self.live_versions(name)]
-        if not parts:
-            raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        """The live versions in one scan, each row tagged with the version number that its file's folder names."""
+        number = F.regexp_extract(F.col("_metadata.file_path"), r"/v([0-9]+)-[^/]*/[^/]*$", 1).cast("int")
+        return self.read(name).withColumn(column, number)
 
     def read_latest(self, name: str, key: str | list[str]) -> DataFrame:
         """Per key (one column or several), the row of the latest version that holds it."""

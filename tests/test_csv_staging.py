@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from starload.jobs.common import fresh_store, source
 from starload.plans.sales import staging
 from starload.sources.conform import conform
-from starload.sources.csv import export_csv
+from starload.sources.csv import export_csv, read_csv
 from tests.conftest import data_dir
 
 SCHEMA = T.StructType([
@@ -66,3 +66,34 @@ def test_stage_raw_keeps_dates_as_text(spark):
     raw = staging.raw_customer(src.customer)
     assert dict(raw.dtypes)["modified_date"] == "string"
     assert raw.count() == src.customer.count()
+
+
+def test_exported_files_load_typed_and_a_bad_one_alone_fails(spark, folder):
+    """Lines made up for the test: a quantity that is no number, a territory column named as exports name it."""
+    with open(f"{folder}/sales_order_detail.csv", "w") as file:
+        file.write("sales_order_id,order_qty\n1,2\n1,many\n")
+    with open(f"{folder}/sales_territory.csv", "w") as file:
+        file.write('Group,territory_id,name,sales_ytd\n(Europe),7," France ",12.5000\n,8,,\n')
+    store = fresh_store(spark, "test-exports")
+    log = staging.load_csv_exports(store, {name: f"{folder}/{name}.csv" for name in ("sales_territory", "sales_order_detail", "person")})
+    assert {(e["table_name"], e["rows_extracted"], e["status"]) for e in log} == {
+        ("stg_Person", 0, "Failed"), ("stg_SalesOrderDetail", 0, "Failed"), ("stg_SalesTerritory", 2, "Success")}
+    report = {(r.table_name, r.column_name): tuple(r)[2:] for r in staging.column_report(store, [e["table_name"] for e in log]).collect()}
+    assert len(report) == 13 + 11 + 10 and report["stg_SalesOrderDetail", "order_qty"] == ("int", 0, 0, None)
+    assert report["stg_SalesTerritory", "territory_group"] == ("string", 2, 1, 6) and report["stg_SalesTerritory", "name"] == ("string", 2, 1, 6)
+    assert report["stg_SalesTerritory", "sales_ytd"] == ("decimal(19,4)", 2, 1, None) and report["stg_Person", "title"] == ("string", 0, 0, 0)
+
+
+def test_files_without_line_breaks_are_read_by_several_tasks(spark, folder):
+    with open(f"{folder}/numbers.csv", "w") as file:
+        file.write("n\n" + "".join(f"{n}\n" for n in range(40_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+    try:
+        assert read_csv(spark, f"{folder}/numbers.csv").rdd.getNumPartitions() == 1
+        split = read_csv(spark, f"{folder}/numbers.csv", multi_line=False)
+        assert split.rdd.getNumPartitions() > 1 and split.distinct().count() == 40_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")

@@ -68,6 +68,7 @@ CASES = {
     "fact_change_audit": (audits.fact_change_audit, audits.FACT_CHANGE_AUDIT_SQL),
     "dimension_orphans": (audits.dimension_orphans, audits.DIMENSION_ORPHANS_SQL),
     "load_csv_staging": (staging.load_csv_staging, columns.CSV_INGEST_SQL),
+    "schema_conform": (staging.schema_conform, staging.SCHEMA_CONFORM_SQL),
     "csv_quarantine": (staging.csv_quarantine, staging.CSV_QUARANTINE_SQL),
     "raw_stage": (staging.raw_stage, staging.RAW_STAGE_SQL),
     "csv_export": (staging.csv_export, staging.CSV_EXPORT_SQL),
@@ -77,6 +78,9 @@ CASES = {
     "snapshot_replay": (incremental.snapshot_replay, incremental.SNAPSHOT_REPLAY_SQL),
     "stream_csv_staging": (streams.stream_csv_staging, columns.CSV_INGEST_SQL),
     "stream_order_dedupe": (streams.stream_order_dedupe, streams.STREAM_ORDER_DEDUPE_SQL),
+    "stream_order_join": (streams.stream_order_join, lookups.ORDER_LINES_SQL),
+    "sales_report_refresh": (warehouse.sales_report_refresh, warehouse.SALES_REPORT_REFRESH_SQL),
+    "fact_sales_as_of": (lambda spark, folder: warehouse.fact_sales_as_of(spark, folder).drop("version_key"), warehouse.FACT_SALES_AS_OF_SQL),
     "staging_reconciliation": (staging.staging_reconciliation, staging.STAGING_RECONCILIATION_SQL),
     "late_line_report": (profiling.late_line_report, profiling.LATE_LINE_REPORT_SQL),
     "email_quality_profile": (profiling.email_quality_profile, profiling.EMAIL_QUALITY_PROFILE_SQL),

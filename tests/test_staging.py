@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload.jobs import staging as jobs
-from starload.jobs.common import fresh_store, source
+from starload.jobs.common import STORE_CONF, fresh_store, source
 from starload.plans.audit import RUN_LOG, TableLoad, audited_load
 from starload.plans.sales import staging
 from starload.sources.csv import clean_cells, export_csv, read_csv
-from tests.conftest import data_dir
+from starload.sources.store import TableStore
+from tests.conftest import data_dir, rows_of
 
 
 def test_load_staging_log_and_stamp(spark):
@@ -85,7 +86,7 @@ def test_csv_export_round_trip_keeps_values(spark, tmp_path):
     assert [tuple(r) for r in back] == [("1", " lead", 'q"uote', "a,b", "x\ny", None, "2024-01-02 03:04:05.006")]
 
 
-def test_schema_conform_fails_on_a_bad_value_and_types_good_rows(spark, folder):
+def test_schema_conform_refuses_a_load_with_a_bad_value_and_types_good_rows(spark, folder):
     good = [("1", "10", None, "3", "0123ABCD456789ABCDEF0123456789AB", "AC1", "2024-01-02"),
             (" (2) ", None, "+5", None, None, "AC2", "2024-01-02 10:11:12.5")]
     cols = "customer_id string, person_id string, store_id string, territory_id string, rowguid string, " \
@@ -97,8 +98,28 @@ def test_schema_conform_fails_on_a_bad_value_and_types_good_rows(spark, folder):
     bad_folder = f"{folder}/bad"
     spark.createDataFrame(good + [("3", None, None, None, None, "AC3", "2024/01/02")], cols).write.parquet(
         f"{bad_folder}/customer_feed.parquet")
-    with pytest.raises(Exception, match="does not convert"):
-        jobs.schema_conform(spark, bad_folder)
+    spark.conf.set(STORE_CONF, f"{folder}/store")
+    try:
+        assert sorted(jobs.schema_conform(spark, bad_folder).collect()) == rows
+    finally:
+        spark.conf.unset(STORE_CONF)
+    store = TableStore(spark, f"{folder}/store")
+    log = store.read(RUN_LOG).orderBy("start_time").collect()
+    assert [(r.status, r.rows_extracted) for r in log] == [("Failed", 0), ("Success", 2)]
+    assert "does not convert" in log[0].error_message and len(store.live_versions("stg_Customer")) == 1
+
+
+def test_extra_tables_are_staged_whole(spark, folder):
+    spark.conf.set(STORE_CONF, f"{folder}/store")
+    try:
+        log = {r.table_name: r.rows_extracted for r in jobs.load_staging_extra(spark, data_dir("sf0.001")).collect()}
+    finally:
+        spark.conf.unset(STORE_CONF)
+    src, store = source(spark, data_dir("sf0.001")), TableStore(spark, f"{folder}/store")
+    for table, given in (("stg_Product", src.product), ("stg_ProductCategory", src.category)):
+        kept = store.read(table)
+        assert rows_of(kept.drop("etl_load_date")) == rows_of(given) and log[table] == given.count()
+        assert kept.select("etl_load_date").distinct().count() == 1
 
 
 def test_csv_quarantine_reasons(spark, folder):

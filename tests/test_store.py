@@ -71,3 +71,13 @@ def test_changes_are_only_appended_and_compaction_keeps_the_latest_rows(spark, s
     assert len(store.live_versions("copy")) == 1 and store.read("copy").count() == 5
     got = sorted(tuple(r) for r in current_rows(store, "copy", "id").collect())
     assert got == [(0, "v0"), (1, "v0"), (2, "v0"), (3, "v0"), (4, "v39")]
+
+
+def test_many_versions_are_read_in_one_scan(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for number in range(12):
+        store.append("t", spark.createDataFrame([(number % 5, number)], "k int, n int"))
+    latest = store.read_latest("t", "k")
+    assert {(r.k, r.n) for r in latest.collect()} == {(0, 10), (1, 11), (2, 7), (3, 8), (4, 9)}
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1 and "Union" not in plan

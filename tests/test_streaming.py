@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
+from starload.jobs import lookups
+from starload.jobs.common import source
 from starload.jobs.streams import ORDER_COLUMNS, files_of
 from starload.sources.csv import clean_cells
+from starload.streaming.orders import order_join_stream
 from starload.streaming.staging import dedupe_stream, stage_feed_stream
-from tests.conftest import data_dir
+from tests.conftest import data_dir, rows_of, sql_rows
 
 
 def split_into_files(spark, folder, table, parts, target):
@@ -79,3 +83,32 @@ def test_dedupe_stream_keeps_seen_ids_across_a_restart(spark, tmp_path):
     got = spark.read.parquet(sink)
     assert got.count() == got.select("sales_order_id").distinct().count()
     assert got.count() == header.select("sales_order_id").distinct().count()
+
+
+def test_order_join_finds_partners_across_batches_and_restarts(spark, tmp_path, duck_views):
+    """All lines come before the first header, some headers only after a restart, and one file of each comes twice."""
+    folder = data_dir("sf0.001")
+    src = source(spark, folder)
+    sides = {}
+    for table in ("sales_order_header", "sales_order_detail"):
+        split_into_files(spark, folder, table, 3, str(tmp_path / table))
+        sides[table] = sorted((tmp_path / table).glob("*.parquet"))
+    late = tmp_path / "late"
+    late.mkdir()
+    for file in sides["sales_order_header"][1:]:
+        file.rename(late / file.name)
+
+    def run():
+        query = order_join_stream(spark, (f"{tmp_path}/sales_order_header/*.parquet", src.header.schema),
+                                  (f"{tmp_path}/sales_order_detail/*.parquet", src.detail.schema), f"{tmp_path}/out", f"{tmp_path}/progress")
+        query.awaitTermination()
+        return rows_of(spark.read.parquet(f"{tmp_path}/out"))
+
+    expected = sql_rows(duck_views(folder), lookups.ORDER_LINES_SQL)
+    first = run()
+    assert 0 < len(first) < len(expected)
+    for file in late.iterdir():
+        shutil.copytree(file, tmp_path / "sales_order_header" / file.name)
+    shutil.copytree(sides["sales_order_header"][0], tmp_path / "sales_order_header" / "again.parquet")
+    shutil.copytree(sides["sales_order_detail"][0], tmp_path / "sales_order_detail" / "again.parquet")
+    assert run() == expected

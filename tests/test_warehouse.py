@@ -47,8 +47,8 @@ def test_restart_after_a_stopped_fact_write(spark, duck_views):
     last_order = src.header.agg(F.max("sales_order_id")).first()[0]
     stop = F.when(F.col("sales_order_id") == last_order, F.raise_error(F.lit("stopped")))
     broken = warehouse.fact_candidates(src, store).withColumn("order_qty", F.coalesce(stop.cast("int"), "order_qty"))
-    with pytest.raises(Exception):
-        warehouse.insert_new_lines(store, broken)
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.insert_new_lines(store, broken, src.detail)
     assert not store.exists(warehouse.FACT_SALES)
     fact = warehouse.load_all(src, store, src.customer_dim_prior)
     assert fact_rows(fact) == expected_fact(duck_views, folder)
