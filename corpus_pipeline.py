@@ -6,6 +6,12 @@
 Each stage works on what the one before it kept, written as Parquet to the
 shared folder in between, so that a lost executor repeats one stage at most.
 All stages but the last return documents with unchanged columns.
+
+Defined results: NULL, empty and wordless texts fail the quality rules and go
+in the first stage, so no later stage meets them; of rows that repeat a text
+one stays, that with the smallest id, and rows with a NULL id only if no other
+has one; extra columns pass through until packing; an empty table gives no
+sequences.
 """
 
 from __future__ import annotations
