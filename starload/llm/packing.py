@@ -39,7 +39,9 @@ POOL_PIECES = 512
 #: Words whose tokens a Python worker remembers, at about 250 bytes each.
 CACHED_WORDS = 600_000
 #: Bytes of text that are tokenized together (a longer text alone).
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
+#: Words that are encoded at once; the tokenizer needs about 500 bytes for each meanwhile.
+WORDS_AT_ONCE = 4096
 _BATCH_TOKENS = 1 << 20
 _MARK = "\0"
 
@@ -60,15 +62,16 @@ class WordTokenizer:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _learn(self, words: list[str]) -> None:
-        """Encode ``words`` as one text, with a mark behind each that tells where its ids end."""
+        """Encode ``words`` as long texts, with a mark behind each that tells where its ids end."""
         odd = [w for w in words if _MARK in w]
         if odd:
             self._known.update((w, np.array(self._encode(w), dtype="<u4").tobytes()) for w in odd)
             words = [w for w in words if _MARK not in w]
-        ids = np.array(self._encode(f" {_MARK} ".join([*words, ""])), dtype="<u4")
-        packed, ends = ids.tobytes(), (np.flatnonzero(ids == self._mark) * 4).tolist()
-        starts = [0, *[end + 4 for end in ends]]
-        self._known.update((w, packed[start:end]) for w, start, end in zip(words, starts, ends, strict=False))
+        for part in itertools.batched(words, WORDS_AT_ONCE):
+            ids = np.array(self._encode(f" {_MARK} ".join([*part, ""])), dtype="<u4")
+            packed, ends = ids.tobytes(), (np.flatnonzero(ids == self._mark) * 4).tolist()
+            starts = [0, *[end + 4 for end in ends]]
+            self._known.update((w, packed[start:end]) for w, start, end in zip(part, starts, ends, strict=False))
 
     def ids(self, texts: Sequence[str | None]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers.
