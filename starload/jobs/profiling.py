@@ -10,8 +10,9 @@ from starload.functions.text import (
 )
 from starload.jobs import sql
 from starload.jobs.common import source
-from starload.operators import profile
+from starload.operators import profile, references
 from starload.operators.joins import bounded_broadcast
+from starload.operators.similar_names import similar_name_groups
 from starload.plans.sales import warehouse
 from starload.plans.sales.source import SMALL_LOOKUP_ROWS
 from starload.sources.csv import clean_cells
@@ -293,3 +294,24 @@ def csv_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return copies.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("lines"),
                       F.count(F.lit(1)).alias("distinct_lines"),
                       F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("bigint").alias("repeated_lines"))
+
+
+# Every table whose id columns may refer to another one.
+REFERENCE_TABLES = ("sales_customer", "customer_prev", "person", "email_address", "sales_territory", "store", "sales_order_header",
+                    "sales_order_detail", "product", "product_subcategory", "product_category", "customer_dim_prior", "brand_dim_prior",
+                    "channel_dim_prior", "sales_fact_prior")
+
+
+def column_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the values of every id column occur in every key column of any table."""
+    src = source(spark, source_dir)
+    return references.column_references({name: src.table(name) for name in REFERENCE_TABLES})
+
+
+def duplicate_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores entered more than once under names a character apart at most, with the customer accounts of each."""
+    src = source(spark, source_dir)
+    groups = similar_name_groups(src.table("store").select("business_entity_id", "name"), "business_entity_id", "name")
+    accounts = src.customer.groupBy(F.col("store_id").alias("business_entity_id")).agg(F.count("*").alias("customer_count"))
+    return (groups.join(accounts, "business_entity_id", "left")
+            .select("business_entity_id", "group_id", "group_size", "name", F.coalesce("customer_count", F.lit(0)).alias("customer_count")))
