@@ -22,6 +22,10 @@ from starload.llm import jaccard_join, jobs, mixing, packing, quality_rules, sec
 from starload.session import new_run_dir
 
 
+#: Words that packing remembers: few, because the Python processes of the other stages share the executors' memory.
+CACHED_WORDS = 100_000
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return quality_rules.keep_good(docs)
@@ -44,7 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of token sequences, with their ids."""
-    return packing.pack_documents(docs, jobs.tokenizer_path())
+    return packing.pack_documents(docs, jobs.tokenizer_path(), cached_words=CACHED_WORDS)
 
 
 STAGES = [

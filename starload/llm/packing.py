@@ -73,15 +73,15 @@ class WordTokenizer:
             starts = [0, *[end + 4 for end in ends]]
             self._known.update((w, packed[start:end]) for w, start, end in zip(part, starts, ends, strict=False))
 
-    def ids(self, texts: Sequence[str | None]) -> list[bytes]:
+    def ids(self, texts: Sequence[str | None], most_known: int = CACHED_WORDS) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers.
 
-        When the memory is full, the words that came last leave it: frequent
-        words come early.
+        When more than ``most_known`` words are remembered, those that came last
+        are forgotten: frequent words come early.
         """
         known, split = self._known, [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(known) > CACHED_WORDS:
-            for word in list(itertools.islice(reversed(known), CACHED_WORDS // 2)):
+        if len(known) > most_known:
+            for word in list(itertools.islice(reversed(known), len(known) - most_known // 2)):
                 del known[word]
         new = set().union(*split).difference(known)
         if new:
@@ -151,8 +151,11 @@ def fill_windows(lengths: Sequence[int], capacity: int = CAPACITY) -> list[list[
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-                   capacity: int = CAPACITY) -> DataFrame:
-    """One row per piece: id, start, length, ids (binary, unsigned 32-bit), doc_tokens, sequence_id and offset."""
+                   capacity: int = CAPACITY, cached_words: int = CACHED_WORDS) -> DataFrame:
+    """One row per piece: id, start, length, ids (binary, unsigned 32-bit), doc_tokens, sequence_id and offset.
+
+    Fewer ``cached_words`` take less memory and more time.
+    """
     id_type = docs.schema[id_col].dataType.simpleString()
     names = [id_col, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
@@ -197,7 +200,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         for rows in batches:
             id_arrow = rows.schema.field(0).type
             slices = (rows.slice(first, last - first) for first, last in text_slices(rows.column(1), SLICE_BYTES))
-            for key, ids in (pair for part in slices for pair in zip(part.column(0).to_pylist(), tokenizer.ids(part.column(1).to_pylist()), strict=True)):
+            for key, ids in (pair for part in slices for pair in zip(part.column(0).to_pylist(), tokenizer.ids(part.column(1).to_pylist(), cached_words), strict=True)):
                 ids += end
                 total = len(ids) // 4
                 for start in range(0, total, capacity):
