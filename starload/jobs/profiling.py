@@ -9,9 +9,11 @@ from starload.functions.text import (
     ISO_DATE_PREFIX, blank_to_null, channel_label, date_shape, format_timestamp, strip_whitespace,
 )
 from starload.jobs import sql
-from starload.jobs.common import source
-from starload.operators import profile, references
+from starload.jobs.common import fresh_store, source
+from starload.operators import candidate_keys as keys
+from starload.operators import profile, profile_history, references
 from starload.operators.joins import bounded_broadcast
+from starload.operators.patterns import text_patterns
 from starload.operators.similar_names import similar_name_groups
 from starload.plans.sales import warehouse
 from starload.plans.sales.source import SMALL_LOOKUP_ROWS
@@ -315,3 +317,50 @@ def duplicate_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     accounts = src.customer.groupBy(F.col("store_id").alias("business_entity_id")).agg(F.count("*").alias("customer_count"))
     return (groups.join(accounts, "business_entity_id", "left")
             .select("business_entity_id", "group_id", "group_size", "name", F.coalesce("customer_count", F.lit(0)).alias("customer_count")))
+
+
+# Tables that are merged from repeated deliveries, so that their key matters.
+KEYED_TABLES = ("customer_feed", "sales_customer", "email_address", "sales_order_detail", "sales_fact_prior")
+
+
+def candidate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The smallest column sets that identify a row of each merged table, to choose the key of the merge by."""
+    src = source(spark, source_dir)
+    found = [(table, ",".join(key), len(key)) for table in KEYED_TABLES for key in keys.candidate_keys(src.table(table))]
+    return spark.createDataFrame(found, "table_name string, column_names string, column_count int")
+
+
+COLUMN_PATTERNS_SQL = r"""
+WITH cells AS (FROM customer_feed UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))),
+     counted AS (SELECT column_name, cell, count(*) AS lines FROM cells GROUP BY ALL),
+     shaped AS (SELECT *, regexp_replace(cell, '[\p{L}\p{Nd}]', 'X', 'g') AS build,
+                regexp_replace(regexp_replace(cell, '\p{Nd}', '9', 'g'), '\p{L}', 'A', 'g') AS shape FROM counted),
+     places AS (SELECT column_name, build, shape, unnest(range(1, length(shape) + 1)) AS place FROM shaped),
+     merged AS (SELECT column_name, build, place, min(shape[place]) AS low, max(shape[place]) AS high FROM places GROUP BY ALL),
+     patterns AS (SELECT column_name, build, string_agg(CASE WHEN low = high THEN low ELSE 'X' END, '' ORDER BY place) AS pattern
+                  FROM merged GROUP BY ALL)
+SELECT s.column_name, CASE WHEN s.build IS NOT NULL THEN coalesce(any_value(p.pattern), '') END AS pattern,
+       CAST(sum(s.lines) AS BIGINT) AS line_count, count(s.cell) AS distinct_values
+FROM shaped s LEFT JOIN patterns p ON p.column_name = s.column_name AND p.build = s.build
+GROUP BY s.column_name, s.build
+"""
+
+
+def column_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The formats behind each column of the raw customer feed, with the lines and distinct values of each."""
+    return text_patterns(_feed(spark, source_dir))
+
+
+ORDER_LINE_PROFILES = "profile_SalesOrderDetail"
+
+
+def column_profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profiles of the order lines by month of change: each month alone and together with all earlier ones.
+
+    The months are profiled in one pass over the lines and stored; everything
+    over several months comes from the stored profiles.
+    """
+    store = fresh_store(spark, "profiles")
+    month = F.trunc("modified_date", "month")
+    profile_history.add_profiles(store, ORDER_LINE_PROFILES, source(spark, source_dir).detail, month)
+    return profile_history.profile_history(store, ORDER_LINE_PROFILES).withColumnRenamed("load", "load_month")

@@ -36,6 +36,12 @@ def load_staging_extra(spark: SparkSession, source_dir: str) -> DataFrame:
     return log_frame(spark, entries)
 
 
+def load_staging_offers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reload the sales reason, offer, offer-product and store staging tables; returns the run log."""
+    store = fresh_store(spark, "staging-offers")
+    return log_frame(spark, plan.load_staging(source(spark, source_dir), store, plan.OFFER_TABLES, run_clock()))
+
+
 def run_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the order headers into staging and return the run-log row of that load."""
     src = source(spark, source_dir)

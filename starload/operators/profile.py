@@ -63,6 +63,16 @@ def ranked(df: DataFrame, order_by: Sequence[Column], position: str = "position"
     return assign_keys(df, position, order_by)
 
 
+def sketchable(name: str, dtype: str) -> Column:
+    """Column ``name`` in a type that sketches of distinct values take."""
+    c = F.col(name)
+    if dtype in ("bigint", "int"):
+        return c
+    if dtype in ("smallint", "tinyint"):
+        return c.cast("int")
+    return F.concat(F.lit("="), c.cast("string"))  # sketches ignore empty strings
+
+
 def column_cardinality(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct non-NULL values of every column, in one pass.
 
@@ -70,14 +80,6 @@ def column_cardinality(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     The sketch keeps exact hashes while a column has few values, so small
     counts come out exact.  Columns of other types are sketched as text.
     """
-    def sketchable(name: str, dtype: str) -> Column:
-        c = F.col(name)
-        if dtype in ("bigint", "int"):
-            return c
-        if dtype in ("smallint", "tinyint"):
-            return c.cast("int")
-        return F.concat(F.lit("="), c.cast("string"))  # the sketch ignores empty strings
-
     aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(sketchable(n, t), lg_config_k)).alias(n)
             for n, t in df.dtypes]
     wide = df.agg(*aggs)

@@ -53,6 +53,13 @@ EXTRA_TABLES = [
     StagingSpec("stg_Product", "product"),
     StagingSpec("stg_ProductCategory", "product_category"),
 ]
+# Sales reasons, offers and stores, staged by a third load.
+OFFER_TABLES = [
+    StagingSpec("stg_SalesReason", "sales_reason"),
+    StagingSpec("stg_SpecialOffer", "special_offer"),
+    StagingSpec("stg_SpecialOfferProduct", "special_offer_product"),
+    StagingSpec("stg_Store", "store", documents=("demographics",)),
+]
 
 
 def staged(src: SalesSource, spec: StagingSpec, at: _dt.datetime,
