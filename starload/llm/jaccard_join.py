@@ -24,10 +24,11 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.signature_tree import outline, possible_pairs, similar_links
@@ -42,11 +43,27 @@ CELL_ROWS, CELLS = 3, 38
 BLOCK = 1024
 #: Ids of documents with candidates are sent to every executor up to this number, so that texts need not move.
 BROADCAST_IDS = 1_000_000
+#: Bytes of rows that a Python worker gets at once: texts and token sets are long, and both sides hold a batch whole.
+BATCH_BYTES = 4 << 20
+_BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _PAIRS = 1 << 16
 _MULTIPLIERS = mix(np.arange(1, CELL_ROWS * CELLS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run meanwhile hand rows to Python in batches of ``BATCH_BYTES``, unless the session sets a limit itself."""
+    given = spark.conf.get(_BATCH_CONF, None)
+    if given is None:
+        spark.conf.set(_BATCH_CONF, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if given is None:
+            spark.conf.unset(_BATCH_CONF)
+
+
 def _sets_of(batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray]]]:
     texts = batch.column(1)
     for first, last in text_slices(texts):
@@ -269,7 +286,9 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: its id, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
-    return _grouped(docs, id_col, text_col).select(F.col("id").alias(id_col), "n_shingles", "component_id")
+    with _small_batches(docs.sparkSession):
+        rows = _grouped(docs, id_col, text_col)
+    return rows.select(F.col("id").alias(id_col), "n_shingles", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -281,7 +300,8 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
     count as one document, and all rows with a NULL id stay.
     """
     key, leader = unused_name(docs, "key"), unused_name(docs, "leader")
-    rows = _grouped(docs, id_col, text_col)
+    with _small_batches(docs.sparkSession):
+        rows = _grouped(docs, id_col, text_col)
     # Rows without a component lead themselves; among the others NULL ids come last.
     group = F.coalesce("component", F.col("row_key").cast("string").cast("binary"))
     leaders = (rows.where(F.col("component").isNotNull() | F.col("id").isNotNull()).groupBy(group.alias("group"))
