@@ -27,7 +27,7 @@ def stream_csv_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     store = fresh_store(spark, "stream-csv")
     sink = store.table_path("stg_Customer_stream")
     query = stage_feed_stream(spark, files_of(source_dir, "customer_feed"), src.feed.schema, sink,
-                              store.table_path("_checkpoints/csv"))
+                              store.table_path("_checkpoints/csv"), files_per_batch=None)
     query.awaitTermination()
     return spark.read.parquet(sink)
 
@@ -38,7 +38,7 @@ def stream_order_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     store = fresh_store(spark, "stream-dedupe")
     sink = store.table_path("orders_once")
     query = dedupe_stream(spark, files_of(source_dir, "sales_order_header"), src.header.schema, "sales_order_id",
-                          ORDER_COLUMNS, sink, store.table_path("_checkpoints/dedupe"))
+                          ORDER_COLUMNS, sink, store.table_path("_checkpoints/dedupe"), files_per_batch=None)
     query.awaitTermination()
     return spark.read.parquet(sink)
 

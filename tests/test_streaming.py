@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
-from starload.jobs import lookups
-from starload.jobs.common import source
+from starload.jobs import lookups, streams
+from starload.jobs.common import STORE_CONF, source
 from starload.jobs.streams import ORDER_COLUMNS, files_of
 from starload.sources.csv import clean_cells
 from starload.streaming.orders import order_join_stream
@@ -112,3 +113,23 @@ def test_order_join_finds_partners_across_batches_and_restarts(spark, tmp_path,
     shutil.copytree(sides["sales_order_header"][0], tmp_path / "sales_order_header" / "again.parquet")
     shutil.copytree(sides["sales_order_detail"][0], tmp_path / "sales_order_detail" / "again.parquet")
     assert run() == expected
+
+
+@pytest.mark.parametrize(("job", "table", "progress"), [
+    (streams.stream_csv_staging, "customer_feed", "csv"),
+    (streams.stream_order_dedupe, "sales_order_header", "dedupe"),
+])
+def test_small_files_that_wait_share_a_batch(spark, tmp_path, job, table, progress):
+    folder, copy = data_dir("sf0.001"), tmp_path / "source"
+    copy.mkdir()
+    for name in os.listdir(folder):
+        if name != f"{table}.parquet":
+            os.symlink(os.path.join(folder, name), copy / name)
+    spark.read.parquet(f"{folder}/{table}.parquet").repartition(5).write.parquet(f"{copy}/{table}.parquet")
+    spark.conf.set(STORE_CONF, str(tmp_path / "store"))
+    try:
+        assert not job(spark, str(copy)).isEmpty()
+    finally:
+        spark.conf.unset(STORE_CONF)
+    commits = [f for f in os.listdir(tmp_path / "store" / "_checkpoints" / progress / "commits") if f.isdigit()]
+    assert commits == ["0"]
