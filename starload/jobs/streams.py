@@ -48,7 +48,8 @@ def stream_order_join(spark: SparkSession, source_dir: str) -> DataFrame:
     src, store = source(spark, source_dir), fresh_store(spark, "stream-orders")
     sink = store.table_path("order_lines_stream")
     query = order_join_stream(spark, (files_of(source_dir, "sales_order_header"), src.header.schema),
-                              (files_of(source_dir, "sales_order_detail"), src.detail.schema), sink, store.table_path("_checkpoints/orders"))
+                              (files_of(source_dir, "sales_order_detail"), src.detail.schema), sink, store.table_path("_checkpoints/orders"),
+                              files_per_batch=None)
     query.awaitTermination()
     return spark.read.parquet(sink)
 

@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starload.streaming.staging import prefer_rocksdb_state
+from starload.streaming.staging import arriving_files, prefer_rocksdb_state
 
 HEADER_COLUMNS = ("sales_order_id", "customer_id", "online_order_flag", "order_date")
 LINE_COLUMNS = ("sales_order_id", "sales_order_detail_id", "product_id", "order_qty", "unit_price", "line_total")
 
 
 def order_join_stream(spark: SparkSession, headers: tuple[str, StructType], lines: tuple[str, StructType], sink: str, checkpoint: str,
-                      files_per_batch: int = 1, once: bool = True) -> StreamingQuery:
+                      files_per_batch: int | None = 1, once: bool = True) -> StreamingQuery:
     """Start a stream that writes each order line with its header's columns to ``sink`` as soon as both are there.
 
     ``headers`` and ``lines`` are the files of either side and their schema.
@@ -31,8 +31,7 @@ def order_join_stream(spark: SparkSession, headers: tuple[str, StructType], line
     """
     def arriving(side: tuple[str, StructType], columns: Sequence[str], key: list[str]) -> DataFrame:
         files, schema = side
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(files)
-        return stream.select(*columns).dropDuplicates(key)
+        return arriving_files(spark, files, schema, files_per_batch).select(*columns).dropDuplicates(key)
 
     prefer_rocksdb_state(spark)
     joined = (arriving(headers, HEADER_COLUMNS, ["sales_order_id"])
