@@ -60,6 +60,6 @@ def stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     store = fresh_store(spark, "stream-fact")
     warehouse.load_dimensions(src, store, src.customer_dim_prior)
     query = fact_stream(src, store, files_of(source_dir, "sales_order_detail"), src.detail.schema,
-                        store.table_path("_checkpoints/fact"))
+                        store.table_path("_checkpoints/fact"), files_per_batch=None)
     query.awaitTermination()
     return store.read(warehouse.FACT_SALES, warehouse.FACT_SCHEMA)

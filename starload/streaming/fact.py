@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from starload.plans.sales import warehouse
 from starload.plans.sales.source import SalesSource
 from starload.sources.store import TableStore
+from starload.streaming.staging import arriving_files
 
 
 KEYED_HEADERS = "fact_stream_headers"
@@ -39,10 +40,10 @@ def prepare(src: SalesSource, store: TableStore) -> None:
 
 
 def fact_stream(src: SalesSource, store: TableStore, files: str, schema: StructType, checkpoint: str,
-                files_per_batch: int = 1, once: bool = True) -> StreamingQuery:
+                files_per_batch: int | None = 1, once: bool = True) -> StreamingQuery:
     """Start a stream of order-line files into the fact; the dimensions must be published."""
     prepare(src, store)
-    stream = src.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(files)
+    stream = arriving_files(src.spark, files, schema, files_per_batch)
     writer = (stream.writeStream.foreachBatch(lambda batch, _: insert_batch(src, store, batch))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")

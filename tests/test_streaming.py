@@ -119,6 +119,7 @@ def test_order_join_finds_partners_across_batches_and_restarts(spark, tmp_path,
     (streams.stream_csv_staging, "customer_feed", "csv"),
     (streams.stream_order_dedupe, "sales_order_header", "dedupe"),
     (streams.stream_order_join, "sales_order_detail", "orders"),
+    (streams.stream_fact_sales, "sales_order_detail", "fact"),
 ])
 def test_small_files_that_wait_share_a_batch(spark, tmp_path, job, table, progress):
     folder, copy = data_dir("sf0.001"), tmp_path / "source"
