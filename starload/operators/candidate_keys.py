@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Column sets that share a pass over the table; each multiplies the rows that are grouped before they are summed up.
 SETS_AT_ONCE = 32
+#: Pairs of rows that are looked up, at most, for each set that fails; the more, the fewer sets are left to test.
+EXAMPLES = 32
 
 
 def smallest_hitting_sets(groups: Iterable[frozenset[int]]) -> set[frozenset[int]]:
@@ -29,24 +31,32 @@ def smallest_hitting_sets(groups: Iterable[frozenset[int]]) -> set[frozenset[int
     return found
 
 
-def _differences(table: DataFrame, sets: list[frozenset[int]]) -> dict[frozenset[int], frozenset[int]]:
-    """Per set that fails to identify rows, the columns in which some rows that agree on it differ.
+def _differences(table: DataFrame, sets: list[frozenset[int]]) -> dict[frozenset[int], set[frozenset[int]]]:
+    """Per set that fails to identify rows, the columns in which some pairs of rows that agree on it differ.
 
-    Rows are grouped by their values, so a set never fails wrongly.  Within a
-    group, 64-bit hashes tell whether a column holds different values.
+    Only 64-bit hashes are shuffled: one of a row's values in the set and one of
+    the whole row.  The few pairs that serve as examples are then looked up
+    column by column, so a set never fails because two hashes happen to be equal.
     """
-    names = [f"c{i}" for i in range(len(table.columns))]
-    used = [i for i in range(len(names)) if any(i in s for s in sets)]
-    rows = table.toDF(*names)
-    hashed = rows.select(*[names[i] for i in used], *[F.xxhash64(n, F.col(n).isNull()).alias(f"h{n}") for n in names])
-    differs = [F.when(F.min(f"h{n}") != F.max(f"h{n}"), F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint") for i, n in enumerate(names)]
-    groups = hashed.groupingSets([[F.col(names[i]) for i in sorted(s)] for s in sets], *[names[i] for i in used]).agg(
-        F.grouping_id().alias("left_out"), sum(differs[1:], differs[0]).alias("differing"))
-    # The fewer columns differ, the more sets the group rules out.
-    failed = (groups.where("differing != 0").groupBy("left_out")
-              .agg(F.min(F.struct(F.bit_count("differing"), "differing")).getField("differing").alias("differing")))
-    codes = {sum(1 << (len(used) - 1 - at) for at, i in enumerate(used) if i not in s): s for s in sets}
-    return {codes[row.left_out]: frozenset(i for i in range(len(names)) if row.differing >> i & 1) for row in failed.collect()}
+    def hashed(columns: Iterable[int]) -> Column:
+        return F.xxhash64(*[part for i in sorted(columns) for part in (F.col(f"c{i}"), F.col(f"c{i}").isNull())])
+
+    width = len(table.columns)
+    rows = table.toDF(*[f"c{i}" for i in range(width)]).withColumn("row", hashed(range(width)))
+    pairs = (rows.select("row", F.posexplode(F.array(*[hashed(s) for s in sets])).alias("at", "value"))
+             .groupBy("at", "value").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low != high")
+             .groupBy("at", F.pmod("low", F.lit(EXAMPLES))).agg(F.min(F.struct("low", "high")).alias("pair")).select("at", "pair.*").collect())
+    if not pairs:
+        return {}
+    wanted = table.sparkSession.createDataFrame([(row,) for row in {row for pair in pairs for row in (pair.low, pair.high)}], "row bigint")
+    cells = F.array(*[hashed([i]) for i in range(width)])
+    found = dict(rows.join(F.broadcast(wanted), "row").groupBy("row").agg(F.first(cells)).collect())
+    failed = {}
+    for at, low, high in pairs:
+        differing = frozenset(i for i, (a, b) in enumerate(zip(found[low], found[high])) if a != b)
+        if not differing & sets[at]:
+            failed.setdefault(sets[at], set()).add(differing)
+    return failed
 
 
 def candidate_keys(table: DataFrame) -> list[list[str]]:
@@ -64,5 +74,7 @@ def candidate_keys(table: DataFrame) -> list[list[str]]:
         tested = sorted(untested, key=sorted)[:SETS_AT_ONCE]
         failed = _differences(table, tested)
         keys.update(s for s in tested if s not in failed)
-        groups.extend(set(failed.values()))
+        # The fewer columns differ, the more sets a pair rules out.
+        pairs = set(groups).union(*failed.values())
+        groups = [p for p in pairs if not any(other < p for other in pairs)]
     return [[table.columns[i] for i in sorted(key)] for key in sorted(keys, key=lambda k: (len(k), sorted(k)))]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload.jobs import profiling, staging
+from starload.operators import candidate_keys as key_search
 from starload.operators.candidate_keys import candidate_keys, smallest_hitting_sets
 from starload.operators.patterns import text_patterns
 from starload.operators.profile_history import add_profiles, profile_history
@@ -48,6 +49,13 @@ def test_candidate_keys_of_small_tables(spark, rows):
     assert [tuple(k) for k in candidate_keys(table)] == plain_keys(table.columns, rows)
 
 
+def test_a_pass_finds_several_pairs_for_a_set_that_fails(spark):
+    table = spark.createDataFrame([(n, n * (side if n < 50 else 1), n * (side if n >= 50 else 1)) for n in range(1, 100) for side in (1, 2)],
+                                  "a bigint, b bigint, c bigint")
+    found = key_search._differences(table, [frozenset({0}), frozenset({0, 1, 2})])
+    assert found == {frozenset({0}): {frozenset({1}), frozenset({2})}}
+
+
 def test_smallest_hitting_sets():
     groups = [frozenset({0, 1}), frozenset({1, 2}), frozenset({3})]
     assert smallest_hitting_sets(groups) == {frozenset({1, 3}), frozenset({0, 2, 3})}
