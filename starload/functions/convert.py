@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 # yyyy-MM-dd, optionally followed by HH:mm:ss and one to three fraction digits.
-_TIMESTAMP = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,3})?)?\z"
+_TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,3})?)?\z"
 
 
 def to_bigint(c: Column) -> Column:
@@ -23,19 +23,7 @@ def to_bigint(c: Column) -> Column:
 
 def to_timestamp_ntz(c: Column) -> Column:
     """A real date and time from 'yyyy-MM-dd[ HH:mm:ss[.f{1,3}]]', else NULL."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, _TIMESTAMP, i)
-
-    def number(i: int) -> Column:
-        text = part(i)
-        return F.when(text == "", F.lit(0)).otherwise(text.cast("int"))
-
-    seconds = F.concat(F.when(part(6) == "", F.lit("0")).otherwise(part(6)), part(7)).cast("decimal(8,6)")
-    made = F.try_make_timestamp_ntz(
-        years=number(1), months=number(2), days=number(3),
-        hours=number(4), mins=number(5), secs=seconds)
-    # Second 60 would roll into the next minute; it names no real time here.
-    return F.when(c.rlike(_TIMESTAMP) & (number(6) < 60), made)
+    return F.when(c.rlike(_TIMESTAMP), c.try_cast("timestamp_ntz"))
 
 
 def ntz_literal(value: _dt.datetime) -> Column:

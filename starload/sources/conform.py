@@ -72,7 +72,7 @@ def typed_with_flags(df: DataFrame, schema: T.StructType, max_lengths: Mapping[s
 
 
 def conform(df: DataFrame, schema: T.StructType, max_lengths: Mapping[str, int] | None = None) -> DataFrame:
-    """``df`` typed to ``schema`` by column name; evaluating it fails on any value that does not convert.
+    """``df`` typed to ``schema`` by column name; reading a column fails on any value of it that does not convert.
 
     Columns of ``df`` that ``schema`` lacks are an error, as an insert into
     a table without that column would be.
@@ -80,12 +80,14 @@ def conform(df: DataFrame, schema: T.StructType, max_lengths: Mapping[str, int]
     unknown = [c for c in df.columns if c not in schema.fieldNames()]
     if unknown:
         raise ValueError(f"columns {unknown} are not in the target schema")
-    typed = typed_with_flags(df, schema, max_lengths)
-    bad = F.lit(False)
+    lengths = dict(max_lengths or {})
+    out = []
     for field in schema.fields:
-        bad = bad | F.col(f"__bad_{field.name}")
-    failing = [F.when(F.col(f"__bad_{f.name}"), F.lit(f.name)) for f in schema.fields]
-    message = F.concat(F.lit("value does not convert to its column type in column "),
-                       F.coalesce(*failing))
-    guard = F.when(bad, F.raise_error(message)).otherwise(F.lit(True))
-    return typed.where(guard).select(*schema.fieldNames())
+        value = F.lit(None).cast(field.dataType)
+        if field.name in df.columns:
+            text = F.col(field.name).cast("string")
+            message = F.lit(f"value does not convert to its column type in column {field.name}")
+            # Refusing rows in a filter would clean and convert every cell a second time.
+            value = F.coalesce(convert(text, field.dataType, lengths.get(field.name)), F.when(text.isNotNull(), F.raise_error(message)))
+        out.append(value.alias(field.name))
+    return df.select(*out)

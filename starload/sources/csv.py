@@ -12,6 +12,8 @@ from starload.functions.text import blank_to_null, clean_text, normalize_guid
 GUID_COLUMN = "rowguid"
 # Stands for NULL while a file is read, so that an empty string stays one; a control character that data does not hold.
 NO_VALUE = "\u0001"
+# A file whose fields hold line breaks is read by one task, so exported files are kept this short.
+ROWS_PER_FILE = 250_000
 
 
 def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -40,16 +42,11 @@ def clean_cells(df: DataFrame, guid_column: str | None = GUID_COLUMN, keep: Sequ
     Columns in ``keep`` are passed through untouched; ``guid_column=None``
     skips the GUID validation.
     """
-    out = []
-    for name in df.columns:
-        if name in keep:
-            out.append(F.col(name))
-            continue
-        cleaned = blank_to_null(clean_text(F.col(name)))
-        if guid_column is not None and name.lower() == guid_column.lower():
-            cleaned = normalize_guid(cleaned)
-        out.append(cleaned.alias(name))
-    return df.select(*out)
+    # One step after another, so that each result is computed once however often the next step looks at it.
+    for step in (clean_text, blank_to_null):
+        df = df.select(*[F.col(name) if name in keep else step(F.col(name)).alias(name) for name in df.columns])
+    guids = [name for name in df.columns if guid_column is not None and name not in keep and name.lower() == guid_column.lower()]
+    return df.select(*[normalize_guid(F.col(name)).alias(name) if name in guids else F.col(name) for name in df.columns])
 
 
 def export_csv(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSS") -> None:
@@ -61,5 +58,5 @@ def export_csv(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd HH:
     (df.write.option("header", True).option("escape", '"').option("quoteAll", False)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", timestamp_format).option("timestampFormat", timestamp_format)
-     .option("nullValue", "").option("emptyValue", '""')
+     .option("nullValue", "").option("emptyValue", '""').option("maxRecordsPerFile", ROWS_PER_FILE)
      .mode("errorifexists").csv(path))

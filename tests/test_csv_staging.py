@@ -6,12 +6,15 @@ import datetime as dt
 import decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starload.functions.convert import to_timestamp_ntz
 from starload.jobs.common import fresh_store, source
 from starload.plans.sales import staging
 from starload.sources.conform import conform
-from starload.sources.csv import export_csv, read_csv
+from starload.sources import csv
+from starload.sources.csv import clean_cells, export_csv, read_csv
 from tests.conftest import data_dir
 
 SCHEMA = T.StructType([
@@ -97,3 +100,24 @@ def test_files_without_line_breaks_are_read_by_several_tasks(spark, folder):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_timestamps_convert_only_from_exact_texts(spark):
+    texts = {"2024-02-29": dt.datetime(2024, 2, 29), "2024-02-29 23:59:59.5": dt.datetime(2024, 2, 29, 23, 59, 59, 500000),
+             "2023-02-29": None, "2024-01-01 24:00:00": None, "2024-01-01 10:00:60": None, "2024-01-01 10:00": None,
+             "2024-01-01T10:00:00": None, "2024-01-01 10:00:00Z": None, " 2024-01-01": None, "2024-1-1": None, "2024-01-01 10:00:00.1234": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", to_timestamp_ntz(F.col("t")))
+    assert dict(map(tuple, rows.collect())) == texts
+
+
+def test_cells_are_not_cleaned_again_to_refuse_bad_values(spark):
+    cells = spark.createDataFrame([("1", "2")], "i string, d string")
+    assert "Filter" not in conform(clean_cells(cells), SCHEMA)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_large_exports_are_cut_into_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    rows = spark.range(35).selectExpr("id", "concat('line\\n', id) AS text").coalesce(1)
+    export_csv(rows, str(tmp_path / "rows"))
+    assert len(list((tmp_path / "rows").glob("*.csv"))) == 4
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "rows")).collect())) == sorted((str(i), f"line\n{i}") for i in range(35))
