@@ -122,9 +122,9 @@ def _possible_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     def possible() -> pa.RecordBatch:
         nodes = list(rows)
         cluster, cell, block, n, outlines, marks = zip(*rows.values(), strict=True)
-        a, b = possible_pairs(outlines, np.array(n), PERCENT)
-        groups, blocks = np.unique(cluster, return_inverse=True)[1], np.array(block)
-        keep = (groups[a] != groups[b]) & ((blocks[a] != blocks[b]) | (blocks.min() == blocks.max()))
+        a, b = possible_pairs(outlines, np.array(n), np.unique(cluster, return_inverse=True)[1], PERCENT)
+        blocks = np.array(block)
+        keep = (blocks[a] != blocks[b]) | (blocks.min() == blocks.max())
         a, b = a[keep], b[keep]
         if cell[0] is not None and len(a):
             cells, here = np.frombuffer(b"".join(marks), dtype=np.int32).reshape(-1, CELLS), np.int64(cell[0]).astype(np.int32)
@@ -221,23 +221,24 @@ def _in_full(mixed: DataFrame) -> DataFrame:
                     F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other")).alias("tile")))
 
 
-def _members(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
+def _members(nodes: DataFrame) -> DataFrame:
     """Node, id, cell and size of the cell, for cells that several nodes of similar size share.
 
     Sets can only reach the similarity if the smaller has ``PERCENT`` per cent
     of the larger one's size.  Sizes are put in classes, three to that
     ratio, and a node without another one within three classes is left out.
+    There are at most a few hundred classes, so a cell's counts by class fit in a row.
     """
-    cells = (sketches.groupBy("node").agg(F.first("cells").alias("cells")).select("node", F.explode("cells").alias("cell")))
-    shared = cells.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")
     step = math.log(100 / PERCENT) / 3 * 1.0001
-    members = (cells.join(shared, "cell").join(nodes, "node")
-               .withColumn("class", F.floor(F.log("n") / step)).drop("n").checkpoint())
+    cells = nodes.select("node", "id", F.floor(F.log("n") / step).cast("int").alias("class"), F.explode("cells").alias("cell"))
+    shared = cells.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")
+    members = cells.join(shared, "cell").checkpoint()
     near = (members.groupBy("cell", "class").agg(F.count("*").alias("n"))
-            .select("cell", "n", F.explode(F.sequence(F.col("class") - 3, F.col("class") + 3)).alias("class"))
-            .groupBy("cell", "class").agg(F.sum("n").alias("n")).where("n > 1").select("cell", "class"))
-    members = members.join(near, ["cell", "class"]).drop("class").checkpoint()
-    return members.join(members.groupBy("cell").agg(F.count("*").alias("size")), "cell").checkpoint()
+            .groupBy("cell").agg(F.collect_list(F.struct("class", "n")).alias("all"))
+            .withColumn("near", F.expr("filter(all, x -> exists(all, y -> abs(x.class - y.class) <= 3 and (x.class != y.class or x.n > 1)))"))
+            .where(F.size("near") > 0)
+            .select("cell", F.col("near.class").alias("classes"), F.expr("aggregate(near, 0L, (sum, x) -> sum + x.n)").alias("size")))
+    return members.join(near, "cell").where(F.array_contains("classes", F.col("class"))).select("node", "id", "cell", "size").checkpoint()
 
 
 def _row_key(id_col: str, text_col: str) -> F.Column:
@@ -254,8 +255,8 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 .mapInArrow(_sketch, f"id {id_type}, row_key bigint, n_shingles bigint, node binary, cells array<bigint>").checkpoint())
 
     filled = sketches.where(F.col("node").isNotNull())
-    nodes = filled.groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"))
-    members = _members(filled, nodes)
+    nodes = filled.groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("cells").alias("cells"))
+    members = _members(nodes)
     wanted = bounded_broadcast(members.select("id").distinct(), BROADCAST_IDS)
     sets = (texts.join(wanted, texts["id"].eqNullSafe(wanted["id"]), "left_semi")
             .mapInArrow(_token_sets, "node binary, tokens binary, n bigint, outline binary, marks binary").checkpoint())

@@ -3,7 +3,8 @@
 The leaves are the sets; each inner node holds the bitwise OR of its
 children's token bitmaps and the range of their sizes.  Walking the tree
 against itself, a pair of nodes is dropped as soon as no two sets below them
-can overlap enough; only leaf pairs that survive are compared exactly.
+can overlap enough, or if all of these belong to one group that is connected
+already; only leaf pairs that survive are compared exactly.
 
 ``outline`` makes a set's bitmap by itself, an eighth of the tokens' size or
 a little more, so that sets can be ruled out before their tokens move.
@@ -23,12 +24,19 @@ _OUTLINE_BITS_PER_TOKEN, _LEAST_OUTLINE_BITS = 8, 64
 
 @dataclass(frozen=True)
 class Level:
-    """Nodes of one depth: OR-combined bitmaps, size ranges, most tokens that share a bit with another."""
+    """Nodes of one depth: OR-combined bitmaps, size ranges, most tokens that share a bit with another, and the only group (-1: several)."""
 
     bitmaps: np.ndarray
     smallest: np.ndarray
     largest: np.ndarray
     excess: np.ndarray
+    group: np.ndarray
+
+
+def _large_groups(groups: np.ndarray) -> np.ndarray:
+    """Per set its group if that has many sets, else -1: a sort key that leaves the sets of a large group under nodes of their own."""
+    _, index, count = np.unique(groups, return_inverse=True, return_counts=True)
+    return np.where(count[index] >= FAN_OUT ** 2, index, -1)
 
 
 def outline(tokens: np.ndarray) -> bytes:
@@ -39,8 +47,8 @@ def outline(tokens: np.ndarray) -> bytes:
     return np.packbits(row).tobytes()
 
 
-def possible_pairs(outlines: Sequence[bytes], sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of sets that their outlines do not rule out; ``percent`` must be above 50.
+def possible_pairs(outlines: Sequence[bytes], sizes: np.ndarray, groups: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sets of different groups that their outlines do not rule out; ``percent`` must be above 50.
 
     Sizes of a similar pair differ by less than a factor of two, so the two
     outlines have the same width, or one is folded once to meet the other.
@@ -48,17 +56,17 @@ def possible_pairs(outlines: Sequence[bytes], sizes: np.ndarray, percent: int) -
     widths, found = np.array([len(o) for o in outlines]), []
     for width in np.unique(widths).tolist():
         own = np.flatnonzero((widths == width) | (widths == 2 * width))
-        own = own[np.argsort([outlines[i][:8] for i in own], kind="stable")]
+        own = own[np.lexsort((np.array([outlines[i][:8] for i in own]), _large_groups(groups[own])))]
         bitmaps = np.stack([np.bitwise_or.reduce(np.frombuffer(outlines[i], dtype=np.uint64).reshape(-1, width // 8), axis=0) for i in own])
         excess = sizes[own] - np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
-        a, b = candidate_pairs(_above(Level(bitmaps, sizes[own], sizes[own], excess)), percent)
+        a, b = candidate_pairs(_above(Level(bitmaps, sizes[own], sizes[own], excess, groups[own])), percent)
         a, b = own[a], own[b]
         here = (widths[a] == width) | (widths[b] == width)
         found.append((a[here], b[here]))
     return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
 
 
-def _leaves(sets: Sequence[np.ndarray]) -> Level:
+def _leaves(sets: Sequence[np.ndarray], groups: np.ndarray) -> Level:
     sizes = np.array([len(s) for s in sets])
     wanted = int(sizes.mean()) * _BITS_PER_TOKEN
     bits = min(_MOST_BITS, max(_LEAST_BITS, 1 << max(0, wanted - 1).bit_length()))
@@ -66,7 +74,7 @@ def _leaves(sets: Sequence[np.ndarray]) -> Level:
     for row, tokens in zip(rows, sets, strict=True):
         row[tokens & np.uint64(bits - 1)] = True
     bitmaps = np.packbits(rows, axis=1).view(np.uint64)
-    return Level(bitmaps, sizes, sizes, sizes - np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64))
+    return Level(bitmaps, sizes, sizes, sizes - np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64), groups)
 
 
 def _above(leaves: Level) -> list[Level]:
@@ -75,20 +83,22 @@ def _above(leaves: Level) -> list[Level]:
     while len(levels[-1].smallest) > 1:
         below = levels[-1]
         first = np.arange(0, len(below.smallest), FAN_OUT)
+        group = np.minimum.reduceat(below.group, first)
         levels.append(Level(np.bitwise_or.reduceat(below.bitmaps, first), np.minimum.reduceat(below.smallest, first),
-                            np.maximum.reduceat(below.largest, first), np.maximum.reduceat(below.excess, first)))
+                            np.maximum.reduceat(below.largest, first), np.maximum.reduceat(below.excess, first),
+                            np.where(group == np.maximum.reduceat(below.group, first), group, -1)))
     return levels
 
 
 def _may_match(level: Level, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Whether some set below node ``a[i]`` and some set below ``b[i]`` can reach the similarity.
+    """Whether some set below node ``a[i]`` and some set of another group below ``b[i]`` can reach the similarity.
 
     Common tokens fall on common bits; tokens that share a bit with another
     of their own set can add ``excess`` more.  A similarity of p percent
     needs an overlap of p / (100 + p) of both sizes together.
     """
     low, high = level.smallest[a] + level.smallest[b], np.minimum(level.largest[a], level.largest[b])
-    fits = high * (100 + percent) >= percent * low
+    fits = (high * (100 + percent) >= percent * low) & ((level.group[a] != level.group[b]) | (level.group[a] < 0))
     a, b, out = a[fits], b[fits], fits.copy()
     common = np.zeros(len(a), dtype=np.int64)
     step = max(1, (1 << 22) // max(1, level.bitmaps.shape[1]))
@@ -133,9 +143,10 @@ def similar_links(sets: Sequence[np.ndarray], groups: Sequence[int], percent: in
     group that went into it, linked with the first of them.
     """
     order = np.array(sorted(range(len(sets)), key=lambda i: (len(sets[i]).bit_length(), sets[i][0])), dtype=np.int64)
+    order = order[np.argsort(_large_groups(np.asarray(groups)[order]), kind="stable")]
     sets, given = [sets[i] for i in order], np.asarray(groups)[order]
     group = given.copy()
-    a, b = candidate_pairs(_above(_leaves(sets)), percent)
+    a, b = candidate_pairs(_above(_leaves(sets, given)), percent)
     grown = set()
     while len(a):
         apart = group[a] != group[b]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from starload.llm import jaccard_join
-from starload.llm.signature_tree import similar_links
+from starload.llm.signature_tree import outline, possible_pairs, similar_links
 from tests.llm.corpus import ODD_ROWS, documents, words
 
 
@@ -104,3 +104,12 @@ def test_tokens_move_about_once_however_many_cells_sets_share(spark, monkeypatch
     got = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(documents(spark, rows)).collect()}
     assert got == {i: 0 if i < 1000 else i for i, _ in rows}
     assert sum(moved) < 3 * len(rows)
+
+
+def test_sets_that_are_connected_already_are_not_paired_again():
+    common = np.random.default_rng(6).integers(0, 1 << 63, 200, dtype=np.uint64)
+    sets = [np.unique(np.append(common, np.uint64(i))) for i in range(100)]
+    groups = np.array([0] * 60 + [1] * 39 + [2])
+    a, b = possible_pairs([outline(s) for s in sets], np.array([len(s) for s in sets]), groups, 75)
+    assert {tuple(sorted(pair)) for pair in zip(a.tolist(), b.tolist(), strict=True)} == {
+        (i, j) for i in range(100) for j in range(i + 1, 100) if groups[i] != groups[j]}
