@@ -45,6 +45,8 @@ BLOCK = 1024
 BROADCAST_IDS = 1_000_000
 #: Bytes of rows that a Python worker gets at once: texts and token sets are long, and both sides hold a batch whole.
 BATCH_BYTES = 4 << 20
+#: Bytes of text whose words are hashed at once: several 64-bit numbers for each are held meanwhile.
+SLICE_BYTES = 1 << 18
 _BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _PAIRS = 1 << 16
@@ -66,7 +68,7 @@ def _small_batches(spark: SparkSession) -> Iterator[None]:
 
 def _sets_of(batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray]]]:
     texts = batch.column(1)
-    for first, last in text_slices(texts):
+    for first, last in text_slices(texts, SLICE_BYTES):
         yield first, shingle_sets(hash_words(texts.slice(first, last - first)), SHINGLE_WORDS)
 
 

@@ -20,6 +20,8 @@ import numpy as np
 FAN_OUT = 4
 _BITS_PER_TOKEN, _LEAST_BITS, _MOST_BITS = 64, 1 << 10, 1 << 16
 _OUTLINE_BITS_PER_TOKEN, _LEAST_OUTLINE_BITS = 8, 64
+#: Bitmap words that are compared at once: they stay in a processor's cache, and Python workers stay small.
+_WORDS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -70,10 +72,11 @@ def _leaves(sets: Sequence[np.ndarray], groups: np.ndarray) -> Level:
     sizes = np.array([len(s) for s in sets])
     wanted = int(sizes.mean()) * _BITS_PER_TOKEN
     bits = min(_MOST_BITS, max(_LEAST_BITS, 1 << max(0, wanted - 1).bit_length()))
-    rows = np.zeros((len(sets), bits), dtype=bool)
-    for row, tokens in zip(rows, sets, strict=True):
+    bitmaps = np.zeros((len(sets), bits // 64), dtype=np.uint64)
+    for bitmap, tokens in zip(bitmaps, sets, strict=True):
+        row = np.zeros(bits, dtype=bool)
         row[tokens & np.uint64(bits - 1)] = True
-    bitmaps = np.packbits(rows, axis=1).view(np.uint64)
+        bitmap[:] = np.packbits(row).view(np.uint64)
     return Level(bitmaps, sizes, sizes, sizes - np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64), groups)
 
 
@@ -101,7 +104,7 @@ def _may_match(level: Level, a: np.ndarray, b: np.ndarray, percent: int) -> np.n
     fits = (high * (100 + percent) >= percent * low) & ((level.group[a] != level.group[b]) | (level.group[a] < 0))
     a, b, out = a[fits], b[fits], fits.copy()
     common = np.zeros(len(a), dtype=np.int64)
-    step = max(1, (1 << 22) // max(1, level.bitmaps.shape[1]))
+    step = max(1, _WORDS_AT_ONCE // max(1, level.bitmaps.shape[1]))
     for i in range(0, len(a), step):
         shared = level.bitmaps[a[i:i + step]] & level.bitmaps[b[i:i + step]]
         common[i:i + step] = np.bitwise_count(shared).sum(axis=1, dtype=np.int64)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -106,6 +107,19 @@ def test_tokens_move_about_once_however_many_cells_sets_share(spark, monkeypatch
     assert sum(moved) < 3 * len(rows)
 
 
+def test_near_copies_are_compared_in_little_memory():
+    common = np.random.default_rng(5).integers(0, 1 << 63, 1000, dtype=np.uint64)
+    sets = [np.unique(np.append(common, np.uint64(i))) for i in range(512)]
+    tracemalloc.start()
+    try:
+        found = similar_links(sets, range(len(sets)), 75)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert {i for link in found for i in link} == set(range(len(sets)))
+    assert peak < 40 << 20
+
+
 def test_sets_that_are_connected_already_are_not_paired_again():
     common = np.random.default_rng(6).integers(0, 1 << 63, 200, dtype=np.uint64)
     sets = [np.unique(np.append(common, np.uint64(i))) for i in range(100)]
