@@ -194,21 +194,53 @@ def _part(blocks: F.Column, seed: int = 0) -> F.Column:
 
 
 def _clustered(members: DataFrame, clusters: DataFrame) -> DataFrame:
-    """``members`` with the cluster of each node (its own if ``clusters`` has none), for cells holding several clusters."""
-    marked = (members.join(clusters, "node", "left")
-              .withColumn("cluster", F.coalesce("cluster", "node")))
-    groups = marked.groupBy("cell", "cluster").agg(F.count("*").alias("n"))
-    mixed = (groups.groupBy("cell").agg(F.max(F.struct("n", "cluster")).alias("main"), F.sum("n").alias("size"),
-                                        F.count("*").alias("clusters")).where("clusters > 1"))
-    return marked.drop("size").join(mixed, "cell").checkpoint()
+    """Node, cluster (the node itself if ``clusters`` has none), size and cell for each cell of ``members``."""
+    return (members.join(clusters, "node", "left")
+            .select("node", F.coalesce("cluster", "node").alias("cluster"), F.inline("cells")))
 
 
-def _through_representatives(mixed: DataFrame, seed: int) -> DataFrame:
-    """Tiles that compare one node of each cluster of the cells too large for one task."""
-    return (mixed.where(F.col("size") > BLOCK)
-            .groupBy("cell", "cluster").agg(F.min("node").alias("node"), F.first("clusters").alias("clusters"))
-            .select("node", "cluster", F.lit(None).cast("bigint").alias("cell"), F.lit(0).alias("block"),
-                    F.xxhash64("cell", _part(_blocks(F.col("clusters")), seed)).alias("tile")))
+def _mixed(clustered: DataFrame) -> DataFrame:
+    """The rows of cells that hold several clusters, with the largest of these as ``main``."""
+    groups = clustered.groupBy("cell", "cluster").agg(F.count("*").alias("n"))
+    mixed = (groups.groupBy("cell").agg(F.max(F.struct("n", "cluster")).alias("main"), F.count("*").alias("clusters"))
+             .where("clusters > 1").drop("clusters"))
+    return clustered.join(mixed, "cell").checkpoint()
+
+
+def _representatives(clustered: DataFrame) -> DataFrame:
+    """One node of each cluster of a cell, for cells that hold several ``clusters``."""
+    groups = clustered.groupBy("cell", "cluster").agg(F.min("node").alias("node"))
+    several = groups.groupBy("cell").agg(F.count("*").alias("clusters")).where("clusters > 1")
+    return groups.join(several, "cell").checkpoint()
+
+
+def _through_representatives(representatives: DataFrame, seed: int) -> DataFrame:
+    """Tiles that compare the representatives of each cell, dealt out anew for each ``seed``."""
+    return representatives.select("node", "cluster", F.lit(None).cast("bigint").alias("cell"), F.lit(0).alias("block"),
+                                  F.xxhash64("cell", _part(_blocks(F.col("clusters")), seed)).alias("tile"))
+
+
+def _merged(members: DataFrame, links: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links and clusters after comparing clusters in the cells too large for one task through one node each.
+
+    ``links`` are stars around the smallest node of each cluster.  A round
+    handles one row for each cluster of a cell, however many nodes that has,
+    and leaves out the cells that hold a single cluster by then.
+    """
+    clusters = links.select(F.col("a").alias("node"), F.col("b").alias("cluster"))
+    large = members.select("node", F.filter("cells", lambda c: c["size"] > BLOCK).alias("cells")).where(F.size("cells") > 0)
+    left, seed = _representatives(_clustered(large, clusters)), 1
+    while crowd := left.agg(F.max("clusters")).first()[0]:
+        more = _links(_narrowed(_through_representatives(left, seed), sets), sets)
+        if more.isEmpty():
+            break
+        links, seed = links.unionByName(more), seed + 1
+        clusters = connected_components(links).withColumnRenamed("component", "cluster")
+        if crowd <= BLOCK:  # all representatives of each cell have met
+            break
+        now = clusters.select(F.col("node").alias("cluster"), F.col("cluster").alias("now"))
+        left = _representatives(left.join(now, "cluster", "left").select("cell", "node", F.coalesce("now", "cluster").alias("cluster")))
+    return links, clusters
 
 
 def _in_full(mixed: DataFrame) -> DataFrame:
@@ -224,7 +256,7 @@ def _in_full(mixed: DataFrame) -> DataFrame:
 
 
 def _members(nodes: DataFrame) -> DataFrame:
-    """Node, id, cell and size of the cell, for cells that several nodes of similar size share.
+    """Node, id and ``cells`` (size and cell), for cells that several nodes of similar size share.
 
     Sets can only reach the similarity if the smaller has ``PERCENT`` per cent
     of the larger one's size.  Sizes are put in classes, three to that
@@ -240,7 +272,8 @@ def _members(nodes: DataFrame) -> DataFrame:
             .withColumn("near", F.expr("filter(all, x -> exists(all, y -> abs(x.class - y.class) <= 3 and (x.class != y.class or x.n > 1)))"))
             .where(F.size("near") > 0)
             .select("cell", F.col("near.class").alias("classes"), F.expr("aggregate(near, 0L, (sum, x) -> sum + x.n)").alias("size")))
-    return members.join(near, "cell").where(F.array_contains("classes", F.col("class"))).select("node", "id", "cell", "size").checkpoint()
+    return (members.join(near, "cell").where(F.array_contains("classes", F.col("class")))
+            .groupBy("node", "id").agg(F.collect_list(F.struct("size", "cell")).alias("cells")).checkpoint())
 
 
 def _row_key(id_col: str, text_col: str) -> F.Column:
@@ -262,22 +295,13 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     wanted = bounded_broadcast(members.select("id").distinct(), BROADCAST_IDS)
     sets = (texts.join(wanted, texts["id"].eqNullSafe(wanted["id"]), "left_semi")
             .mapInArrow(_token_sets, "node binary, tokens binary, n bigint, outline binary, marks binary").checkpoint())
-    members = members.select("node", "cell", "size")
 
-    crowded = members.groupBy("node").agg(F.max(F.struct("size", "cell")).alias("c"))
+    crowded = members.select("node", F.array_max("cells").alias("c"))
     links = _links(crowded.select("node", F.col("node").alias("cluster"),
                                   F.xxhash64("c.cell", _part(_blocks(F.col("c.size")))).alias("tile")), sets)
     # Each set was in one tile, so these links are clusters already: stars around their smallest node.
-    mixed, seed = _clustered(members, links.select(F.col("a").alias("node"), F.col("b").alias("cluster"))), 1
-    while crowd := mixed.where(F.col("size") > BLOCK).agg(F.max("clusters")).first()[0]:
-        more = _links(_narrowed(_through_representatives(mixed, seed), sets), sets)
-        if more.isEmpty():
-            break
-        links, seed = links.unionByName(more), seed + 1
-        mixed = _clustered(members, connected_components(links).withColumnRenamed("component", "cluster"))
-        if crowd <= BLOCK:  # all representatives of each cell have met
-            break
-    links = links.unionByName(_links(_narrowed(_in_full(mixed), sets), sets))
+    links, clusters = _merged(members, links, sets)
+    links = links.unionByName(_links(_narrowed(_in_full(_mixed(_clustered(members, clusters))), sets), sets))
 
     least = (nodes.select("node", "id").join(connected_components(links), "node", "left")
              .withColumn("component", F.coalesce("component", "node")))

@@ -107,6 +107,22 @@ def test_tokens_move_about_once_however_many_cells_sets_share(spark, monkeypatch
     assert sum(moved) < 3 * len(rows)
 
 
+def test_rounds_handle_clusters_instead_of_their_members(spark, monkeypatch):
+    """A large group of near copies in cells that hold many times the sets of one task."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", 16)
+    base, handled = words(120, 9), []
+    rows = [(i, " ".join(base[:-1] + [f"copy{i}"])) for i in range(400)]
+    through = jaccard_join._through_representatives
+
+    def measured(rows, seed):
+        handled.append((rows.count(), rows.select("cell", "cluster").distinct().count()))
+        return through(rows, seed)
+
+    monkeypatch.setattr(jaccard_join, "_through_representatives", measured)
+    assert {r.component_id for r in jaccard_join.similar_groups(documents(spark, rows)).collect()} == {0}
+    assert handled and all(n == clusters for n, clusters in handled)
+
+
 def test_near_copies_are_compared_in_little_memory():
     common = np.random.default_rng(5).integers(0, 1 << 63, 1000, dtype=np.uint64)
     sets = [np.unique(np.append(common, np.uint64(i))) for i in range(512)]
